@@ -4,6 +4,7 @@ import io
 import tempfile
 import threading
 import uuid
+import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -12,7 +13,7 @@ from importlib.resources.abc import Traversable
 from typing import Any
 
 import pyarrow as pa
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -23,6 +24,7 @@ from textwarden.filesystem import create_file
 CONCURRENT_JOBS = 8
 
 _setup_lock = threading.RLock()
+_supplied: weakref.WeakSet[SparkContext] = weakref.WeakSet()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,9 +56,12 @@ def materialise(rows: DataFrame) -> DataFrame:
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Larger scans are not shuffled."""
+    """Give every core an even share of a small scan. A scan of at least two splits per core is not shuffled.
+
+    Below that, some cores would stay idle: Spark cuts a small file into more splits than it has row groups.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() < 2 * cores else scan
 
 
 def collect_bounded(rows: DataFrame, max_rows: int, what: str) -> pa.Table:
@@ -117,15 +122,16 @@ def map_cogroups(
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on the executors, whether or not it is installed there."""
-    name = f"{__package__}.zip"
+    context = spark.sparkContext
     with _setup_lock:
-        if any(uri.endswith(f"/{name}") for uri in spark.sparkContext.listFiles):
+        if context in _supplied:
             return
         content = io.BytesIO()
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for path, module in _modules(resources.files(__package__), __package__):
                 archive.writestr(path, module.read_bytes())
-        spark.sparkContext.addPyFile(create_file(spark, f"{fresh_folder(spark, 'code')}/{name}", content.getvalue()))
+        context.addPyFile(create_file(spark, f"{fresh_folder(spark, 'code')}/{__package__}.zip", content.getvalue()))
+        _supplied.add(context)
 
 
 def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]]:

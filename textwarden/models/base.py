@@ -60,6 +60,10 @@ class TrainingSet:
         """The number of slots in a vector."""
         return self.scaler.width
 
+    def in_tasks_of(self, task_rows: int, fewest_tasks: int) -> DataFrame:
+        """The rows with small shards merged, for learners that pay a high fixed price for every task."""
+        return self.rows.coalesce(max(fewest_tasks, math.ceil(self.size / task_rows)))
+
 
 class Classifier(ABC):
     """A fitted model. It reads unscaled ``features`` and applies the scaling that it was trained with."""

@@ -15,6 +15,9 @@ from textwarden.operators.scaling import Scaler
 # The deepest tree that Spark ML grows.
 FULL_DEPTH = 30
 
+# Every task shuffles a histogram for every open node, however few rows it holds.
+MIN_TASK_ROWS = 2500
+
 
 @dataclass(frozen=True)
 class Forest(Classifier):
@@ -64,4 +67,5 @@ class ForestLearner:
             cacheNodeIds=True,
             seed=self.seed,
         )
-        return Forest(learner.fit(train.rows).setPredictionCol("").setRawPredictionCol(""))
+        fitted = learner.fit(train.in_tasks_of(MIN_TASK_ROWS, fewest_tasks=4))
+        return Forest(fitted.setPredictionCol("").setRawPredictionCol(""))

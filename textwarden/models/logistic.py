@@ -1,6 +1,5 @@
 """Logistic regression, fitted by Spark ML."""
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,8 +26,7 @@ class LogisticLearner:
     tolerance: float = 1e-7
 
     def fit(self, train: TrainingSet) -> Network:
-        rows, features, scaler = train.rows, "features", train.scaler
-        rows = rows.coalesce(max(2, math.ceil(train.size / MIN_TASK_ROWS)))
+        rows, features, scaler = train.in_tasks_of(MIN_TASK_ROWS, fewest_tasks=2), "features", train.scaler
         # Centring changes only the intercept, so the vectors are just divided by the spread and stay sparse.
         if (scaler.spread != 1).any():
             factors, features = Vectors.dense(1 / scaler.spread), "divided"
@@ -42,4 +40,7 @@ class LogisticLearner:
         ).fit(rows)
         weights = fitted.coefficients.toArray()
         intercept = fitted.intercept + weights @ (scaler.centre / scaler.spread)
+        if np.isinf(intercept):
+            # With only one class in the rows, Spark ML predicts class 1 whichever class that is.
+            intercept = np.inf if train.rows.first().label == 1 else -np.inf
         return Network([Layer(weights[:, None], np.array([intercept]))], scaler)

@@ -28,7 +28,8 @@ class NeighbourVote(Classifier):
     def score(self, rows: DataFrame) -> DataFrame:
         # Stored before use, because a recomputed partition could number its rows differently.
         queries = materialise(rows.withColumn("_query", F.monotonically_increasing_id()))
-        return queries.join(vote(self.index.search(queries, "_query", self.k), "_query"), "_query").drop("_query")
+        votes = vote(self.index.search(queries, "_query", self.k), "_query")
+        return queries.join(votes.hint("merge"), "_query").drop("_query")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.index.candidates.write.parquet(f"{path}/candidates")

@@ -86,8 +86,9 @@ class WordVectors(TextEncoder):
         chunk_no = F.shiftright(F.monotonically_increasing_id(), CHUNK_ROWS.bit_length() - 1)
         chunks = materialise(rows.withColumns({"_chunk": chunk_no, "_text": F.coalesce(text, F.lit(""))}))
         used = chunks.select(F.col("_chunk").alias("_chunk"), F.explode(F.split("_text", " ")).alias("token"))
+        vectors = used.distinct().join(self._table.hint("merge"), "token")
         schema = rows.withColumn("_embedding", F.lit(None).cast("array<double>")).schema
-        return map_cogroups(chunks, used.distinct().join(self._table, "token"), ["_chunk"], pool, schema)
+        return map_cogroups(chunks, vectors, ["_chunk"], pool, schema)
 
 
 @dataclass(frozen=True)

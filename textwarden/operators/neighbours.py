@@ -1,8 +1,8 @@
 """Nearest-neighbour search between two tables of ``features`` vectors, by Euclidean distance.
 
-The candidates are grouped into cells by k-means. A query first visits the cells with the nearest centres, and the
-approximate search stops there. The exact search goes on to every cell that the triangle inequality cannot rule out.
-How much that saves depends on the data: on vectors without any clusters, an exact search measures most pairs.
+The candidates are grouped into cells. A query first visits the cells with the nearest centres, and the approximate
+search stops there. The exact search goes on to every cell that could still hold something nearer. How much that
+saves depends on the data: on vectors without clusters, such as term counts, it has to measure every distance.
 
 Neither table is broadcast or collected, and pairs never become rows. The members and the visitors of a cell are
 salted into tiles of bounded size, so a crowded cell spreads over many tasks, and a tile hands on only k rows a query.
@@ -15,79 +15,74 @@ from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from textwarden.cluster import arrow_column, local_table, map_cogroups, materialise
-from textwarden.operators.ordering import SEED, random_key
+from textwarden.cluster import local_table, map_cogroups, materialise
+from textwarden.operators.cells import CELL_ROWS, Cells, rows_per_cell
+from textwarden.operators.ordering import random_key
 from textwarden.operators.sampling import sample
 from textwarden.operators.sparse import SparseRows
 
 # Squared distances are compared to this many decimals, so that copies of a vector tie exactly.
 DECIMALS = 9
 
-CELL_ROWS = 2048
-MAX_CELLS = 4096
-MAX_CENTRE_BYTES = 64 * 2**20
-FIT_ROWS_PER_CELL = 64
-
-# The exact search visits this many cells to get a first bound. With no more than twice as many, one cell serves.
+# The exact search visits this many cells to get a first bound on each query's distances.
 FIRST_PROBES = 2
 
 # The number of queries on which the approximate search measures how many cells it has to visit.
 CALIBRATION_QUERIES = 500
 
 # The bounds on the rows that each side brings to a tile.
-MIN_TILE_ROWS, MAX_TILE_ROWS = 128, 8192
+MIN_TILE_ROWS, MAX_TILE_ROWS = 128, 4096
+MAX_TASKS_PER_CORE = 16
 
 # A slot that more than this share of a tile's candidates use is multiplied densely, the others through postings.
 DENSE_SLOT_SHARE = 0.05
 
 _CHUNK_ROWS = 128
 
-# Covers what floating point and the rounding of squares can do to a distance near zero.
-_SLACK = 1e-4
-
 
 @dataclass(frozen=True)
-class Cells:
-    """Each cell's centre, its number of members and the distance of its farthest member."""
-
-    centres: np.ndarray
-    sizes: np.ndarray
-    radii: np.ndarray
-
-    def nearest(self, probes: int, k: int) -> Column:
-        """The ``probes`` cells nearest to a row, nearest first, and more if those hold fewer than k members."""
-        if len(self.sizes) == 1:
-            return F.array(F.lit(0))
-        return self._route(lambda order, distances, reach: self._is_probed(order, probes, k), F.lit(0.0))
-
-    def others_within(self, reach: Column, probes: int, k: int) -> Column:
-        """The cells beyond ``nearest`` that could hold a member within ``reach`` of a row."""
+class Tiles:
+    """For each cell, the number of rows and columns in its grid of tiles.
 
-        def could_hold(order: np.ndarray, distances: np.ndarray, reach: np.ndarray) -> np.ndarray:
-            return ~self._is_probed(order, probes, k) & (distances - self.radii[order] <= reach[:, None] + _SLACK)
-
-        return self._route(could_hold, reach)
-
-    def _is_probed(self, order: np.ndarray, probes: int, k: int) -> np.ndarray:
-        sizes = self.sizes[order]
-        return (np.arange(order.shape[1]) < probes) | (sizes.cumsum(axis=1) - sizes < k)
+    A query goes to the tiles of one random row and a member to those of one random column, so they meet exactly once.
+    """
 
-    def _route(self, choose: Callable[..., np.ndarray], reach: Column) -> Column:
-        def cells(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
-            lists = []
-            for start in range(0, len(vectors), _CHUNK_ROWS):
-                distances = _centre_distances(vectors.slice(start, _CHUNK_ROWS), self.centres)
-                order = distances.argsort(axis=1, kind="stable").astype(np.int32)
-                chosen = choose(order, np.sort(distances, axis=1), reaches.slice(start, _CHUNK_ROWS).to_numpy())
-                lists.append(pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), order[chosen]))
-            return pa.concat_arrays(lists)
+    rows: np.ndarray
+    columns: np.ndarray
 
-        return arrow_column(cells, "array<int>", "features", reach)
+    @classmethod
+    def plan(cls, visitors: np.ndarray, members: np.ndarray, cores: int) -> Self:
+        """Make the tiles as large as they can be while there is one for every core."""
+        side = np.clip(math.sqrt(visitors.astype(float) @ members / cores), MIN_TILE_ROWS, MAX_TILE_ROWS)
+        return cls(np.ceil(visitors / side).astype(int), np.ceil(members / side).astype(int))
+
+    def __len__(self) -> int:
+        return int(self.rows @ self.columns)
+
+    def along_rows(self, visits: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace each query's ``_cell`` by every ``_tile`` of its row."""
+        return self._deal(visits, key, drawn="_row", every="_column")
+
+    def along_columns(self, members: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Replace each member's ``_cell`` by every ``_tile`` of its column."""
+        return self._deal(members, key, drawn="_column", every="_row")
+
+    def _deal(self, side: DataFrame, key: Sequence[str], drawn: str, every: str) -> DataFrame:
+        def of_cell(numbers: np.ndarray) -> Column:
+            return F.expr(f"array({', '.join(map(str, numbers))})[_cell]").cast("bigint")
+
+        sizes, extent = self.rows * self.columns, {"_row": of_cell(self.rows), "_column": of_cell(self.columns)}
+        tile = of_cell(sizes.cumsum() - sizes) + F.col("_row") * extent["_column"] + F.col("_column")
+        return (
+            side.where(of_cell(sizes) > 0)
+            .withColumn(drawn, F.pmod(random_key(key, "tile"), extent[drawn]))
+            .withColumn(every, F.explode(F.sequence(F.lit(0), extent[every] - 1)))
+            .select(*(name for name in side.columns if name != "_cell"), tile.alias("_tile"))
+        )
 
 
 @dataclass(frozen=True)
@@ -105,20 +100,8 @@ class NeighbourIndex:
     @classmethod
     def build(cls, candidates: DataFrame, identity: Sequence[str], width: int, cell_rows: int = CELL_ROWS) -> Self:
         """Index ``candidates``, whose ``identity`` columns are unique together."""
-        candidates = materialise(candidates)
-        size = candidates.count()
-        wanted = min(size // cell_rows, MAX_CELLS, MAX_CENTRE_BYTES // (8 * width)) if width else 1
-        if wanted <= 2 * FIRST_PROBES:
-            whole = Cells(np.zeros((1, width)), np.array([size]), np.array([np.inf]))
-            return cls(candidates.withColumn("_cell", F.lit(0)), identity, whole)
-
-        seeds = materialise(candidates.sample(min(1.0, wanted * FIT_ROWS_PER_CELL / size), SEED).select("features"))
-        centres = np.array(KMeans(k=wanted, maxIter=5, initMode="random", seed=SEED).fit(seeds).clusterCenters())
-        members = materialise(candidates.withColumn("_home", _home(centres)).select(*candidates.columns, "_home.*"))
-        sizes, radii = np.zeros(len(centres), np.int64), np.full(len(centres), -np.inf)
-        for cell, count, radius in members.groupBy("_cell").agg(F.count("*"), F.max("_offset")).collect():
-            sizes[cell], radii[cell] = count, radius
-        return cls(members.drop("_offset"), identity, Cells(centres, sizes, radii))
+        cells, members = Cells.assign(candidates, width, cell_rows)
+        return cls(members, identity, cells)
 
     @property
     def width(self) -> int:
@@ -134,10 +117,10 @@ class NeighbourIndex:
         """The exact k nearest candidates of each query."""
         routed = materialise(queries.select(key, "features", self.cells.nearest(FIRST_PROBES, k).alias("_cells")))
         found = self._ranked(self._visit(routed, key, k), key, k)
-        if len(self.cells.sizes) > 1:
+        if len(self.cells) > 1:
             found = materialise(found)
-            reaches = found.groupBy(key).agg(F.max("distance").alias("_reach"))
-            others = self.cells.others_within(F.col("_reach"), FIRST_PROBES, k)
+            reaches = found.groupBy(key).agg(F.max("distance").alias("_reach")).hint("merge")
+            others = self.cells.others_within(F.col("_reach"), self.members, FIRST_PROBES, k)
             rerouted = materialise(routed.join(reaches, key).select(key, "features", others.alias("_cells")))
             found = self._ranked(found.drop("rank").unionByName(self._visit(rerouted, key, k)), key, k)
         return found.drop("_probe")
@@ -148,7 +131,7 @@ class NeighbourIndex:
         The number of cells to visit is measured, not guessed: it is what a sample of the queries needs to reach that
         recall against a search of all cells.
         """
-        queries, probes = queries.select(key, "features"), len(self.cells.sizes)
+        queries, probes = queries.select(key, "features"), len(self.cells)
         if probes > 1:
             queries = materialise(queries)
             trial = self._probe(sample(queries, [key], CALIBRATION_QUERIES), key, k, probes)
@@ -161,23 +144,12 @@ class NeighbourIndex:
 
     def _visit(self, routed: DataFrame, key: str, k: int) -> DataFrame:
         """Each query's k nearest members in every tile of its ``_cells``; ``_probe`` is the cell's place there."""
-        spark = routed.sparkSession
-        cores = spark.sparkContext.defaultParallelism
+        cores = routed.sparkSession.sparkContext.defaultParallelism
         visits = routed.select(key, "features", F.posexplode("_cells").alias("_probe", "_cell"))
-        grids, tiles = _plan_tiles(dict(visits.groupBy("_cell").count().collect()), self.cells.sizes, cores)
-        grids = F.broadcast(local_table(spark, grids, "_cell int, _first bigint, _rows bigint, _columns bigint"))
-
-        def tiled(side: DataFrame, salt: Sequence[str], fixed: str, every: str) -> DataFrame:
-            return (
-                side.join(grids, "_cell")
-                .withColumn(fixed, F.pmod(random_key(salt, "tile"), F.col(f"{fixed}s")))
-                .withColumn(every, F.expr(f"explode(sequence(0, {every}s - 1))"))
-                .select(*side.drop("_cell").columns, F.expr("_first + _row * _columns + _column AS _tile"))
-                .repartition(max(cores, min(tiles // 2, 100 * cores)), "_tile")
-            )
-
-        left = tiled(visits, [key], fixed="_row", every="_column")
-        right = tiled(self.members, self.identity, fixed="_column", every="_row")
+        tiles = Tiles.plan(rows_per_cell(visits, len(self.cells)), self.cells.sizes, cores)
+        tasks = max(cores, min(len(tiles) // 2, MAX_TASKS_PER_CORE * cores))
+        left = tiles.along_rows(visits, [key]).repartition(tasks, "_tile")
+        right = tiles.along_columns(self.members, self.identity).repartition(tasks, "_tile")
         carried = [field for side in (left, right) for field in side.drop("features", "_tile").schema]
         identity, width = self.identity, self.width
         return map_cogroups(
@@ -194,39 +166,6 @@ class NeighbourIndex:
         return found.select(key, rank.alias("rank"), *others).where(F.col("rank") <= k)
 
 
-def _plan_tiles(visitors: dict[int, int], sizes: np.ndarray, cores: int) -> tuple[list[tuple[int, ...]], int]:
-    """Give each visited cell a grid of tiles: its first tile number, rows of queries and columns of members."""
-    pairs = sum(count * int(sizes[cell]) for cell, count in visitors.items())
-    side = min(max(math.isqrt(pairs // cores), MIN_TILE_ROWS), MAX_TILE_ROWS)
-    grids, tiles = [], 0
-    for cell, count in sorted(visitors.items()):
-        rows, columns = math.ceil(count / side), math.ceil(sizes[cell] / side)
-        if columns:
-            grids.append((cell, tiles, rows, columns))
-            tiles += rows * columns
-    return grids, tiles
-
-
-def _home(centres: np.ndarray) -> Column:
-    """The ``_cell`` with the nearest centre, and the row's ``_offset`` from that centre."""
-
-    def home(vectors: pa.Array) -> pa.Array:
-        homes = []
-        for start in range(0, len(vectors), _CHUNK_ROWS):
-            distances = _centre_distances(vectors.slice(start, _CHUNK_ROWS), centres)
-            fields = [distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)]
-            homes.append(pa.StructArray.from_arrays(fields, ["_cell", "_offset"]))
-        return pa.concat_arrays(homes)
-
-    return arrow_column(home, "struct<_cell: int, _offset: double>", "features")
-
-
-def _centre_distances(vectors: pa.Array, centres: np.ndarray) -> np.ndarray:
-    rows = SparseRows.from_vectors(vectors, centres.shape[1]).to_dense()
-    squares = np.vecdot(rows, rows)[:, None] + np.vecdot(centres, centres) - 2 * rows @ centres.T
-    return np.sqrt(np.maximum(squares, 0))
-
-
 def _search_tile(queries: pa.Table, members: pa.Table, identity: Sequence[str], width: int, k: int) -> pa.Table:
     members = members.sort_by([(name, "ascending") for name in identity])
     k = min(k, members.num_rows)

@@ -1,6 +1,7 @@
 """Loading and auditing the CSV files in which corpus records are delivered, one file per row of ``csv_files``."""
 
 from functools import reduce
+from itertools import chain
 from operator import add
 
 from pyspark.sql import DataFrame, SparkSession
@@ -54,7 +55,7 @@ def grid_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 @job
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's records, how many of them would load, and the missing values in those."""
-    files = read_table(spark, data_dir, "csv_files")
+    files = read_table(spark, data_dir, "csv_files").where(F.col("corpus").isin(*chain(*LAYOUTS)))
     # Every file gives a row that is no record, so that one with only a header is reported too.
     findings = files.select("file_id", "corpus")
     for corpora, layout in LAYOUTS.items():

@@ -14,7 +14,7 @@ from textwarden.detectors.phishing import PhishingDetector
 from textwarden.functions.cleaning import clean_post
 from textwarden.functions.verdicts import email_verdict, is_labelled, news_verdict
 from textwarden.operators.embeddings import TextEncoder
-from textwarden.operators.evaluation import confusion_matrix, count_outcomes
+from textwarden.operators.evaluation import OUTCOMES, confusion_matrix, count_outcomes
 from textwarden.plans.loading import delivered_records
 from textwarden.plans.news_corpus import read_articles
 from textwarden.plans.news_models import fit_logistic_detector
@@ -173,7 +173,12 @@ def served_confusion_stream(
     """
     output_dir = output_dir or fresh_folder(spark, "stream")
     detector = PhishingDetector.load(spark, data_dir, model_dir)
-    cells = SnapshotTable(spark, f"{output_dir}/confusion_matrix", "label int, prediction int, n bigint, batch bigint")
+    cells = SnapshotTable(
+        spark,
+        f"{output_dir}/confusion_matrix",
+        "label int, prediction int, n bigint, batch bigint",
+        initial_rows=[(*outcome, 0, None) for outcome in OUTCOMES.values()],
+    )
 
     def take_batch(emails: DataFrame, batch_no: int) -> None:
         stored = cells.read()

@@ -106,15 +106,16 @@ class SnapshotTable:
     spark: SparkSession
     folder: str
     schema: str
+    initial_rows: Sequence[Sequence[object]] = ()
 
     def replace(self, rows: DataFrame) -> None:
         """Publish ``rows``, which may derive from the current ones."""
         publish_table(rows.repartition(1), self.folder)
 
     def read(self) -> DataFrame:
-        """The current rows; none before the first batch."""
+        """The current rows, which before the first batch are the initial ones."""
         if not is_published(self.spark, self.folder):
-            return local_table(self.spark, [], self.schema)
+            return local_table(self.spark, self.initial_rows, self.schema)
         return self.spark.read.schema(self.schema).parquet(current_version(self.spark, self.folder))
 
 
@@ -128,4 +129,6 @@ def _stage(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> str:
 def _read(spark: SparkSession, schema: str, folder: str, paths: Sequence[str]) -> DataFrame:
     empty = local_table(spark, [], schema)
     paths = [path for path in paths if filesystem.exists(spark, path)]
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*empty.columns) if paths else empty
+    if not paths:
+        return empty
+    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*empty.columns)
