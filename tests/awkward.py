@@ -30,11 +30,13 @@ TEXTS += ["Urgent: claim your prize refund today!"] * (len(TEXTS) // 2)
 HEADINGS = [None, "", "Budget talks", "U.S. security: 3 ACCOUNTS", " padded\t"]
 LABELS = [1, 0, 1, 0, None, 0, 1, 2, 0]
 
+EMAIL_HEADER = "id,sender,receiver,subject,body,label"
+
 CSV_FILES = [
-    ("email", "id,sender,receiver,subject,body,label"),
-    ("email", '\N{ZERO WIDTH NO-BREAK SPACE}id,sender,receiver,subject,body,label\r\n1,a,b,"x, ""y""","p\r\nq",1\r\n\r\n'),
-    ("email", 'id,sender,receiver,subject,body,label\n2,NA,"null", s ,verify\rnow\n2,NA,"null", s ,verify\rnow\n3\n'),
-    ("email", "id,sender,receiver,subject,body,label\n4,a,b,c,d,1,\nx,a,b,c,d,0\n,a,b,c,d,0\n5,a,b,c,d,1.0\n \n"),
+    ("email", EMAIL_HEADER),
+    ("email", f'\N{ZERO WIDTH NO-BREAK SPACE}{EMAIL_HEADER}\r\n1,a,b,"x, ""y""","p\r\nq",1\r\n\r\n'),
+    ("email", f'{EMAIL_HEADER}\n2,NA,"null", s ,verify\rnow\n2,NA,"null", s ,verify\rnow\n3\n'),
+    ("email", f"{EMAIL_HEADER}\n4,a,b,c,d,1,\nx,a,b,c,d,0\n,a,b,c,d,0\n5,a,b,c,d,1.0\n \n"),
     ("fake", 'id,title,text\n1,,"\n\n"\n1,#N/A N/A,back\\slash\n99999999999999999999,a,b\n-7,"""",""'),
     ("real", "id,title,text\n\n\n8,only a title\nid,title,text\n#9,a,b\n"),
     ("mixed", "id,title,text,label\n1,t,,1\n2,, ,\n3,t,nan,0\n4,t,x,yes\n5,t,x,-1\n6,t,x,3000000000\n"),

@@ -11,7 +11,8 @@ from tests.support import assert_same_rows, derive_data_dir, stored_table
 from textwarden.cluster import local_table
 from textwarden.plans.email_corpus import email_metadata
 from textwarden.plans.loading import email_csv_load
-from textwarden.sources.csv import NULL_TOKENS, parse_records
+from textwarden.sources import corpus_files
+from textwarden.sources.csv import NULL_TOKENS, parse_records, raw_records
 from textwarden.sources.store import read_published
 from textwarden.sources.tables import read_table
 
@@ -21,7 +22,7 @@ FILES = st.tuples(st.lists(st.tuples(FIELDS, FIELDS)), st.sampled_from(["\n", "\
 
 def parse(spark, contents):
     files = local_table(spark, enumerate(contents), "file_id int, content string")
-    records = parse_records(files, StructType.fromDDL("id bigint not null, title string, text string"))
+    records = parse_records(raw_records(files), StructType.fromDDL("id bigint not null, title string, text string"))
     return records.orderBy("file_id", "record_no").select("file_id", "id", "title", "text", "reason").collect()
 
 
@@ -58,7 +59,8 @@ def test_rejected_records_are_quarantined_and_a_rerun_adds_nothing(spark, awkwar
     assert_same_rows(email_csv_load(spark, awkward_dir, str(tmp_path)), first)
     stored = read_published(spark, f"{tmp_path}/emails")
     assert stored.where("status = 'accepted'").count() == first.count()
-    assert sorted(stored.where("status = 'rejected'").select("file_name", "record_no", "record", "reason").collect()) == [
+    rejected = stored.where("status = 'rejected'")
+    assert sorted(rejected.select("file_name", "record_no", "record", "reason").collect()) == [
         ("3.csv", 1, "4,a,b,c,d,1,", "surplus fields"),
         ("3.csv", 2, "x,a,b,c,d,0", "invalid id"),
         ("3.csv", 3, ",a,b,c,d,0", "missing id"),
@@ -82,3 +84,16 @@ def test_records_without_an_id_column_get_distinct_stable_ids(spark, tmp_path):
     first, again = (read_table(spark, str(tmp_path), "fake_articles") for _ in range(2))
     assert first.select("article_id").distinct().count() == first.count() == 3
     assert_same_rows(first, again)
+
+
+def test_a_large_file_is_read_in_pieces_with_the_same_result(spark, data_dir, tmp_path, monkeypatch):
+    for file in stored_table(data_dir, "csv_files").to_pylist():
+        (tmp_path / file["file_name"]).write_bytes(file["content"].encode())
+    # Large enough for Spark to split the file, with fields that run through several blocks and splits.
+    long_fields = [(n, 'a "line", and so on\r\n' * (n * 977 % 40), "x" * 100_000 + "\n\nend") for n in range(100)]
+    (tmp_path / "long.csv").write_bytes(("\n" * 9 + written([("id", "title", "text"), *long_fields])).encode())
+    schema = StructType.fromDDL("article_id bigint, id bigint, title string, text string, body string")
+    whole = corpus_files.read_corpus_files(spark, str(tmp_path), schema)
+    monkeypatch.setattr(corpus_files, "MAX_WHOLE_FILE_BYTES", 1000)
+    monkeypatch.setattr(corpus_files, "BLOCK_LINES", 4)
+    assert_same_rows(corpus_files.read_corpus_files(spark, str(tmp_path), schema), whole)

@@ -97,7 +97,7 @@ def test_logistic_regression_reaches_the_exact_minimiser(spark, standardise):
 
 
 def test_a_network_learns_what_no_line_separates(spark):
-    matrix = np.random.default_rng(4).uniform(-1, 1, size=(4000, 2))
+    matrix = np.random.default_rng(4).uniform(-1, 1, size=(16_000, 2))
     holdout = Holdout.of(vector_table(spark, matrix, matrix.prod(axis=1) > 0), ["id"], every_fourth_row(), 2)
     assert holdout.train.shards > 4
     assert holdout.trial(NetworkLearner(hidden=(32, 16), max_epochs=60)).result.accuracy > 0.95
@@ -152,7 +152,7 @@ def test_importance_estimates_the_loss_over_all_pairs_by_either_route(spark, mon
 
     def measured():
         rows, catalog = vector_table(spark, matrix, labels, sparse=True), spark.range(4).toDF("slot")
-        return [row.importance for row in permutation_importance(network, rows, ["id"], catalog).orderBy("slot").collect()]
+        return [row.importance for row in sorted(permutation_importance(network, rows, ["id"], catalog).collect())]
 
     by_update = measured()
     expected = [accuracy(None, 0) - np.mean([accuracy(slot, value) for value in matrix[:, slot]]) for slot in range(4)]

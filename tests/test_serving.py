@@ -50,7 +50,7 @@ def test_an_export_scores_as_the_model_did_and_needs_all_its_parts(spark, tiny_d
 def test_hand_written_samples_are_shown_beside_their_expected_verdicts(spark, tiny_dir):
     # Both messages are made up for the test.
     samples = [
-        (1, "PHISHING", "URGENT: invoice overdue", "Click https://pay.invalid to confirm the password and claim a prize!"),
+        (1, "PHISHING", "URGENT: invoice overdue", "Confirm the password at https://pay.invalid to claim a prize!"),
         (2, "LEGITIMATE", "Meeting notes", "Thanks for the review. The agenda, draft and slides are attached."),
     ]
     table = local_table(spark, samples, "sample_id int, expected string, subject string, body string")
@@ -62,7 +62,8 @@ def test_hand_written_samples_are_shown_beside_their_expected_verdicts(spark, ti
 
 
 def test_expected_verdicts_agree_as_often_as_the_model_is_right(spark, tiny_dir):
-    shown, metrics = serving.email_expected_verdicts(spark, tiny_dir).toPandas(), serving.served_metrics(spark, tiny_dir)
+    shown = serving.email_expected_verdicts(spark, tiny_dir).toPandas()
+    metrics = serving.served_metrics(spark, tiny_dir)
     assert (len(shown), shown["agrees"].mean()) == pytest.approx(metrics.select("n", "accuracy").first())
 
 
@@ -70,7 +71,8 @@ def test_served_importance_estimates_the_loss_over_all_pairs_of_emails(spark, ti
     labels = stored_table(tiny_dir, "email_corpus").to_pandas().set_index("email_id").query("label in (0, 1)")["label"]
     features = stored_table(tiny_dir, "served_features").to_pandas().set_index("slot").sort_index()
     cells = run_sql(tiny_dir, listed_slots(MESSAGES, SERVED_VOCABULARY)).to_pandas()
-    raw = cells.pivot(index="id", columns="slot", values="value").reindex(labels.index, columns=features.index).fillna(0)
+    raw = cells.pivot(index="id", columns="slot", values="value")
+    raw = raw.reindex(labels.index, columns=features.index).fillna(0)
     inputs, size = ((raw - features["centre"]) / features["spread"]).to_numpy(), len(labels)
     units = stored_table(tiny_dir, "served_units").to_pandas().sort_values("unit").groupby("layer")
     first, second, last = ((np.stack(layer["weights"]).T, layer["bias"].to_numpy()) for _, layer in units)

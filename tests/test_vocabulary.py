@@ -40,7 +40,8 @@ def assert_is_exact_top(fitted, texts, size):
 
 def test_terms_overlap_but_never_cross_documents(spark):
     counts = term_counts(documents(spark, ["aa aa aa", "", "aa bb"], partitions=1), "words", 3)
-    assert sorted(counts.collect()) == [("aa", 4, 2), ("aa aa", 2, 1), ("aa aa aa", 1, 1), ("aa bb", 1, 1), ("bb", 1, 1)]
+    expected = [("aa", 4, 2), ("aa aa", 2, 1), ("aa aa aa", 1, 1), ("aa bb", 1, 1), ("bb", 1, 1)]
+    assert sorted(counts.collect()) == expected
 
 
 def test_tfidf_of_a_small_case(spark):

@@ -17,6 +17,7 @@ from textwarden.sources.store import publish_table
 _OPTIONS = {
     "output_dir": {"help": "folder for the job's tables and model (default: a new one in spark.checkpoint.dir)"},
     "model_dir": {"help": "an exported model to use"},
+    "models": {"nargs": "+", "metavar": "NAME", "help": "compare only these models, such as 'Random Forest'"},
     "watch_dir": {"help": "folder in which CSV files arrive"},
     "follow": {"action": "store_true", "help": "keep waiting for new files"},
     "encoder": {"nargs": 2, "metavar": ("MODEL", "WIDTH"), "help": "a sentence-transformers model and its width"},

@@ -1,6 +1,5 @@
 """How jobs use the cluster: shared scratch space, parallelism, and small tables in and out."""
 
-import io
 import tempfile
 import threading
 import uuid
@@ -10,17 +9,16 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from importlib import resources
 from importlib.resources.abc import Traversable
+from pathlib import Path
 from typing import Any
 
 import pyarrow as pa
-from pyspark import SparkContext, inheritable_thread_target
+from pyspark import SparkContext, SparkFiles, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DataType, StructType
 
-from textwarden.filesystem import create_file
-
 CONCURRENT_JOBS = 8
 
 _setup_lock = threading.RLock()
@@ -126,11 +124,13 @@ def ship_package(spark: SparkSession) -> None:
     with _setup_lock:
         if context in _supplied:
             return
-        content = io.BytesIO()
-        with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
+        # Spark serves its own file area to the executors for as long as the application lives, also to late ones.
+        target = Path(SparkFiles.getRootDirectory(), uuid.uuid4().hex, f"{__package__}-shipped.zip")
+        target.parent.mkdir(parents=True)
+        with zipfile.ZipFile(target, "x", zipfile.ZIP_DEFLATED) as archive:
             for path, module in _modules(resources.files(__package__), __package__):
                 archive.writestr(path, module.read_bytes())
-        context.addPyFile(create_file(spark, f"{fresh_folder(spark, 'code')}/{__package__}.zip", content.getvalue()))
+        context.addPyFile(str(target))
         _supplied.add(context)
 
 

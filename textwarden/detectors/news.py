@@ -59,11 +59,14 @@ class NewsDetector:
 
     def export(self, spark: SparkSession, folder: str) -> None:
         """Publish the classifier in ``folder``. Stop words and encoder are not fitted, and stay outside."""
-        manifest = local_table(spark, [(self.name, self.featuriser.width)], "best_model string, total_features int")
+        described = [(self.name, self.featuriser.width, self.featuriser.encoder.name)]
+        manifest = local_table(spark, described, "best_model string, total_features int, encoder string")
         export_model(folder, self.classifier, manifest)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, featuriser: NewsFeaturiser) -> Self:
-        """Load the current export in ``folder``, and fail if it does not fit the featuriser's width."""
+        """Load the current export in ``folder``, and fail if it was trained behind another encoder or width."""
         exported = ExportedModel.open(spark, folder)
+        if exported.manifest.encoder != featuriser.encoder.name:
+            raise ValueError(f"the model needs the encoder {exported.manifest.encoder!r}")
         return cls(exported.manifest.best_model, featuriser, exported.classifier(Scaler.identity(featuriser.width)))

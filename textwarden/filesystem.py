@@ -25,15 +25,10 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def create_file(spark: SparkSession, path: str, content: bytes = b"") -> str:
-    """Write a small new file and return its full URI. Fails if the file exists."""
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty file. Fails if the file exists."""
     system, location = _locate(spark, path)
-    stream = system.create(location, False)
-    try:
-        stream.write(content)
-    finally:
-        stream.close()
-    return system.makeQualified(location).toString()
+    system.create(location, False).close()
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

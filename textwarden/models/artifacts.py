@@ -25,6 +25,9 @@ CLASSIFIER_KINDS: dict[str, type[Classifier]] = {
     "neighbours": NeighbourVote,
 }
 
+# The part of a manifest that loading relies on.
+_MANIFEST_SCHEMA = "best_model string, total_features int, kind string, encoder string"
+
 
 def export_model(
     folder: str, classifier: Classifier, manifest: DataFrame, tables: Mapping[str, DataFrame] | None = None
@@ -58,8 +61,7 @@ class ExportedModel:
         path = current_version(spark, folder)
         if missing := {"classifier", "manifest", *tables}.difference(filesystem.list_names(spark, path)):
             raise FileNotFoundError(f"the model in {path} lacks: {', '.join(sorted(missing))}")
-        manifest = spark.read.schema("best_model string, total_features int, kind string").json(f"{path}/manifest")
-        return cls(spark, path, manifest.first())
+        return cls(spark, path, spark.read.schema(_MANIFEST_SCHEMA).json(f"{path}/manifest").first())
 
     def table(self, name: str) -> DataFrame:
         """One of the tables that were exported with the classifier."""

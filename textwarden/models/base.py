@@ -17,8 +17,10 @@ from textwarden.operators.ordering import random_key
 from textwarden.operators.scaling import Scaler
 from textwarden.operators.sparse import SparseRows
 
-# A small training set gets up to SMALL_SHARDS shards of at least MIN_SHARD_ROWS; a large one gets full shards.
-MIN_SHARD_ROWS, MAX_SHARD_ROWS, SMALL_SHARDS = 400, 25_000, 8
+# Learners pay a fixed price for every task in every step. So a small training set gets few shards, with at least
+# MIN_SHARD_ROWS each if it can, and beyond SMALL_SHARDS another is added only when those are full.
+FEWEST_SHARDS, SMALL_SHARDS = 4, 8
+MIN_SHARD_ROWS, MAX_SHARD_ROWS = 2000, 25_000
 
 # A stored model is fetched only after a check against these sizes.
 MAX_SLOTS, MAX_PARAMETERS = 1_000_000, 32_000_000
@@ -51,7 +53,7 @@ class TrainingSet:
         size = labelled.count()
         if not size:
             raise ValueError("there is no row labelled 0 or 1 to train on")
-        shards = max(2, min(size // MIN_SHARD_ROWS, SMALL_SHARDS), math.ceil(size / MAX_SHARD_ROWS))
+        shards = max(FEWEST_SHARDS, min(size // MIN_SHARD_ROWS, SMALL_SHARDS), math.ceil(size / MAX_SHARD_ROWS))
         stored = materialise(labelled.repartition(shards, "draw").sortWithinPartitions("draw"))
         return cls(stored, key, size, shards, Scaler.fit(stored) if standardise else Scaler.identity(width))
 
@@ -60,10 +62,6 @@ class TrainingSet:
         """The number of slots in a vector."""
         return self.scaler.width
 
-    def in_tasks_of(self, task_rows: int, fewest_tasks: int) -> DataFrame:
-        """The rows with small shards merged, for learners that pay a high fixed price for every task."""
-        return self.rows.coalesce(max(fewest_tasks, math.ceil(self.size / task_rows)))
-
 
 class Classifier(ABC):
     """A fitted model. It reads unscaled ``features`` and applies the scaling that it was trained with."""

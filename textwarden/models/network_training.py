@@ -26,7 +26,7 @@ from textwarden.operators.sparse import SparseRows
 # A small shard goes over its rows several times in a pass, until it has taken about this many steps.
 MIN_STEPS_PER_PASS = 20
 
-# One training row in this many judges the averaged weights instead of moving them.
+# One training row in this many measures the averaged weights instead of moving them.
 VALIDATION_EVERY = 10
 
 # Fewer rows than this cannot spare any; all of them then do both.
@@ -82,8 +82,8 @@ class _LocalTraining:
     def run_pass(self, shards: DataFrame, parameters: np.ndarray, number: int) -> tuple[np.ndarray, float]:
         """The averaged new parameters, and the validation loss of the given ones."""
         totals = sum_partitions(shards, partial(self._train_shard, parameters, number))
-        rows, judged, loss = totals[:3]
-        return parameters + totals[3:] / rows, float(loss / max(judged, 1))
+        rows, checked, loss = totals[:3]
+        return parameters + totals[3:] / rows, float(loss / max(checked, 1))
 
     def _train_shard(self, start: np.ndarray, number: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The shard's training rows, validation rows and validation loss, then its change weighted by its rows."""
@@ -93,12 +93,12 @@ class _LocalTraining:
         tally = np.zeros(3, np.float32)
         for batch in batches:
             rows, labels = SparseRows.from_vectors(batch["features"], self.sizes[0]), batch["label"].to_numpy()
-            learning = judging = np.arange(batch.num_rows)
+            learning = checking = np.arange(batch.num_rows)
             if self.hold_back:
                 held_back = batch["draw"].to_numpy() % VALIDATION_EVERY == 0
-                learning, judging = learning[~held_back], judging[held_back]
-            log_odds = incoming.log_odds(rows.take(judging))
-            tally += len(learning), len(judging), (np.logaddexp(0, log_odds) - labels[judging] * log_odds).sum()
+                learning, checking = learning[~held_back], checking[held_back]
+            log_odds = incoming.log_odds(rows.take(checking))
+            tally += len(learning), len(checking), (np.logaddexp(0, log_odds) - labels[checking] * log_odds).sum()
             for chosen in self._mini_batches(learning, random):
                 inputs = self.scaler.scale(rows.take(chosen), np.float32)
                 optimiser.step(self._gradient(optimiser.parameters, inputs, labels[chosen].astype(np.float32)))

@@ -16,8 +16,9 @@ from textwarden.operators.features import Block, assemble, numbers_block
 from textwarden.operators.sparse import SparseRows
 from textwarden.operators.vocabulary import count_known
 
-# Every Python worker holds its own copy of a broadcast table.
+# Every Python worker holds its own copy of a broadcast table, in single and in double precision.
 MAX_BROADCAST_BYTES = 256 * 2**20
+BYTES_PER_NUMBER = 4 + 8
 
 # A table above that size is joined to the texts in chunks of this many rows, a power of two.
 CHUNK_ROWS = 1024
@@ -26,8 +27,9 @@ SentenceModel = Callable[[Sequence[str]], np.ndarray]
 
 
 class TextEncoder(ABC):
-    """Turns cleaned text into ``width`` numbers."""
+    """Turns cleaned text into ``width`` numbers. A saved model records the ``name`` of its encoder."""
 
+    name: str
     width: int
 
     @abstractmethod
@@ -47,6 +49,8 @@ class WordVectors(TextEncoder):
     is broadcast and the texts stay where they are, a large one is joined. Both ways give the same numbers.
     """
 
+    name = "mean word vector"
+
     def __init__(self, table: DataFrame, width: int, unit_length: bool = False, max_bytes: int = MAX_BROADCAST_BYTES):
         self.width, self.unit_length = width, unit_length
         # array_contains is null for an array with a null in it, and NaN sorts above infinity.
@@ -54,7 +58,7 @@ class WordVectors(TextEncoder):
             f"size(embedding) = {width} AND NOT array_contains(embedding, float('-inf'))"
             " AND array_max(embedding) < float('inf')"
         )
-        size = table.agg(F.sum(F.octet_length("token") + 8 * width)).first()[0] or 0
+        size = table.agg(F.sum(F.octet_length("token") + BYTES_PER_NUMBER * width)).first()[0] or 0
         context = table.sparkSession.sparkContext
         self._lookup = context.broadcast(_Lookup.of(self._table.toArrow(), width)) if size <= max_bytes else None
 

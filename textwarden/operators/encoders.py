@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
@@ -12,10 +13,11 @@ from textwarden.operators.embeddings import SentenceModel, TextEncoder
 from textwarden.operators.features import Block
 from textwarden.operators.sparse import SparseRows
 
-# The model that this worker process loaded last, under the name of its encoder.
-_loaded: dict[str, SentenceModel] = {}
+# The model that this worker process loaded last, under the identity of its encoder.
+_loaded: dict[uuid.UUID, SentenceModel] = {}
 
 
+@dataclass(frozen=True)
 class PretrainedEncoder(TextEncoder):
     """Unit-length vectors from any model that maps a list of texts to a matrix with ``width`` columns.
 
@@ -24,20 +26,23 @@ class PretrainedEncoder(TextEncoder):
     An empty text gives zeros.
     """
 
-    def __init__(self, load: Callable[[], SentenceModel], width: int, batch_size: int = 64, passage_words: int = 128):
-        self.load, self.width, self.batch_size, self.passage_words = load, width, batch_size, passage_words
-        self._name = uuid.uuid4().hex
+    name: str
+    load: Callable[[], SentenceModel]
+    width: int
+    batch_size: int = 64
+    passage_words: int = 128
+    _identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
 
     def block(self, rows: DataFrame, text: Column | str) -> tuple[DataFrame, Block]:
         return rows, Block(text, self._encode, dense=True)
 
     def _encode(self, texts: pa.Array) -> SparseRows:
-        passages = [
-            (len(passage), row, " ".join(passage))
-            for row, words in enumerate(text.split() for text in texts.fill_null("").to_pylist())
-            for start in range(0, len(words), self.passage_words)
-            for passage in [words[start : start + self.passage_words]]
-        ]
+        passages = []
+        for row, text in enumerate(texts.fill_null("").to_pylist()):
+            words = text.split()
+            for start in range(0, len(words), self.passage_words):
+                passage = words[start : start + self.passage_words]
+                passages.append((len(passage), row, " ".join(passage)))
         # A model pads a batch to its longest text, so passages of like length go together.
         passages.sort(key=lambda passage: passage[0])
         sums = np.zeros((len(texts), self.width))
@@ -51,10 +56,10 @@ class PretrainedEncoder(TextEncoder):
         return SparseRows.from_dense(sums).unit_length()
 
     def _model(self) -> SentenceModel:
-        if self._name not in _loaded:
+        if self._identity not in _loaded:
             _loaded.clear()
-            _loaded[self._name] = self.load()
-        return _loaded[self._name]
+            _loaded[self._identity] = self.load()
+        return _loaded[self._identity]
 
 
 def sentence_transformer(model: str, width: int, batch_size: int = 64) -> PretrainedEncoder:
@@ -70,4 +75,4 @@ def sentence_transformer(model: str, width: int, batch_size: int = 64) -> Pretra
             raise ImportError("install textwarden[encoder] on the executors to use a sentence transformer") from error
         return partial(SentenceTransformer(model).encode, batch_size=batch_size, show_progress_bar=False)
 
-    return PretrainedEncoder(load, width, batch_size)
+    return PretrainedEncoder(model, load, width, batch_size)

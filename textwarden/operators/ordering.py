@@ -12,7 +12,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textwarden.cluster import local_table
+from textwarden.cluster import local_table, materialise
 
 SEED = 42
 
@@ -28,27 +28,28 @@ def random_key(key: Sequence[Column | str], purpose: str, seed: int = SEED) -> C
     return F.xxhash64(F.lit(f"{purpose}:{seed}"), *key)
 
 
-def with_range(rows: DataFrame, column: str) -> DataFrame:
-    """Add ``_range``, a number that never falls as the numeric ``column`` rises and that shares the rows out evenly.
+def fit_ranges(rows: DataFrame, column: str) -> Bucketizer:
+    """A step that adds ``_range``, which never falls as the numeric ``column`` rises and shares the rows out evenly.
 
     Equal values share a range, so a column with heavy repeats should be counted by value first.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranges = min(RANGES_PER_PARTITION * partitions, MAX_RANGES)
-    cuts = rows.approxQuantile(column, [step / ranges for step in range(1, ranges)], 0.25 / ranges)
-    splits = sorted({-math.inf, 0.0, *cuts, math.inf})
-    ranged = Bucketizer(splits=splits, inputCol=column, outputCol="_range").transform(rows)
-    return ranged.withColumn("_range", F.col("_range").cast("int"))
+    cuts = rows.approxQuantile(column, [step / ranges for step in range(1, ranges)], 0.5 / ranges)
+    # Zero is always a cut, because Spark asks for two ranges even when there are no values.
+    return Bucketizer(splits=sorted({-math.inf, 0.0, *cuts, math.inf}), inputCol=column, outputCol="_range")
 
 
 def renumber(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Add ``row_no``, from 0 without gaps, by the columns of ``order``. The first is numeric and rarely repeats."""
-    ranged = with_range(rows, order[0])
-    sizes = sorted(ranged.groupBy("_range").count().collect())
+    keys = materialise(rows.select(order[0]))
+    ranges = fit_ranges(keys, order[0])
+    sizes = sorted(ranges.transform(keys).groupBy("_range").count().collect())
     starts = zip((number for number, _ in sizes), accumulate((size for _, size in sizes), initial=0))
     within = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     return (
-        ranged.join(F.broadcast(local_table(rows.sparkSession, starts, "_range int, _start bigint")), "_range")
+        ranges.transform(rows)
+        .join(F.broadcast(local_table(rows.sparkSession, starts, "_range double, _start bigint")), "_range", "left")
         .withColumn("row_no", F.col("_start") + within - 1)
         .drop("_range", "_start")
     )

@@ -1,5 +1,6 @@
 """Per-slot moments of the ``features`` column, and the standard scaling that follows from them."""
 
+from collections import defaultdict
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -16,6 +17,9 @@ from textwarden.operators.sparse import SparseRows
 
 DENSE_CHUNK_ROWS = 256
 
+# The tasks' summaries of a class are merged in up to this many groups, and not all by one task.
+SALTS = 256
+
 
 @dataclass(frozen=True)
 class Moments:
@@ -44,15 +48,16 @@ class Moments:
 
 
 def class_moments(rows: DataFrame) -> dict[int, Moments]:
-    """The moments of each class that occurs. One pass, in which a task hands on a single summary per class."""
+    """The moments of each class that occurs, from one pass in which a task hands on a single summary per class."""
+    salted = rows.where(is_labelled()).withColumn("salt", F.spark_partition_id() % SALTS)
     summary = Summarizer.metrics("count", "mean", "variance", "min", "max").summary(F.col("features"))
-    moments = {}
-    for label, (count, *vectors) in rows.where(is_labelled()).groupBy("label").agg(summary).collect():
+    parts = defaultdict(list)
+    for label, _, (count, *vectors) in sorted(salted.groupBy("label", "salt").agg(summary).collect()):
         mean, sample_variance, low, high = (vector.toArray() for vector in vectors)
-        moments[int(label)] = Moments.of(count, mean, sample_variance * (count - 1) / count, low, high)
-    if not moments:
+        parts[label].append(Moments.of(count, mean, sample_variance * (count - 1) / count, low, high))
+    if not parts:
         raise ValueError("no row is labelled 0 or 1")
-    return dict(sorted(moments.items()))
+    return {label: Moments.pooled(moments) for label, moments in parts.items()}
 
 
 @dataclass(frozen=True)

@@ -1,17 +1,16 @@
 """A bounded vocabulary of the most frequent terms, and the count and TF-IDF vectors over it."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textwarden.cluster import local_table
-from textwarden.operators.features import Block, assemble, entries
+from textwarden.cluster import local_table, map_batches
+from textwarden.operators.features import Block, entries
 from textwarden.operators.sparse import SparseRows
 from textwarden.operators.terms import batch_summaries, count_after, occurrences, term_counts
 
@@ -114,14 +113,23 @@ def _top_by_shortlist(documents: DataFrame, words: Column | str, size: int, long
     if len(summary["term"]) <= size:
         return None
     (cut_offs, *excesses), shortlist = summary["excess"], summary["term"][1:]
-    counted = _count_exactly(documents, words, Vocabulary(shortlist, np.ones(len(shortlist)), longest))
+    counted = _count_exactly(documents, words, pa.array(shortlist), longest)
     top = counted.sort_by([("total_count", "descending"), ("term", "ascending")]).slice(0, size)
     ceiling = cut_offs + (excesses[-1] if len(shortlist) == places else 0)
     return top if cut_offs == 0 or top["total_count"][-1].as_py() > ceiling else None
 
 
-def _count_exactly(documents: DataFrame, words: Column | str, candidates: Vocabulary) -> pa.Table:
-    vectors = documents.select(assemble(candidates.counts(words)).alias("counts"))
-    sums = vectors.agg(Summarizer.metrics("sum", "numNonZeros").summary(F.col("counts"))).first()[0]
-    total_counts, doc_counts = (np.rint(vector.toArray()).astype(np.int64) for vector in sums)
-    return pa.table({"term": candidates.terms, "total_count": total_counts, "doc_count": doc_counts})
+def _count_exactly(documents: DataFrame, words: Column | str, terms: pa.Array, longest: int) -> pa.Table:
+    """The counts of the given terms only. A task hands on one row per term, whatever the size of its input."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, holders = np.zeros((2, len(terms)), np.int64)
+        for batch in batches:
+            counts = count_known(batch.column(0), terms, longest)
+            totals += np.bincount(counts.slots, counts.values, len(terms)).astype(np.int64)
+            holders += np.bincount(counts.slots, minlength=len(terms))
+        yield pa.record_batch({"term": terms, "total": totals, "holders": holders})
+
+    per_task = map_batches(documents.select(words), count, "term string, total bigint, holders bigint")
+    sums = F.sum("total").alias("total_count"), F.sum("holders").alias("doc_count")
+    return per_task.groupBy("term").agg(*sums).toArrow()

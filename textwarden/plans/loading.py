@@ -10,8 +10,8 @@ from pyspark.sql.types import StructType
 
 from textwarden.cluster import fresh_folder
 from textwarden.registry import job
-from textwarden.sources.csv import parse_records, publish_records
-from textwarden.sources.tables import read_table
+from textwarden.sources.csv import parse_records, publish_records, raw_records
+from textwarden.sources.tables import read_texts
 
 # The fields of a record, by the ``corpus`` of its file.
 LAYOUTS = {
@@ -23,13 +23,14 @@ LAYOUTS = {
 
 def delivered_records(files: DataFrame, *corpora: str) -> DataFrame:
     """The parsed records, sound or not, of the files that belong to the corpora of one layout."""
-    return parse_records(files.where(F.col("corpus").isin(*corpora)), StructType.fromDDL(LAYOUTS[corpora]))
+    records = raw_records(files.where(F.col("corpus").isin(*corpora)))
+    return parse_records(records, StructType.fromDDL(LAYOUTS[corpora]))
 
 
 @job
 def email_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered emails, and quarantine records with surplus fields or a bad id or label."""
-    records = delivered_records(read_table(spark, data_dir, "csv_files"), "email")
+    records = delivered_records(read_texts(spark, data_dir, "csv_files"), "email")
     folder = f"{output_dir or fresh_folder(spark, 'load')}/emails"
     return publish_records(records, folder, ["file_id", "id", "sender", "receiver", "subject", "body", "label"])
 
@@ -37,7 +38,7 @@ def email_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None =
 @job
 def news_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered fake (label 1) and real (label 0) articles into one table, and quarantine bad records."""
-    records = delivered_records(read_table(spark, data_dir, "csv_files"), "fake", "real")
+    records = delivered_records(read_texts(spark, data_dir, "csv_files"), "fake", "real")
     articles = records.fillna("", ["title", "text"]).withColumn("label", (F.col("corpus") == "fake").cast("int"))
     folder = f"{output_dir or fresh_folder(spark, 'load')}/news_articles"
     return publish_records(articles, folder, ["file_id", "id", "title", "text", "label"])
@@ -46,7 +47,7 @@ def news_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 @job
 def grid_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the delivered mixed-corpus articles that have a text, and quarantine bad records."""
-    records = delivered_records(read_table(spark, data_dir, "csv_files"), "mixed")
+    records = delivered_records(read_texts(spark, data_dir, "csv_files"), "mixed")
     articles = records.where(F.col("text").isNotNull() | F.col("reason").isNotNull()).fillna("", ["title"])
     folder = f"{output_dir or fresh_folder(spark, 'load')}/mixed_articles"
     return publish_records(articles, folder, ["file_id", "id", "title", "text", "label"])
@@ -55,7 +56,7 @@ def grid_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 @job
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's records, how many of them would load, and the missing values in those."""
-    files = read_table(spark, data_dir, "csv_files").where(F.col("corpus").isin(*chain(*LAYOUTS)))
+    files = read_texts(spark, data_dir, "csv_files").where(F.col("corpus").isin(*chain(*LAYOUTS)))
     # Every file gives a row that is no record, so that one with only a header is reported too.
     findings = files.select("file_id", "corpus")
     for corpora, layout in LAYOUTS.items():

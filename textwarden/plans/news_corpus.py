@@ -104,5 +104,5 @@ def news_embeddings_pretrained(
     if encoder is None:
         vectors = read_encoder(spark, data_dir)
         model = vectors.as_model()
-        encoder = PretrainedEncoder(lambda: model, vectors.width) if model else vectors
+        encoder = PretrainedEncoder("word vectors by passage", lambda: model, vectors.width) if model else vectors
     return news_embeddings(spark, data_dir, output_dir, encoder)

@@ -45,7 +45,7 @@ def email_serve_batch(
 def email_score_corpus(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
-    """Judge every email of the corpus, cleaned as in training, and store the verdicts."""
+    """Classify every email of the corpus, cleaned as in training, and store the verdicts."""
     scored = PhishingDetector.load(spark, data_dir, model_dir).score(read_texts(spark, data_dir, "email_corpus"))
     verdicts = scored.select("email_id", *email_verdict())
     return publish_table(verdicts, f"{output_dir or fresh_folder(spark, 'serving')}/email_verdicts")

@@ -1,13 +1,13 @@
 """Typed records from CSV files, each given as the ``content`` of one row.
 
 Spark's CSV reader rewrites line ends inside quoted fields, which changes a body's length, and it cannot tell a short
-record from one with a surplus field. So records and fields are cut out with string functions instead. Fields span
-lines, so a file is read by one task; the work spreads over files and needs no shuffle.
+record from one with a surplus field. So records and fields are cut out with string functions instead. The work
+spreads over files and needs no shuffle; ``corpus_files`` deals with a file that is too large for one task.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
@@ -39,31 +39,48 @@ def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFra
     return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
 
 
-def parse_records(files: DataFrame, schema: StructType, by_header: bool = False) -> DataFrame:
+def split_records(content: Column | str) -> Column:
+    """The raw records of a file's content, the header among them, without line ends and empty lines."""
+    return F.regexp_extract_all(F.ltrim(content, F.lit(_BYTE_ORDER_MARK)), F.lit(_RECORD), 0)
+
+
+def split_fields(record: Column | str) -> Column:
+    """The fields of a raw record, without their quotes."""
+    return F.transform(F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1), _unquote)
+
+
+def raw_records(files: DataFrame) -> DataFrame:
     """One row per record after a file's header.
 
-    The result has the other columns of ``files``, the record's ``record_no`` from 1, its raw ``record``, the columns
-    of ``schema``, and the ``reason`` for rejecting it, which is null for a sound record. Fields are taken in the
-    order of ``schema``, or looked up in each file's header if ``by_header`` is set.
+    The result has the other columns of ``files``, the names in the ``header``, the record's ``record_no`` from 1, and
+    the raw ``record``.
     """
     kept = [name for name in files.columns if name != "content"]
-    content = F.ltrim("content", F.lit(_BYTE_ORDER_MARK))
-    files = files.select(*kept, F.regexp_extract_all(content, F.lit(_RECORD), 0).alias("records"))
-    header = F.transform(_fields(F.get("records", 0)), _unquote) if by_header else F.lit(schema.names)
-    records = (
-        files.withColumn("header", header)
+    return (
+        files.select(*kept, split_records("content").alias("records"))
+        .withColumn("header", split_fields(F.get("records", 0)))
         .select(*kept, "header", F.posexplode_outer("records").alias("record_no", "record"))
         .where(F.col("record_no") > 0)
-        .withColumn("fields", F.transform(_fields(F.col("record")), _unquote))
-        .withColumn("fields", F.transform("fields", lambda field: F.when(~field.isin(*NULL_TOKENS), field)))
+        .withColumn("record_no", F.col("record_no").cast("bigint"))
     )
+
+
+def parse_records(records: DataFrame, schema: StructType, by_header: bool = False) -> DataFrame:
+    """Add to raw records the columns of ``schema``, and the ``reason`` for rejecting one, which is null if it is sound.
+
+    Fields are taken in the order of ``schema``, or looked up in each file's header if ``by_header`` is set. In that
+    case a file's other columns are ignored, and those that it lacks are null.
+    """
+    kept = [name for name in records.columns if name != "header"]
+    fields = F.transform(split_fields("record"), lambda field: F.when(~field.isin(*NULL_TOKENS), field))
+    records = records.withColumns({"fields": fields, "header": F.col("header") if by_header else F.lit(schema.names)})
     texts = {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in schema.names}
     values = [_typed(texts[field.name], field).alias(field.name) for field in schema]
     reason = F.coalesce(
         F.when(F.size("fields") > F.size("header"), "surplus fields"),
         *(fault for field in schema for fault in _faults(texts[field.name], field)),
     )
-    return records.select(*kept, "record_no", "record", *values, reason.alias("reason"))
+    return records.select(*kept, *values, reason.alias("reason"))
 
 
 def with_status(records: DataFrame) -> DataFrame:
@@ -87,21 +104,6 @@ def publish_records(records: DataFrame, folder: str, columns: Sequence[str]) ->
     return accepted(publish_table(with_status(records), folder, partition_by=["status"]), columns)
 
 
-def read_corpus_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The parsed records of the CSV files at ``path``, with the columns of ``schema`` found by their headers.
-
-    Other columns are ignored and missing ones are null. The first column of ``schema`` is the id; a record that has
-    none gets one from its file's name and its place in the file.
-    """
-    key = schema.names[0]
-    records = parse_records(read_files(spark.read, path), schema.toNullable(), by_header=True)
-    return records.withColumn(key, F.coalesce(key, F.xxhash64("file_id", "record_no")))
-
-
-def _fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-
-
 def _unquote(field: Column) -> Column:
     inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
     return F.when(field.startswith('"') & field.endswith('"'), inner).otherwise(field)

@@ -25,7 +25,7 @@ def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield an unused path in ``folder``, and make it the current version if the block ends without an error."""
     path = _version_path(folder, max(_versions(spark, folder), default=0) + 1)
     yield path
-    filesystem.create_file(spark, f"{path}/{_MARKER}")
+    filesystem.touch(spark, f"{path}/{_MARKER}")
 
 
 def current_version(spark: SparkSession, folder: str) -> str:

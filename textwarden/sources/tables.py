@@ -7,7 +7,8 @@ from pyspark.sql.types import StructType
 
 from textwarden import filesystem
 from textwarden.cluster import collect_bounded, fresh_folder, spread
-from textwarden.sources import csv
+from textwarden.sources.corpus_files import read_corpus_files
+from textwarden.sources.csv import publish_records
 
 logger = logging.getLogger(__name__)
 
@@ -35,6 +36,9 @@ CORPORA = ("fake_articles", "real_articles", "mixed_articles", "email_corpus")
 
 MAX_STOP_WORDS = 20_000
 
+# A stream works through a backlog in batches of this many files.
+FILES_PER_BATCH = 1000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, from Parquet or, for a corpus without Parquet, from CSV files."""
@@ -42,7 +46,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in CORPORA and not filesystem.exists(spark, parquet_path) and filesystem.exists(spark, csv_path):
         schema, folder = StructType.fromDDL(SCHEMAS[name]), fresh_folder(spark, name)
         logger.warning("loading %s into %s, where any rejected records are kept too", csv_path, folder)
-        return csv.publish_records(csv.read_corpus_files(spark, csv_path, schema), folder, schema.names)
+        return publish_records(read_corpus_files(spark, csv_path, schema), folder, schema.names)
     return spark.read.schema(SCHEMAS[name]).parquet(parquet_path)
 
 
@@ -51,9 +55,9 @@ def read_texts(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(read_table(spark, data_dir, name))
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 1000) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table as a stream of its files, including those that are added later."""
-    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", FILES_PER_BATCH)
     # A stream takes a plain path for a folder. Written as a pattern, the path may match a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 

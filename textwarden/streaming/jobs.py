@@ -22,7 +22,7 @@ from textwarden.plans.posts import FORM_DECIMALS, accept, form_answers
 from textwarden.registry import job
 from textwarden.sources import csv
 from textwarden.sources.store import is_published
-from textwarden.sources.tables import stream_table
+from textwarden.sources.tables import FILES_PER_BATCH, stream_table
 from textwarden.streaming.sinks import AppendTable, KeyedTable, SnapshotTable, period_of, run_stream, utc_day
 
 _VERDICT = "prediction int, verdict string, confidence double, phishing_prob double, legit_prob double"
@@ -63,7 +63,7 @@ def email_files_score_stream(
     follow: bool = False,
     watch_dir: str | None = None,
 ) -> DataFrame:
-    """Judge each record of the email CSV files that arrive in ``watch_dir``, or else as rows of ``csv_files``.
+    """Classify each record of the email CSV files that arrive in ``watch_dir``, or else as rows of ``csv_files``.
 
     A batch's verdicts (``status=accepted``) and its quarantined records (``status=rejected``) are stored together.
     """
@@ -75,10 +75,11 @@ def email_files_score_stream(
         scored = detector.score(csv.with_status(delivered_records(files, "email")))
         verdict = F.when(F.col("status") == csv.ACCEPTED, F.struct(*email_verdict()))
         origin = ("file_id", "file_name", "record_no", "record", "reason", "status")
-        outcomes.append(scored.withColumn("judged", verdict).select("id", "judged.*", *origin), batch_no)
+        outcomes.append(scored.withColumn("outcome", verdict).select("id", "outcome.*", *origin), batch_no)
 
     if watch_dir:
-        arrivals = csv.read_files(spark.readStream, watch_dir).withColumn("corpus", F.lit("email"))
+        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
+        arrivals = csv.read_files(reader, watch_dir).withColumn("corpus", F.lit("email"))
     else:
         arrivals = stream_table(spark, data_dir, "csv_files").where(F.col("corpus") == "email")
     run_stream(arrivals, take_batch, output_dir, follow)
@@ -94,7 +95,7 @@ def news_score_stream(
     follow: bool = False,
     encoder: TextEncoder | None = None,
 ) -> DataFrame:
-    """Judge each arriving news text with the saved model in ``model_dir``.
+    """Classify each arriving news text with the saved model in ``model_dir``.
 
     Without ``model_dir``, the first run fits a logistic model and saves it in ``output_dir`` for all later runs.
     """
@@ -127,7 +128,7 @@ def email_verdict_upsert_stream(
     detector, verdicts = PhishingDetector.load(spark, data_dir, model_dir), _post_verdicts(spark, output_dir)
 
     def take_batch(deliveries: DataFrame, batch_no: int) -> None:
-        verdicts.upsert(_judge_posts(detector, deliveries))
+        verdicts.upsert(_classify_posts(detector, deliveries))
 
     run_stream(stream_table(spark, data_dir, "form_posts"), take_batch, output_dir, follow)
     return verdicts.read()
@@ -150,7 +151,7 @@ def verdict_daily_counts_stream(
     totals = SnapshotTable(spark, f"{output_dir}/daily_counts", "day date, verdict string, n_posts bigint")
 
     def take_batch(deliveries: DataFrame, batch_no: int) -> None:
-        periods = verdicts.upsert(_judge_posts(detector, deliveries))
+        periods = verdicts.upsert(_classify_posts(detector, deliveries))
         recounted = verdicts.read(periods).groupBy(utc_day("posted_at").alias("day"), "verdict")
         untouched = totals.read().where(~period_of("day").isin(periods))
         totals.replace(untouched.unionByName(recounted.agg(F.count("*").alias("n_posts"))))
@@ -196,5 +197,5 @@ def _post_verdicts(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/verdicts", _POST_VERDICT, key="post_id", time="posted_at")
 
 
-def _judge_posts(detector: PhishingDetector, deliveries: DataFrame) -> DataFrame:
+def _classify_posts(detector: PhishingDetector, deliveries: DataFrame) -> DataFrame:
     return detector.score(accept(deliveries), clean_post).select("post_id", "posted_at", *email_verdict(FORM_DECIMALS))
