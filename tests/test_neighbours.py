@@ -31,9 +31,9 @@ def all_distances(queries, candidates):
     return np.sqrt(np.round([((candidates - query) ** 2).sum(axis=1) for query in queries], 9))
 
 
-def index_and_queries(spark, candidates, queries, **options):
-    sparse = (candidates == 0).mean() > 0.5
-    index = NeighbourIndex.build(vector_table(spark, candidates, sparse=sparse), ["id"], candidates.shape[1], **options)
+def index_and_queries(spark, candidates, queries, k=5, **options):
+    sparse, width = (candidates == 0).mean() > 0.5, candidates.shape[1]
+    index = NeighbourIndex.build(vector_table(spark, candidates, sparse=sparse), ["id"], width, k, **options)
     return index, vector_table(spark, queries, sparse=sparse).withColumnRenamed("id", "query")
 
 
@@ -49,12 +49,17 @@ def test_the_exact_search_finds_the_nearest_with_ties_to_the_lower_id(spark, poi
     candidates, queries = points(1200, 1), points(300, 2)
     index, rows = index_and_queries(spark, candidates, queries, cell_rows=cell_rows)
     assert (len(index.cells) > 1) == (cell_rows == 40)
-    ids, distances = as_matrices(index.search(rows, "query", 5), 5)
+    ids, distances = as_matrices(index.search(rows, "query"), 5)
     expected = all_distances(queries, candidates)
     np.testing.assert_array_equal(ids, expected.argsort(kind="stable")[:, :5])
     np.testing.assert_allclose(distances, np.sort(expected)[:, :5], atol=1e-8)
 
 
+def test_only_the_first_k_copies_of_a_vector_are_indexed(spark):
+    index, _ = index_and_queries(spark, np.array([[1.0], [2.0]] * 50), np.ones((1, 1)), k=2)
+    assert sorted(row.id for row in index.candidates.collect()) == [0, 1, 2, 3]
+
+
 def test_distant_cells_are_ruled_out(spark):
     index, rows = index_and_queries(spark, clustered(1200, 1), clustered(100, 2), cell_rows=40)
     others = index.cells.others_within(F.lit(4.0), index.members, probes=1, k=1)
@@ -65,7 +70,7 @@ def test_distant_cells_are_ruled_out(spark):
 def test_the_approximate_search_reaches_its_recall_on_any_data(spark, points):
     candidates, queries = points(1500, 1), points(900, 2)
     index, rows = index_and_queries(spark, candidates, queries, cell_rows=30)
-    ids, distances = as_matrices(index.search_approximately(rows, "query", 5), 5)
+    ids, distances = as_matrices(index.search_approximately(rows, "query"), 5)
     expected = all_distances(queries, candidates)
     assert all(len(set(row)) == 5 for row in ids)
     np.testing.assert_allclose(distances, np.take_along_axis(expected, ids, axis=1), atol=1e-8)
@@ -74,16 +79,16 @@ def test_the_approximate_search_reaches_its_recall_on_any_data(spark, points):
 
 def test_cells_with_fewer_than_k_members_still_give_k_neighbours(spark):
     candidates, queries = shapeless(40, 1), shapeless(10, 2)
-    index, rows = index_and_queries(spark, candidates, queries, cell_rows=1)
-    ids, _ = as_matrices(index.search(rows, "query", 9), 9)
+    index, rows = index_and_queries(spark, candidates, queries, k=9, cell_rows=1)
+    ids, _ = as_matrices(index.search(rows, "query"), 9)
     np.testing.assert_array_equal(ids, all_distances(queries, candidates).argsort()[:, :9])
 
 
 def test_fewer_candidates_than_k_or_no_rows_at_all(spark):
     index, rows = index_and_queries(spark, shapeless(3, 1), shapeless(4, 2))
-    assert index.search(rows, "query", 5).count() == 12
-    assert index.search(rows.limit(0), "query", 5).count() == 0
-    assert NeighbourIndex.build(index.candidates.limit(0), ["id"], index.width).search(rows, "query", 5).count() == 0
+    assert index.search(rows, "query").count() == 12
+    assert index.search(rows.limit(0), "query").count() == 0
+    assert NeighbourIndex.build(index.candidates.limit(0), ["id"], index.width, 5).search(rows, "query").count() == 0
 
 
 def test_a_crowded_cell_is_cut_into_bounded_tiles():

@@ -19,7 +19,6 @@ class NeighbourVote(Classifier):
     """The model is the training table itself. It stays distributed, in use and on disk."""
 
     index: NeighbourIndex
-    k: int
 
     @property
     def width(self) -> int:
@@ -28,18 +27,18 @@ class NeighbourVote(Classifier):
     def score(self, rows: DataFrame) -> DataFrame:
         # Stored before use, because a recomputed partition could number its rows differently.
         queries = materialise(rows.withColumn("_query", F.monotonically_increasing_id()))
-        votes = vote(self.index.search(queries, "_query", self.k), "_query")
+        votes = vote(self.index.search(queries, "_query"), "_query")
         return queries.join(votes.hint("merge"), "_query").drop("_query")
 
     def save(self, spark: SparkSession, path: str) -> None:
         self.index.candidates.write.parquet(f"{path}/candidates")
-        settings = [(self.k, list(self.index.identity), self.width)]
+        settings = [(self.index.k, list(self.index.identity), self.width)]
         local_table(spark, settings, _SETTINGS_SCHEMA).write.json(f"{path}/settings")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, scaler: Scaler) -> Self:
         k, identity, width = spark.read.schema(_SETTINGS_SCHEMA).json(f"{path}/settings").first()
-        return cls(NeighbourIndex.build(spark.read.parquet(f"{path}/candidates"), identity, width), k)
+        return cls(NeighbourIndex.build(spark.read.parquet(f"{path}/candidates"), identity, width, k))
 
 
 @dataclass(frozen=True)
@@ -49,7 +48,7 @@ class NeighbourLearner:
     k: int
 
     def fit(self, train: TrainingSet) -> NeighbourVote:
-        return NeighbourVote(NeighbourIndex.build(train.rows.drop("draw"), train.key, train.width), self.k)
+        return NeighbourVote(NeighbourIndex.build(train.rows.drop("draw"), train.key, train.width, self.k))
 
 
 def vote(neighbours: DataFrame, key: str) -> DataFrame:

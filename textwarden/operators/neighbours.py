@@ -36,6 +36,7 @@ CALIBRATION_QUERIES = 500
 
 # The bounds on the rows that each side brings to a tile.
 MIN_TILE_ROWS, MAX_TILE_ROWS = 128, 4096
+
 MAX_TASKS_PER_CORE = 16
 
 # A slot that more than this share of a tile's candidates use is multiplied densely, the others through postings.
@@ -87,7 +88,7 @@ class Tiles:
 
 @dataclass(frozen=True)
 class NeighbourIndex:
-    """Candidates, stored with their cells.
+    """Candidates, stored with their cells, for finding the ``k`` nearest.
 
     A search gives, for each query, up to k rows of the query's key, ``rank``, the candidate's columns other than
     ``features``, and ``distance``. Among equally distant candidates the lower ``identity`` comes first.
@@ -96,12 +97,20 @@ class NeighbourIndex:
     members: DataFrame
     identity: Sequence[str]
     cells: Cells
+    k: int
 
     @classmethod
-    def build(cls, candidates: DataFrame, identity: Sequence[str], width: int, cell_rows: int = CELL_ROWS) -> Self:
+    def build(
+        cls, candidates: DataFrame, identity: Sequence[str], width: int, k: int, cell_rows: int = CELL_ROWS
+    ) -> Self:
         """Index ``candidates``, whose ``identity`` columns are unique together."""
-        cells, members = Cells.assign(candidates, width, cell_rows)
-        return cls(members, identity, cells)
+        # Only the first k copies of a vector can ever be among the k nearest. Spark drops the others before it
+        # shuffles, so a text that was copied a billion times makes neither a hot key nor a crowded cell.
+        fingerprint = [random_key(["features"], half) for half in ("high 64 bits", "low 64 bits")]
+        copies = Window.partitionBy(*fingerprint).orderBy(*identity)
+        reachable = candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
+        cells, members = Cells.assign(reachable, width, cell_rows)
+        return cls(members, identity, cells, k)
 
     @property
     def width(self) -> int:
@@ -110,23 +119,24 @@ class NeighbourIndex:
 
     @property
     def candidates(self) -> DataFrame:
-        """The rows that were indexed."""
+        """The rows that a search can find."""
         return self.members.drop("_cell")
 
-    def search(self, queries: DataFrame, key: str, k: int) -> DataFrame:
-        """The exact k nearest candidates of each query."""
-        routed = materialise(queries.select(key, "features", self.cells.nearest(FIRST_PROBES, k).alias("_cells")))
-        found = self._ranked(self._visit(routed, key, k), key, k)
+    def search(self, queries: DataFrame, key: str) -> DataFrame:
+        """The exact nearest candidates of each query."""
+        first_cells = self.cells.nearest(FIRST_PROBES, self.k)
+        routed = materialise(queries.select(key, "features", first_cells.alias("_cells")))
+        found = self._ranked(self._visit(routed, key), key)
         if len(self.cells) > 1:
             found = materialise(found)
-            reaches = found.groupBy(key).agg(F.max("distance").alias("_reach")).hint("merge")
-            others = self.cells.others_within(F.col("_reach"), self.members, FIRST_PROBES, k)
-            rerouted = materialise(routed.join(reaches, key).select(key, "features", others.alias("_cells")))
-            found = self._ranked(found.drop("rank").unionByName(self._visit(rerouted, key, k)), key, k)
+            reaches = found.groupBy(key).agg(F.max("distance").alias("_reach"))
+            other_cells = self.cells.others_within(F.col("_reach"), self.members, FIRST_PROBES, self.k)
+            rerouted = routed.join(reaches.hint("merge"), key).select(key, "features", other_cells.alias("_cells"))
+            found = self._ranked(found.drop("rank").unionByName(self._visit(materialise(rerouted), key)), key)
         return found.drop("_probe")
 
-    def search_approximately(self, queries: DataFrame, key: str, k: int, recall: float = 0.97) -> DataFrame:
-        """k near candidates of each query with their true distances, of which about ``recall`` are the nearest ones.
+    def search_approximately(self, queries: DataFrame, key: str, recall: float = 0.97) -> DataFrame:
+        """Near candidates of each query with their true distances, of which about ``recall`` are the nearest ones.
 
         The number of cells to visit is measured, not guessed: it is what a sample of the queries needs to reach that
         recall against a search of all cells.
@@ -134,16 +144,16 @@ class NeighbourIndex:
         queries, probes = queries.select(key, "features"), len(self.cells)
         if probes > 1:
             queries = materialise(queries)
-            trial = self._probe(sample(queries, [key], CALIBRATION_QUERIES), key, k, probes)
+            trial = self._probe(sample(queries, [key], CALIBRATION_QUERIES), key, probes)
             probes = math.ceil(trial.agg(F.percentile("_probe", recall)).first()[0] or 0) + 1
-        return self._probe(queries, key, k, probes).drop("_probe")
+        return self._probe(queries, key, probes).drop("_probe")
 
-    def _probe(self, queries: DataFrame, key: str, k: int, probes: int) -> DataFrame:
-        routed = materialise(queries.withColumn("_cells", self.cells.nearest(probes, k)))
-        return self._ranked(self._visit(routed, key, k), key, k)
+    def _probe(self, queries: DataFrame, key: str, probes: int) -> DataFrame:
+        routed = materialise(queries.withColumn("_cells", self.cells.nearest(probes, self.k)))
+        return self._ranked(self._visit(routed, key), key)
 
-    def _visit(self, routed: DataFrame, key: str, k: int) -> DataFrame:
-        """Each query's k nearest members in every tile of its ``_cells``; ``_probe`` is the cell's place there."""
+    def _visit(self, routed: DataFrame, key: str) -> DataFrame:
+        """Each query's nearest members in every tile of its ``_cells``; ``_probe`` is the cell's place there."""
         cores = routed.sparkSession.sparkContext.defaultParallelism
         visits = routed.select(key, "features", F.posexplode("_cells").alias("_probe", "_cell"))
         tiles = Tiles.plan(rows_per_cell(visits, len(self.cells)), self.cells.sizes, cores)
@@ -151,7 +161,7 @@ class NeighbourIndex:
         left = tiles.along_rows(visits, [key]).repartition(tasks, "_tile")
         right = tiles.along_columns(self.members, self.identity).repartition(tasks, "_tile")
         carried = [field for side in (left, right) for field in side.drop("features", "_tile").schema]
-        identity, width = self.identity, self.width
+        identity, width, k = self.identity, self.width, self.k
         return map_cogroups(
             left,
             right,
@@ -160,10 +170,10 @@ class NeighbourIndex:
             StructType(carried).add("distance", "double"),
         )
 
-    def _ranked(self, found: DataFrame, key: str, k: int) -> DataFrame:
+    def _ranked(self, found: DataFrame, key: str) -> DataFrame:
         rank = F.row_number().over(Window.partitionBy(key).orderBy("distance", *self.identity))
         others = [name for name in found.columns if name != key]
-        return found.select(key, rank.alias("rank"), *others).where(F.col("rank") <= k)
+        return found.select(key, rank.alias("rank"), *others).where(F.col("rank") <= self.k)
 
 
 def _search_tile(queries: pa.Table, members: pa.Table, identity: Sequence[str], width: int, k: int) -> pa.Table:
