@@ -3,6 +3,8 @@
 Nothing here deletes or overwrites.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -17,12 +19,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder is missing."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(entry.getPath().getName() for entry in system.listStatus(location))
+def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
+    """The matching names in a folder, from last to first. Each is fetched only when it is asked for."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return (entry.getPath().getName() for entry in reversed(system.globStatus(location) or ()))
 
 
 def touch(spark: SparkSession, path: str) -> None:

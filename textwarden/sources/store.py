@@ -6,7 +6,6 @@ model that is being served is never overwritten. Expiring old versions is left t
 A folder has one writer at a time.
 """
 
-import re
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial
@@ -17,23 +16,26 @@ from textwarden import filesystem
 from textwarden.cluster import concurrently
 
 _MARKER = "_PUBLISHED"
-_VERSION = re.compile(r"v(\d+)")
+
+# Version numbers are padded, so that their names sort as they do.
+_DIGITS = 8
+_VERSION = "v" + "[0-9]" * _DIGITS
 
 
 @contextmanager
 def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
     """Yield an unused path in ``folder``, and make it the current version if the block ends without an error."""
-    path = _version_path(folder, max(_versions(spark, folder), default=0) + 1)
+    newest = next(filesystem.list_names(spark, folder, _VERSION), "v0")
+    path = f"{folder}/v{int(newest[1:]) + 1:0{_DIGITS}}"
     yield path
     filesystem.touch(spark, f"{path}/{_MARKER}")
 
 
 def current_version(spark: SparkSession, folder: str) -> str:
     """The path of the newest whole version in ``folder``."""
-    for number in sorted(_versions(spark, folder), reverse=True):
-        path = _version_path(folder, number)
-        if filesystem.exists(spark, f"{path}/{_MARKER}"):
-            return path
+    for version in filesystem.list_names(spark, folder, _VERSION):
+        if filesystem.exists(spark, f"{folder}/{version}/{_MARKER}"):
+            return f"{folder}/{version}"
     raise FileNotFoundError(f"nothing is published in {folder}")
 
 
@@ -63,12 +65,3 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], folder:
 def read_published(spark: SparkSession, folder: str) -> DataFrame:
     """The current version of a table written by ``publish_table``."""
     return spark.read.parquet(current_version(spark, folder))
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    matches = map(_VERSION.fullmatch, filesystem.list_names(spark, folder))
-    return [int(match[1]) for match in matches if match]
-
-
-def _version_path(folder: str, number: int) -> str:
-    return f"{folder}/v{number:06d}"

@@ -88,9 +88,8 @@ class KeyedTable:
         known = self.read(periods).select(self.key).join(rows, self.key, "left_semi")
         fresh = rows.join(known, self.key, "left_anti").hint("rebalance", "period")
         staged = _stage(fresh, self.folder, ["period"])
-        for name in filesystem.list_names(self.spark, staged):
-            if name.startswith("period="):
-                filesystem.rename(self.spark, f"{staged}/{name}", f"{self.folder}/{name}/write=w{uuid.uuid4().hex}")
+        for name in filesystem.list_names(self.spark, staged, "period=*"):
+            filesystem.rename(self.spark, f"{staged}/{name}", f"{self.folder}/{name}/write=w{uuid.uuid4().hex}")
         return periods
 
     def read(self, periods: Collection[date] | None = None) -> DataFrame:
