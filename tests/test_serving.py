@@ -1,6 +1,7 @@
 """Loading, checking and explaining a saved phishing model."""
 
 import math
+from functools import partial
 from pathlib import Path
 
 import numpy as np
@@ -10,11 +11,14 @@ import pytest
 
 from tests.support import assert_same_rows, derive_data_dir, run_sql, stored_table
 from textwarden.cluster import local_table
+from textwarden.detectors import phishing
 from textwarden.detectors.phishing import PhishingDetector
+from textwarden.operators.embeddings import WordVectors
 from textwarden.plans import serving
 from textwarden.plans.email_corpus_sql import MESSAGES, listed_slots
 from textwarden.plans.posts_sql import SERVED_VOCABULARY
 from textwarden.sources.store import current_version, new_version
+from textwarden.streaming.jobs import email_serve_stream
 
 # Each of these takes rows out of the served model.
 DAMAGE = {
@@ -47,6 +51,13 @@ def test_an_export_scores_as_the_model_did_and_needs_all_its_parts(spark, tiny_d
         PhishingDetector.load(spark, tiny_dir, folder)
 
 
+@pytest.mark.parametrize("job", [serving.cleaner_mismatch, email_serve_stream])
+def test_word_vectors_too_large_to_broadcast_give_the_same_verdicts(spark, awkward_dir, monkeypatch, job):
+    with_broadcast = job(spark, awkward_dir)
+    monkeypatch.setattr(phishing, "WordVectors", partial(WordVectors, max_bytes=0))
+    assert_same_rows(job(spark, awkward_dir), with_broadcast, tolerance=0)
+
+
 def test_hand_written_samples_are_shown_beside_their_expected_verdicts(spark, tiny_dir):
     # Both messages are made up for the test.
     samples = [

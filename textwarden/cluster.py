@@ -115,7 +115,13 @@ def map_cogroups(
 ) -> DataFrame:
     """Pass the rows of both tables that share a key to ``function``. The caller keeps these groups small."""
     ship_package(left.sparkSession)
-    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(function, schema)
+    declared = to_arrow_schema(schema)
+
+    def apply(left_rows: pa.Table, right_rows: pa.Table) -> pa.Table:
+        # Timestamps arrive in the session's time zone but have to go back in UTC.
+        return function(left_rows, right_rows).cast(declared)
+
+    return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(apply, schema)
 
 
 def ship_package(spark: SparkSession) -> None:

@@ -47,7 +47,8 @@ def with_model_inputs(messages: DataFrame, stop_words: Collection[str], cleaner:
 
 def feature_counts(features: DataFrame, model_name: str) -> DataFrame:
     """The one row of a manifest: the model's name, and how many of the ``feature`` names are of each kind."""
-    is_term, is_embedding = F.col("feature").startswith(TERM_PREFIX), F.col("feature").startswith(EMBEDDING_PREFIX)
+    is_term = F.col("feature").startswith(TERM_PREFIX)
+    is_embedding = F.col("feature").startswith(EMBEDDING_PREFIX)
     kinds = {
         "total_features": F.lit(True),
         "metadata_features": ~is_term & ~is_embedding,

@@ -41,7 +41,8 @@ class GaussianBayes(ArrayClassifier):
     @classmethod
     def from_moments(cls, moments: Mapping[int, Moments], scaler: Scaler) -> Self:
         """Build the model of the scaled slots from the moments of the unscaled ones."""
-        overall, squared_spread = Moments.pooled(moments.values()), scaler.spread**2
+        overall = Moments.pooled(moments.values())
+        squared_spread = scaler.spread**2
         smoothing = VARIANCE_SMOOTHING * ((overall.variance / squared_spread).max() or 1)
         classes = {
             label: ClassDensity(

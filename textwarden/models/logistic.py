@@ -26,7 +26,9 @@ class LogisticLearner:
     tolerance: float = 1e-7
 
     def fit(self, train: TrainingSet) -> Network:
-        rows, features, scaler = train.rows.coalesce(max(2, train.size // MIN_TASK_ROWS)), "features", train.scaler
+        rows = train.rows.coalesce(max(2, train.size // MIN_TASK_ROWS))
+        features = "features"
+        scaler = train.scaler
         # Centring changes only the intercept, so the vectors are just divided by the spread and stay sparse.
         if (scaler.spread != 1).any():
             factors, features = Vectors.dense(1 / scaler.spread), "divided"

@@ -59,6 +59,7 @@ class NetworkLearner:
         current, _ = local.run_pass(shards, _initial_parameters(sizes, self.seed), 0)
         best, best_loss, stalled = current, math.inf, 0
         for number in range(1, self.max_epochs // epochs):
+            # A pass validates the weights that it starts from, which spares a separate job for that.
             following, loss = local.run_pass(shards, current, number)
             stalled = 0 if loss < best_loss - self.tolerance else stalled + 1
             if loss < best_loss:
@@ -82,8 +83,8 @@ class _LocalTraining:
     def run_pass(self, shards: DataFrame, parameters: np.ndarray, number: int) -> tuple[np.ndarray, float]:
         """The averaged new parameters, and the validation loss of the given ones."""
         totals = sum_partitions(shards, partial(self._train_shard, parameters, number))
-        rows, checked, loss = totals[:3]
-        return parameters + totals[3:] / rows, float(loss / max(checked, 1))
+        training_rows, validation_rows, loss = totals[:3]
+        return parameters + totals[3:] / training_rows, float(loss / max(validation_rows, 1))
 
     def _train_shard(self, start: np.ndarray, number: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
         """The shard's training rows, validation rows and validation loss, then its change weighted by its rows."""
@@ -92,14 +93,16 @@ class _LocalTraining:
         random = np.random.default_rng([self.settings.seed, number])
         tally = np.zeros(3, np.float32)
         for batch in batches:
-            rows, labels = SparseRows.from_vectors(batch["features"], self.sizes[0]), batch["label"].to_numpy()
-            learning = checking = np.arange(batch.num_rows)
+            rows = SparseRows.from_vectors(batch["features"], self.sizes[0])
+            labels = batch["label"].to_numpy()
+            training = validation = np.arange(batch.num_rows)
             if self.hold_back:
                 held_back = batch["draw"].to_numpy() % VALIDATION_EVERY == 0
-                learning, checking = learning[~held_back], checking[held_back]
-            log_odds = incoming.log_odds(rows.take(checking))
-            tally += len(learning), len(checking), (np.logaddexp(0, log_odds) - labels[checking] * log_odds).sum()
-            for chosen in self._mini_batches(learning, random):
+                training, validation = training[~held_back], validation[held_back]
+            log_odds = incoming.log_odds(rows.take(validation))
+            losses = np.logaddexp(0, log_odds) - labels[validation] * log_odds
+            tally += len(training), len(validation), losses.sum()
+            for chosen in self._mini_batches(training, random):
                 inputs = self.scaler.scale(rows.take(chosen), np.float32)
                 optimiser.step(self._gradient(optimiser.parameters, inputs, labels[chosen].astype(np.float32)))
         return np.concatenate([tally, (optimiser.parameters - start) * tally[0]])
@@ -128,8 +131,11 @@ class _Adam:
     """Kingma and Ba 2015, "Adam: A Method for Stochastic Optimization", with the paper's decay rates."""
 
     def __init__(self, parameters: np.ndarray, learning_rate: float):
-        self.parameters, self._learning_rate, self._steps = parameters, learning_rate, 0
-        self._mean, self._mean_square = np.zeros_like(parameters), np.zeros_like(parameters)
+        self.parameters = parameters
+        self._learning_rate = learning_rate
+        self._steps = 0
+        self._mean = np.zeros_like(parameters)
+        self._mean_square = np.zeros_like(parameters)
 
     def step(self, gradient: np.ndarray) -> None:
         self._steps += 1

@@ -73,7 +73,8 @@ class Cells:
         Take the line from the row's nearest centre to another cell's centre. No member of that cell is closer to the
         row than the gap, along this line, between the row and the cell's first member.
         """
-        margins, spans = self._margins(members), 2 * np.sqrt(_squared_distances(self.centres, self.centres))
+        margins = self._margins(members)
+        spans = 2 * np.sqrt(_squared_distances(self.centres, self.centres))
 
         def could_hold(order: np.ndarray, squares: np.ndarray, reach: np.ndarray) -> np.ndarray:
             home = order[:, :1]

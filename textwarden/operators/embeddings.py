@@ -89,6 +89,7 @@ class WordVectors(TextEncoder):
 
         chunk_no = F.shiftright(F.monotonically_increasing_id(), CHUNK_ROWS.bit_length() - 1)
         chunks = materialise(rows.withColumns({"_chunk": chunk_no, "_text": F.coalesce(text, F.lit(""))}))
+        # The alias gives this side a key of its own, as the two sides of a cogroup must have.
         used = chunks.select(F.col("_chunk").alias("_chunk"), F.explode(F.split("_text", " ")).alias("token"))
         vectors = used.distinct().join(self._table.hint("merge"), "token")
         schema = rows.withColumn("_embedding", F.lit(None).cast("array<double>")).schema
@@ -115,8 +116,5 @@ class _Lookup:
     def means(self, texts: pa.Array, unit_length: bool) -> SparseRows:
         counts = count_known(texts, self.tokens)
         sums = counts.dot(self.vectors)
-        return _divided(sums, np.linalg.norm(sums, axis=1) if unit_length else counts.row_sums(counts.values))
-
-
-def _divided(sums: np.ndarray, divisors: np.ndarray) -> SparseRows:
-    return SparseRows.from_dense(sums / np.where(divisors > 0, divisors, 1)[:, None])
+        divisors = np.linalg.norm(sums, axis=1) if unit_length else counts.row_sums(counts.values)
+        return SparseRows.from_dense(sums / np.where(divisors > 0, divisors, 1)[:, None])

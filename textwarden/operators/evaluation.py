@@ -39,7 +39,9 @@ def confusion_matrix(outcomes: DataFrame) -> DataFrame:
 def classification_report(outcomes: DataFrame, classes: Classes) -> DataFrame:
     """Precision, recall, F1 and support of each class, then accuracy, and the plain and weighted class means."""
     negative, positive = _rates("tn", "fn", "fp"), _rates("tp", "fp", "fn")
-    negatives, positives, n = F.expr("tn + fp"), F.expr("tp + fn"), total()
+    negatives = F.expr("tn + fp")
+    positives = F.expr("tp + fn")
+    n = total()
     macro = [(of_0 + of_1) / 2 for of_0, of_1 in zip(negative, positive)]
     weighted = [_ratio(of_0 * negatives + of_1 * positives, n) for of_0, of_1 in zip(negative, positive)]
     blank = F.lit(None).cast("double")

@@ -36,7 +36,8 @@ def assemble(*blocks: Block) -> Column:
     Spark chains this call with a model that scores the vector in the same plan, so that the vectors never leave the
     Python worker.
     """
-    encoders, dense = [block.encode for block in blocks], all(block.dense for block in blocks)
+    encoders = [block.encode for block in blocks]
+    dense = all(block.dense for block in blocks)
 
     def features(*sources: pa.Array) -> pa.Array:
         encoded = [encode(source) for encode, source in zip(encoders, sources, strict=True)]

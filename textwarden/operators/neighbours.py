@@ -76,7 +76,8 @@ class Tiles:
         def of_cell(numbers: np.ndarray) -> Column:
             return F.expr(f"array({', '.join(map(str, numbers))})[_cell]").cast("bigint")
 
-        sizes, extent = self.rows * self.columns, {"_row": of_cell(self.rows), "_column": of_cell(self.columns)}
+        sizes = self.rows * self.columns
+        extent = {"_row": of_cell(self.rows), "_column": of_cell(self.columns)}
         tile = of_cell(sizes.cumsum() - sizes) + F.col("_row") * extent["_column"] + F.col("_column")
         return (
             side.where(of_cell(sizes) > 0)
@@ -180,7 +181,8 @@ def _search_tile(queries: pa.Table, members: pa.Table, identity: Sequence[str],
     members = members.sort_by([(name, "ascending") for name in identity])
     k = min(k, members.num_rows)
     squared_distances = _squared_distances_to(SparseRows.from_vectors(members["features"], width))
-    nearest, squares = np.empty((queries.num_rows, k), np.int64), np.empty((queries.num_rows, k))
+    nearest = np.empty((queries.num_rows, k), np.int64)
+    squares = np.empty((queries.num_rows, k))
     for number, chunk in enumerate(SparseRows.from_vectors(queries["features"], width).chunks(_CHUNK_ROWS)):
         remaining, rows = squared_distances(chunk), np.arange(len(chunk))
         for rank in range(k):
@@ -198,7 +200,8 @@ def _search_tile(queries: pa.Table, members: pa.Table, identity: Sequence[str],
 def _squared_distances_to(members: SparseRows) -> Callable[[SparseRows], np.ndarray]:
     """A function from a few rows to the matrix of their squared distances to ``members``."""
     common = np.bincount(members.slots, minlength=members.width) > DENSE_SLOT_SHARE * len(members)
-    matrix, postings = members.columns(common).to_dense().T, members.columns(~common).transposed()
+    matrix = members.columns(common).to_dense().T
+    postings = members.columns(~common).transposed()
     squared_lengths = members.row_sums(members.values**2)
 
     def squared_distances(rows: SparseRows) -> np.ndarray:

@@ -30,7 +30,8 @@ def sum_partitions(
     def next_level(group: pa.Table) -> pa.Table:
         return _row(group["parent"][0].as_py(), _sum(group))
 
-    sums, remaining = map_batches(rows, first_level, _SCHEMA), rows.rdd.getNumPartitions()
+    sums = map_batches(rows, first_level, _SCHEMA)
+    remaining = rows.rdd.getNumPartitions()
     while remaining > fan_in:
         remaining = math.ceil(remaining / fan_in)
         groups = sums.withColumn("parent", F.expr(f"place DIV {fan_in}")).repartition(remaining, "parent")

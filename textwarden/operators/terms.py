@@ -41,7 +41,8 @@ def frequent_terms(documents: DataFrame, words: Column | str, longest: int, size
     """
 
     def cut_off(counts: np.ndarray) -> int:
-        return min(count_after(counts, size), int(counts.sum() * error))
+        keeps_enough = max(count_at_rank(counts, size) - 1, 0)
+        return min(keeps_enough, int(counts.sum() * error))
 
     return (
         batch_summaries(documents, words, longest, cut_off)
@@ -72,9 +73,9 @@ def batch_summaries(
     return map_batches(documents.select(words), summarise, "term string, count bigint, cut_off bigint")
 
 
-def count_after(counts: np.ndarray, rank: int) -> int:
-    """The highest cut-off that keeps at least ``rank`` of the counts, or all of them if there are fewer."""
-    return int(np.partition(counts, -rank)[-rank]) - 1 if len(counts) > rank else 0
+def count_at_rank(counts: np.ndarray, rank: int) -> int:
+    """The ``rank``-th highest count, or 0 if there are no more counts than that."""
+    return int(np.partition(counts, -rank)[-rank]) if len(counts) > rank else 0
 
 
 def occurrences(texts: pa.Array, longest: int) -> tuple[np.ndarray, pa.ChunkedArray]:
@@ -82,7 +83,8 @@ def occurrences(texts: pa.Array, longest: int) -> tuple[np.ndarray, pa.ChunkedAr
     tokens = pc.split_pattern(texts.cast(pa.string()), " ")
     words = tokens.flatten()
     filled = pc.not_equal(words, "")
-    words, owners = words.filter(filled), pc.list_parent_indices(tokens).filter(filled).to_numpy()
+    words = words.filter(filled)
+    owners = pc.list_parent_indices(tokens).filter(filled).to_numpy()
     rows, terms, runs = [owners], [words], words
     for skipped in range(1, longest):
         runs = pc.binary_join_element_wise(runs[:-1], words[skipped:], " ")

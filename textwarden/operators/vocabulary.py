@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from textwarden.cluster import local_table, map_batches
 from textwarden.operators.features import Block, entries
 from textwarden.operators.sparse import SparseRows
-from textwarden.operators.terms import batch_summaries, count_after, occurrences, term_counts
+from textwarden.operators.terms import batch_summaries, count_at_rank, occurrences, term_counts
 
 # How many candidates per vocabulary place each batch reports, and how many are then counted exactly.
 SHORTLIST_FACTOR = 4
@@ -96,13 +96,10 @@ def _top_by_shortlist(documents: DataFrame, words: Column | str, size: int, long
     exactly, and its top is the true top if it clears that ceiling.
     """
     places = SHORTLIST_FACTOR * size
-
-    def cut_off(counts: np.ndarray) -> int:
-        return count_after(counts, places) + 1 if len(counts) > places else 0
-
+    # The rows without a term add up the cut-offs of all batches, and that sum comes first.
     excess = F.coalesce(F.col("count") - F.col("cut_off"), F.col("cut_off"))
     summary = (
-        batch_summaries(documents, words, longest, cut_off)
+        batch_summaries(documents, words, longest, lambda counts: count_at_rank(counts, places))
         .groupBy("term")
         .agg(F.sum(excess).alias("excess"))
         .orderBy(F.col("term").isNotNull(), F.desc("excess"), "term")
@@ -112,7 +109,8 @@ def _top_by_shortlist(documents: DataFrame, words: Column | str, size: int, long
     )
     if len(summary["term"]) <= size:
         return None
-    (cut_offs, *excesses), shortlist = summary["excess"], summary["term"][1:]
+    cut_offs, *excesses = summary["excess"]
+    shortlist = summary["term"][1:]
     counted = _count_exactly(documents, words, pa.array(shortlist), longest)
     top = counted.sort_by([("total_count", "descending"), ("term", "ascending")]).slice(0, size)
     ceiling = cut_offs + (excesses[-1] if len(shortlist) == places else 0)

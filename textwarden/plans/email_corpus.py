@@ -57,7 +57,8 @@ class EmailCorpus:
     @classmethod
     def read(cls, spark: SparkSession, data_dir: str) -> Self:
         """Clean the corpus of a data folder and fit its vocabulary."""
-        raw, stop_words = read_table(spark, data_dir, "email_corpus"), read_stop_words(spark, data_dir)
+        raw = read_table(spark, data_dir, "email_corpus")
+        stop_words = read_stop_words(spark, data_dir)
         steps = [lambda: _clean_and_count(raw, stop_words), lambda: read_word_vectors(spark, data_dir)]
         (inputs, vocabulary), word_vectors = concurrently(spark, steps)
         return cls(raw, inputs, EmailFeaturiser(stop_words, word_vectors, FeatureLayout(vocabulary)))

@@ -115,7 +115,8 @@ def served_permutation_importance(spark: SparkSession, data_dir: str, model_dir:
     """Measure, on the sample of ``email_sample``, how much accuracy the model loses when each feature is shuffled."""
     detector = PhishingDetector.load(spark, data_dir, model_dir)
     emails = spread(explanation_sample(read_table(spark, data_dir, "email_corpus")))
-    features, catalog = detector.featuriser.transform(emails), detector.featuriser.layout.catalog(spark)
+    features = detector.featuriser.transform(emails)
+    catalog = detector.featuriser.layout.catalog(spark)
     return permutation_importance(detector.classifier, features, EMAIL_KEY, catalog)
 
 

@@ -4,7 +4,8 @@ SPACE = r"[\t-\r\x1c-\x1f\x85\p{Z}]"
 NON_SPACE = r"[^\t-\r\x1c-\x1f\x85\p{Z}]"
 NON_LETTER = r"[^a-zA-Z\t-\r\x1c-\x1f\x85\p{Z}]"
 PUNCTUATION_OR_DIGIT = "[[:punct:]0-9]"
-NEWS_URL, EMAIL_URL = f"(?:http|www){NON_SPACE}+", f"https?://{NON_SPACE}+"
+NEWS_URL = f"(?:http|www){NON_SPACE}+"
+EMAIL_URL = f"https?://{NON_SPACE}+"
 NEWS_TAG, EMAIL_TAG = r"<[^>\n]*>", "<[^>]+>"
 
 # One row whose column ``stop`` the cleaners below read.

@@ -44,7 +44,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with its declared schema, from Parquet or, for a corpus without Parquet, from CSV files."""
     parquet_path, csv_path = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if name in CORPORA and not filesystem.exists(spark, parquet_path) and filesystem.exists(spark, csv_path):
-        schema, folder = StructType.fromDDL(SCHEMAS[name]), fresh_folder(spark, name)
+        schema = StructType.fromDDL(SCHEMAS[name])
+        folder = fresh_folder(spark, name)
         logger.warning("loading %s into %s, where any rejected records are kept too", csv_path, folder)
         return publish_records(read_corpus_files(spark, csv_path, schema), folder, schema.names)
     return spark.read.schema(SCHEMAS[name]).parquet(parquet_path)

@@ -125,7 +125,8 @@ def email_verdict_upsert_stream(
 ) -> DataFrame:
     """Keep a table with exactly one verdict per post, however often and however late the log delivers it."""
     output_dir = output_dir or fresh_folder(spark, "stream")
-    detector, verdicts = PhishingDetector.load(spark, data_dir, model_dir), _post_verdicts(spark, output_dir)
+    detector = PhishingDetector.load(spark, data_dir, model_dir)
+    verdicts = _post_verdicts(spark, output_dir)
 
     def take_batch(deliveries: DataFrame, batch_no: int) -> None:
         verdicts.upsert(_classify_posts(detector, deliveries))
@@ -147,7 +148,8 @@ def verdict_daily_counts_stream(
     The days that a batch touches are counted anew from the stored verdicts, so no replay can add to a total.
     """
     output_dir = output_dir or fresh_folder(spark, "stream")
-    detector, verdicts = PhishingDetector.load(spark, data_dir, model_dir), _post_verdicts(spark, output_dir)
+    detector = PhishingDetector.load(spark, data_dir, model_dir)
+    verdicts = _post_verdicts(spark, output_dir)
     totals = SnapshotTable(spark, f"{output_dir}/daily_counts", "day date, verdict string, n_posts bigint")
 
     def take_batch(deliveries: DataFrame, batch_no: int) -> None:
