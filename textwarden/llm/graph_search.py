@@ -2,7 +2,7 @@
 
 Each query keeps a beam of the best nodes that it has seen. In one hop, the nodes that are new to a beam are joined with
 their links, the linked nodes are scored in the blocks that hold their vectors, and the best enter the beam. A query is
-done when a hop leaves the front of its beam as it was. Neither the graph nor the queries are ever held in one place.
+done when a hop leaves the first third of its beam as it was. Neither graph nor queries are ever held in one place.
 """
 
 import math
@@ -26,7 +26,7 @@ LINKS_PER_TASK = 1 << 21
 _NUMBERS_AT_ONCE = 1 << 17
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 128) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 192) -> DataFrame:
     """The ``k`` rows found with the largest inner product for each query (``vec_id``, ``embedding``), all if fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in double precision. Ties go to
@@ -34,14 +34,14 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
     ``usable_vectors``) get no rows, and other columns are ignored. A wider ``beam`` finds more of the true neighbours.
     """
     queries = materialise(usable_vectors(queries).withColumnRenamed("vec_id", "owner"))
-    beam, front, n_queries = max(beam, 2 * (k + 1)), 2 * (k + 1), queries.count()
+    beam, n_queries = max(beam, 3 * (k + 1)), queries.count()
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(n_queries * beam * 2 * graph.degree / LINKS_PER_TASK), min(cores, n_queries // 64), 1)
 
     beams, reached, done = None, _entry_points(graph, queries), []
     while beams is None or not beams.isEmpty():
         beams = merge_offers(beams, _score(graph, _route(graph, reached, queries, blocks)), beam, blocks)
-        is_moving = F.array_contains(F.slice("fresh", 1, front), True)
+        is_moving = F.array_contains(F.slice("fresh", 1, beam // 3), True)
         done.append(beams.where(~is_moving))
         beams = beams.where(is_moving)
         frontier = beams.select("owner", floor_of(beam).alias("floor"), F.inline(F.arrays_zip("nodes", "fresh")))
