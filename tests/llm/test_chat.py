@@ -1,5 +1,6 @@
-"""Snapshot collapse against a comparison of all pairs, and rendering by hand. All chat turns are made up for the test."""
+"""Snapshot collapse against brute force, and rendering by hand. All chat turns are made up for the test."""
 
+import hashlib
 import random
 import re
 
@@ -20,6 +21,10 @@ def rendered(turns) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
+def in_hash_order(texts) -> list[tuple[str, str]]:
+    return [("user", text) for text in sorted(texts, key=lambda text: hashlib.md5(f"4:user:{text}".encode()).digest())]
+
+
 def maximal(chats: dict) -> dict:
     def is_covered(conv_id, turns):
         return any(other[: len(turns)] == turns and (other != turns or key < conv_id) for key, other in chats.items())
@@ -58,13 +63,22 @@ def test_nulls_ties_repeats_long_texts_and_clashing_columns(spark):
     rows += [(None, 0, "user", long_text), (2, 0, "user", "same"), (3, 5, "user", "same")]
     turns = log(spark, rows).withColumns({"part": F.lit(7), "conversation": F.lit(8), "end": F.lit(9)})
     assert {row.conv_id: row.text for row in format_chats(turns).collect()} == {
-        1: rendered([("user", "a"), ("user", "b"), ("unknown", "")]),
+        1: rendered([*in_hash_order("ab"), ("unknown", "")]),
         None: rendered([("user", long_text)]),
         2: rendered([("user", "same")]),
     }
     assert format_chats(turns.limit(0)).collect() == []
 
 
+def test_many_turns_with_one_number_are_spread_over_parts_and_none_is_lost(spark):
+    texts = [f"text {number}" for number in range(1000)]
+    rows = [(conv_id, None, "user", text) for conv_id in (1, 2) for text in texts] + [(2, 1, "assistant", "end")]
+    parts = format_chats(log(spark, rows), turns_per_part=50).orderBy("part").collect()
+    assert [row[:2] for row in parts] == [(2, number) for number in range(len(parts))]
+    assert max(row.n_turns for row in parts) < 100
+    assert "".join(row.text for row in parts) == rendered([*in_hash_order(texts), ("assistant", "end")])
+
+
 def test_the_job_renders_the_whole_log(spark, data_dir):
     chats = {}
     for row in pq.read_table(f"{data_dir}/conversations.parquet").sort_by("turn").to_pylist():

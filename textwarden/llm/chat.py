@@ -1,8 +1,8 @@
 """Chat formatting with a collapse of cumulative snapshots, in DataFrame functions alone.
 
 A service that logs every request stores a conversation again each time that it grows. Here every turn gets a rolling
-hash of all turns up to it. A conversation whose last hash is an earlier hash of any other is a prefix of that one, so an
-anti-join leaves the maximal conversations, and only those are rendered.
+hash of all turns up to it. A conversation whose last hash is an earlier hash of any other is a prefix of that one, so
+an anti-join leaves the maximal conversations, and only those are rendered.
 
 The rolling hash is the exclusive or of the turns' hashes, each mixed with its position. It can be added up in parts, so
 no window or group ever holds more than one part of a conversation, however long that is.
@@ -12,10 +12,11 @@ import operator
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textwarden.cluster import materialise
+from textwarden.llm.frames import broadcast_if_small
 
 TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
@@ -39,14 +40,25 @@ class ChatTemplate:
 
 
 def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
+    """The turns without nulls, each with a ``digest`` of its role and text and the ``run`` of numbers that it is in."""
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(0))
-    return conversations.select(
+    turns = conversations.select(
         F.struct("conv_id").alias(_CONVERSATION),
-        F.call_function("div", turn, F.lit(turns_per_part)).alias("part"),
+        F.call_function("div", turn, F.lit(turns_per_part)).alias("run"),
         turn.alias("turn"),
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
+    return turns.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
+
+
+def _in_parts(turns: DataFrame, crowded: DataFrame) -> DataFrame:
+    """Add ``part``, which sorts as the turns do. It is their run or, in a crowded run, a share of one turn number."""
+    leading_bits = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint")
+    share = F.coalesce(F.shiftright(leading_bits * F.col("shares"), 32), F.lit(0))
+    turn = F.when(F.col("shares").isNotNull(), F.col("turn")).otherwise(0)
+    part = F.struct("run", turn.alias("turn"), share.alias("share"))
+    return turns.join(crowded, [_CONVERSATION, "run"], "left").withColumn("part", part).drop("run", "shares")
 
 
 def _before_part(rows: DataFrame, total: str, *columns: str) -> DataFrame:
@@ -58,11 +70,10 @@ def _before_part(rows: DataFrame, total: str, *columns: str) -> DataFrame:
 
 
 def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each distinct turn's ``position``, from 1, and the hash of its conversation up to there. No text is shuffled."""
+    """Each turn's ``position``, from 1, and the hash of its conversation up to there."""
     so_far = Window.partitionBy(*_PART).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    digest = F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text")))
-    distinct = turns.select(*_PART, "turn", digest.alias("digest")).distinct().withColumn("count", F.lit(1))
-    placed = distinct.join(_before_part(distinct, "sum", "count"), _PART)
+    counted = turns.withColumn("count", F.lit(1))
+    placed = counted.join(_before_part(counted, "sum", "count"), _PART)
     placed = placed.withColumn("position", F.col("count_before") + F.sum("count").over(so_far))
     mixed = materialise(placed.withColumns({lane: F.xxhash64(F.lit(lane), "position", "digest") for lane in _LANES}))
     rolled = (F.bit_xor(lane).over(so_far).bitwiseXOR(F.col(f"{lane}_before")).alias(lane) for lane in _LANES)
@@ -80,21 +91,30 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     passing = prefixes.groupBy(*(F.col(lane).alias(f"passed_{lane}") for lane in _LANES)).count()
     same_hash = reduce(operator.and_, (F.col(lane) == F.col(f"passed_{lane}") for lane in _LANES))
     maximal = wholes.join(passing.where(F.col("count") > 1), same_hash & (F.col("count") > F.col("n_ending")), "anti")
-    return prefixes.select(*_PART).distinct().join(maximal, _CONVERSATION, "semi")
-
-
-def _render(turns: DataFrame, template: ChatTemplate) -> DataFrame:
-    header = F.concat(F.lit(template.before_role), "role", F.lit(template.after_role))
-    piece = F.concat(header, "text", F.lit(template.after_text))
-    so_far = Window.partitionBy(*_PART).orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
-    placed = turns.withColumn("piece", piece).withColumn("end", F.sum(F.length("piece")).over(so_far))
-    span = F.struct((F.col("end") - F.length("piece") + F.length(header)).alias("start"), "end")
-    rendered = placed.groupBy(*_PART).agg(
-        F.count("*").alias("n_turns"),
-        F.array_join(F.sort_array(F.collect_list(F.struct("end", "piece")))["piece"], "").alias("text"),
-        F.sort_array(F.collect_list(F.when(F.col("role") == template.learned_role, span))).alias("learned_spans"),
+    number = F.row_number().over(Window.partitionBy(_CONVERSATION).orderBy("part")) - 1
+    return prefixes.select(*_PART).distinct().join(maximal, _CONVERSATION, "semi").withColumn("number", number)
+
+
+def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
+    def header(turn: Column) -> Column:
+        return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
+
+    def extended(offsets: Column, piece: Column) -> Column:
+        return F.array_append(offsets, F.element_at(offsets, -1) + F.length(piece))
+
+    def span(turn: Column, place: Column) -> Column:
+        start, end = F.get("offsets", place) + F.length(header(turn)), F.get("offsets", place + 1)
+        return F.when(turn["role"] == template.learned_role, F.struct(start.alias("start"), end.alias("end")))
+
+    pieces = F.transform("turns", lambda turn: F.concat(header(turn), turn["text"], F.lit(template.after_text)))
+    placed = parts.withColumn("pieces", pieces).withColumn("offsets", F.aggregate("pieces", F.lit([0]), extended))
+    return placed.select(
+        f"{_CONVERSATION}.conv_id",
+        F.col("number").alias("part"),
+        F.size("turns").alias("n_turns"),
+        F.array_join("pieces", "").alias("text"),
+        F.array_compact(F.transform("turns", span)).alias("learned_spans"),
     )
-    return rendered.select(f"{_CONVERSATION}.conv_id", "part", "n_turns", "text", "learned_spans")
 
 
 def format_chats(
@@ -102,14 +122,20 @@ def format_chats(
 ) -> DataFrame:
     """Render the maximal conversations of a log with one row per turn (``conv_id``, ``turn``, ``role``, ``text``).
 
-    Returns ``conv_id``, ``part``, ``n_turns``, the rendered ``text`` and ``learned_spans``: the characters, from 0 and
-    without the end, of the turns that a model should learn to write. Turns numbered below ``turns_per_part`` are part 0,
-    so a conversation is normally one row; a longer one goes on in further rows, and no turn is left out.
+    Returns ``conv_id``, ``part`` from 0, ``n_turns``, the rendered ``text`` and ``learned_spans``: the characters, from
+    0 and without the end, of the turns that a model should learn to write. A part covers ``turns_per_part`` turn
+    numbers, and is split if more turns than that share them. So a conversation is normally one row; a longer one goes
+    on in further rows, and no turn is left out. Texts are shuffled once, and are not escaped.
 
     Snapshots are compared by the order of their roles and texts, not by turn numbers. Of equal conversations the
-    smallest id stays. A repeated row counts once. Turns with the same number are rendered by role, then text. A null turn
-    number is 0, a null role is ``unknown`` and a null text is empty; the rows without an id are one conversation.
-    Texts are not escaped. Other columns are ignored.
+    smallest id stays. A repeated row counts once. Turns with the same number are ordered by a hash of role and text.
+    A null turn number is 0, a null role is ``unknown`` and a null text is empty; the rows without an id are one
+    conversation. Other columns are ignored, and an empty log gives no rows.
     """
     turns = _turns(conversations, turns_per_part)
-    return _render(turns.join(_maximal_parts(turns), _PART, "semi").distinct(), template)
+    digests = materialise(turns.drop("role", "text").distinct())
+    runs = digests.groupBy(_CONVERSATION, "run").agg(F.ceil(F.count("*") / turns_per_part).alias("shares"))
+    crowded = broadcast_if_small(materialise(runs.where(F.col("shares") > 1)))
+    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
+    parts = _in_parts(turns, crowded).groupBy(*_PART).agg(in_order.alias("turns"))
+    return _render(parts.join(_maximal_parts(_in_parts(digests, crowded)), _PART), template)
