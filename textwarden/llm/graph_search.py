@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from textwarden.cluster import map_batches, materialise
 from textwarden.llm.batches import offsets_of
-from textwarden.llm.neighbour_graph import NeighbourGraph, random_group, usable_vectors
+from textwarden.llm.neighbour_graph import NeighbourGraph, distinct_vectors, random_group
 from textwarden.llm.scored_lists import LIST_FIELDS, as_matrix, block_of, deal, floor_of, merge_offers, row_of_each
 
 # A task routes the links of as many queries as can have this many of them in one hop.
@@ -29,11 +29,12 @@ _NUMBERS_AT_ONCE = 1 << 17
 def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 192) -> DataFrame:
     """The ``k`` rows found with the largest inner product for each query (``vec_id``, ``embedding``), all if fewer.
 
-    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in double precision. Ties go to
-    the smaller ``vec_id``. The row with the query's own id is never returned, but its copies are. Unusable queries (see
-    ``usable_vectors``) get no rows, and other columns are ignored. A wider ``beam`` finds more of the true neighbours.
+    Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in double precision. Ties
+    go to the smaller ``vec_id``. The row with the query's own id is never returned, but its copies are. Unusable
+    queries (see ``distinct_vectors``) get no rows, equal ones are searched once, and other columns are ignored. A wider
+    ``beam`` finds more of the true neighbours.
     """
-    queries = materialise(usable_vectors(queries).withColumnRenamed("vec_id", "owner"))
+    queries, askers = (rows.withColumnRenamed("node", "owner") for rows in distinct_vectors(queries))
     beam, n_queries = max(beam, 3 * (k + 1)), queries.count()
     cores = queries.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(n_queries * beam * 2 * graph.degree / LINKS_PER_TASK), min(cores, n_queries // 64), 1)
@@ -46,7 +47,10 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         beams = beams.where(is_moving)
         frontier = beams.select("owner", floor_of(beam).alias("floor"), F.inline(F.arrays_zip("nodes", "fresh")))
         reached = frontier.where("fresh").withColumnRenamed("nodes", "node").join(graph.links, "node")
-    return _nearest_rows(graph, reduce(DataFrame.union, done), k)
+    found = askers.join(materialise(_nearest_rows(graph, reduce(DataFrame.union, done), k + 1)), "owner")
+    others = F.slice(F.filter("nearest", lambda row: row["vec_id"] != F.col("vec_id")), 1, k)
+    ranked = found.select(F.col("vec_id").alias("query_id"), F.posexplode(others))
+    return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")
 
 
 def _entry_points(graph: NeighbourGraph, queries: DataFrame) -> DataFrame:
@@ -122,12 +126,11 @@ def _answer(requests: pa.RecordBatch, ids: pd.Index, matrix: np.ndarray) -> pa.R
     return pa.record_batch([requests["owner"], *lists], ["owner", "nodes", "scores"]).filter(np.diff(offsets) > 0)
 
 
-def _nearest_rows(graph: NeighbourGraph, beams: DataFrame, k: int) -> DataFrame:
-    """Unfold the best nodes into rows. Only a node's first ``k + 1`` rows can be among any query's ``k`` best."""
+def _nearest_rows(graph: NeighbourGraph, beams: DataFrame, count: int) -> DataFrame:
+    """Unfold each beam into its ``count`` ``nearest`` rows. Only so many of a node's copies can be among them."""
     copy = F.row_number().over(Window.partitionBy("node").orderBy("vec_id"))
-    members = graph.members.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-    best = beams.select("owner", F.inline(F.slice(F.arrays_zip("nodes", "scores"), 1, k + 1)))
-    rows = best.toDF("query_id", "node", "score").join(materialise(members), "node")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = rows.where(F.col("vec_id") != F.col("query_id")).withColumn("rank", rank)
-    return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    members = graph.members.withColumn("copy", copy).where(F.col("copy") <= count)
+    best = beams.select("owner", F.inline(F.slice(F.arrays_zip("nodes", "scores"), 1, count)))
+    rows = best.toDF("owner", "node", "score").join(materialise(members), "node")
+    in_order = F.sort_array(F.collect_list(F.struct(-F.col("score"), "vec_id", "score")))
+    return rows.groupBy("owner").agg(F.slice(in_order, 1, count).alias("nearest"))

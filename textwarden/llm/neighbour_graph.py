@@ -55,16 +55,20 @@ class NeighbourGraph:
     blocks: int
 
 
-def usable_vectors(embeddings: DataFrame) -> DataFrame:
-    """``vec_id``, ``vector`` and its ``digest``, without rows whose id is null or whose vector is null, zero or not finite.
+def distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct vectors (``node``, ``vector``, ``digest``), and the ``node`` of each ``vec_id``: its smallest copy.
 
-    If an id is repeated, its greatest vector in array order counts.
+    A row takes no part if its id is null or its vector is null, zero or not finite. If an id is repeated, its greatest
+    vector in array order counts.
     """
     is_finite = F.forall("embedding", lambda value: F.abs(value) < float("inf"))
     usable = F.col("vec_id").isNotNull() & is_finite & F.exists("embedding", lambda value: value != 0)
     rows = embeddings.where(usable).groupBy(F.col("vec_id").cast("bigint").alias("vec_id"))
     digest = F.struct(F.xxhash64("vector").alias("high"), F.hash("vector").alias("low"))
-    return rows.agg(F.max("embedding").alias("vector")).withColumn("digest", digest)
+    rows = materialise(rows.agg(F.max("embedding").alias("vector")).withColumn("digest", digest))
+    folded = rows.groupBy("digest").agg(F.min("vec_id").alias("node"), F.any_value("vector").alias("vector"))
+    folded = materialise(folded)
+    return folded, rows.select("digest", "vec_id").join(folded.select("digest", "node"), "digest").drop("digest")
 
 
 def random_group(ids: Column, size: int, degree: int, draw: int) -> Column:
@@ -74,14 +78,12 @@ def random_group(ids: Column, size: int, degree: int, draw: int) -> Column:
 
 
 def build_graph(embeddings: DataFrame, degree: int = 32, settled: float = 0.9, max_passes: int = 30) -> NeighbourGraph:
-    """Index every usable row of ``embeddings`` (``vec_id``, ``embedding``); see ``usable_vectors``.
+    """Index every usable row of ``embeddings`` (``vec_id``, ``embedding``); see ``distinct_vectors``.
 
-    Each node keeps ``degree`` neighbours. The passes end when a share ``settled`` of all neighbours has stayed the same.
-    Vectors that are shorter than others are filled up with zeros. An empty table gives an empty graph.
+    Each node keeps ``degree`` neighbours. The passes end when a share ``settled`` of all neighbours has stayed the
+    same. Vectors that are shorter than others are filled up with zeros. An empty table gives an empty graph.
     """
-    rows = materialise(usable_vectors(embeddings))
-    folded = materialise(rows.groupBy("digest").agg(F.min("vec_id").alias("node"), F.any_value("vector").alias("vector")))
-    members = rows.select("digest", "vec_id").join(folded.select("digest", "node"), "digest").drop("digest")
+    folded, members = distinct_vectors(embeddings)
     size, width = folded.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     cores = embeddings.sparkSession.sparkContext.defaultParallelism
     blocks = max(math.ceil(size * 2 * degree * max(width, degree) / BLOCK_NUMBERS), min(2 * cores, size // 256), 1)
@@ -125,7 +127,7 @@ def _offers(around: DataFrame, nodes: DataFrame, width: int, degree: int, blocks
 
 
 def _seat(pivots: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """Two matrices with a row per pivot: the row numbers of its nodes, filled up with -1, and which of them are fresh."""
+    """Two matrices with a row per pivot: the row numbers of its nodes, filled up with -1, and which are fresh."""
     rows, (pivot_ids, fresh) = row_of_each(pivots), pivots.flatten().flatten()
     seats, repeats = np.unique(np.unique(pivot_ids, return_inverse=True)[1] << 32 | rows, return_inverse=True)
     counts = np.bincount(seats >> 32)
