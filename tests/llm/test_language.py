@@ -47,7 +47,8 @@ def test_odd_texts_get_a_language_or_none(spark, model):
     texts = [*ODD_TEXTS, "12 345 !!!", "ΑΒΓΔ ΕΖΗΘ"]
     result = identify_languages(documents(spark, texts).withColumn("score", F.lit("x")), model).cache()
     for text, lang, score in zip(texts, by_id(result, "lang_pred"), by_id(result, "score"), strict=True):
-        assert (lang in ALPHABETS and 0 <= score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        has_letter = any(map(str.isalpha, text or ""))
+        assert (lang in ALPHABETS and 0 <= score <= 1) if has_letter else (lang, score) == ("und", 0)
     assert lang == "el"
 
 

@@ -78,7 +78,7 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns
     expected = [(3, f"{text} more"), (7, None), (9, "other"), (9, "twice"), (None, "nameless")]
-    assert sorted(map(str, (tuple(row) for row in kept.collect()))) == [str((*row, *docs.columns[2:])) for row in expected]
+    assert sorted(map(tuple, kept.collect()), key=str) == [(*row, *docs.columns[2:]) for row in expected]
 
 
 def test_an_empty_table_has_no_groups(spark):

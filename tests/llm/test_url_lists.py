@@ -77,7 +77,8 @@ def test_the_job_equals_a_replay_of_the_changes(spark, tmp_path):
 
     def replay(url, time):
         state = {(name, pattern): action for name, pattern, action, hour in history if hour <= time}
-        found = [(patterns.index(p), action == "allow") for (_, p), action in state.items() if p in url and action != "remove"]
+        listed = [(pattern, action) for (_, pattern), action in state.items() if action != "remove"]
+        found = [(patterns.index(pattern), action == "allow") for pattern, action in listed if pattern in url]
         return bool(found) and not max(found)[1]
 
     folder = write_tables(tmp_path, captures=captures(spark, fetched), url_list_changes=changes(spark, history))

@@ -16,8 +16,8 @@ from textwarden.llm.warc_writer import write_warc
 
 
 def record(payload: bytes, length: int | None = None) -> bytes:
-    header = b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: %d\r\n\r\n" % (len(payload) if length is None else length)
-    return header + payload + b"\r\n\r\n"
+    length = len(payload) if length is None else length
+    return b"WARC/1.0\r\nWARC-Type: resource\r\ncontent-length: %d\r\n\r\n%s\r\n\r\n" % (length, payload)
 
 
 def pages(spark, rows):
@@ -45,8 +45,8 @@ def test_only_true_records_are_read_wherever_the_ranges_are_cut(spark, tmp_path,
 
 
 def test_damage_is_reported_after_the_records_before_it(spark, tmp_path):
-    good = record(b"good")
-    files = {"cut": good + good[:-9], "gap": good + b"junk\r\n\r\n" + good, "alien": b"junk\r\n\r\n" + good, "empty": b""}
+    good, junk = record(b"good"), b"junk\r\n\r\n"
+    files = {"cut": good + good[:-9], "gap": good + junk + good, "alien": junk + good, "empty": b""}
     for name, content in files.items():
         (tmp_path / name).write_bytes(content)
     found = sorted((row.path.rpartition("/")[2], *row[1:3]) for row in read_warc(spark, str(tmp_path), 50).collect())

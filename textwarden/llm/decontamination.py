@@ -48,7 +48,7 @@ def _normalise(text: bytes) -> bytes:
 
 
 class Scanner:
-    """Finds the windows of some passages, given as pairs of item id and text. The automaton is built where it is used."""
+    """Finds the windows of passages, given as pairs of item id and text. The automaton is built where it is used."""
 
     def __init__(self, passages: Sequence[tuple[str | None, str]], window_words: int):
         self._passages, self._window_words = passages, window_words
@@ -105,7 +105,8 @@ def _passages(benchmark: DataFrame, text_columns: Sequence[str], window_words: i
     items = benchmark.select(F.col("item_id").cast("string"), texts)
     items = items.select("item_id", F.regexp_extract_all("text", F.lit(_WORD), 0).alias("words"))
     starts = F.sequence(F.lit(1), F.greatest(F.size("words") - window_words + 1, F.lit(1)), F.lit(_PASSAGE_WINDOWS))
-    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, _PASSAGE_WINDOWS + window_words - 1), " "))
+    length = _PASSAGE_WINDOWS + window_words - 1
+    runs = F.transform(starts, lambda start: F.array_join(F.slice("words", start, length), " "))
     return items.select("item_id", F.explode(runs).alias("passage")).where(F.col("passage") != "").distinct()
 
 
@@ -134,8 +135,8 @@ def find_contamination(
     - ``contaminated``: whether at least a twentieth of the words is hit.
 
     Each of an item's ``text_columns``, such as a question and an answer, has windows of its own. A shorter text is one
-    window, and a null or wordless one has none. A repeated ``item_id`` is listed once; a null one hits but is not listed.
-    A null document has no words. Every row stays, and the new columns replace any of the same names.
+    window, and a null or wordless one has none. A repeated ``item_id`` is listed once; a null one hits but is not
+    listed. A null document has no words. Every row stays, and the new columns replace any of the same names.
     """
     passages = materialise(_passages(benchmark, text_columns, window_words))
     # Every byte of a passage is in at most ``window_words`` patterns.

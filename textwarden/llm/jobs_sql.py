@@ -10,7 +10,8 @@ WITH docs AS (
 ), items AS (
     SELECT item_id::VARCHAR AS item, {_WORDS} AS words, least(len(words), 13) AS size FROM benchmark
 ), windows AS (
-    SELECT item, size, unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
+    SELECT item, size,
+           unnest([array_to_string(words[i : i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)]) AS run
     FROM items WHERE size > 0
 ), runs AS (
     SELECT doc_id, size, unnest(range(1, len(words) - size + 2)) AS start,

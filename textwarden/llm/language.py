@@ -121,9 +121,9 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows with a null ``lang``, or without a letter, teach nothing.
 
-    The fit reads the whole texts of at most ``rows_per_language`` rows of each language, chosen by a hash of ``doc_id``.
-    The languages take turns to supply the ``landmarks``, so there should be several for each. Without any usable row
-    the model knows no language.
+    The fit reads the whole texts of at most ``rows_per_language`` rows of each language, chosen by a hash of
+    ``doc_id``. The languages take turns to supply the ``landmarks``, so there should be several for each. Without any
+    usable row the model knows no language.
     """
     sample = materialise(_training_sample(labelled, rows_per_language))
     chosen = sample.orderBy("turn", "lang").limit(landmarks).toArrow()
@@ -162,7 +162,7 @@ def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
 
 
 def _normal_equations(sample: DataFrame, basis: _Landmarks, languages: list[str]) -> np.ndarray:
-    """``K'K`` beside ``K'Y``, where K is the kernel of the sample with the landmarks and Y marks each row's language."""
+    """``K'K`` beside ``K'Y``, where K is the sample's kernel with the landmarks and Y marks each row's language."""
     shared = sample.sparkSession.sparkContext.broadcast(basis)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,9 +182,10 @@ def _normal_equations(sample: DataFrame, basis: _Landmarks, languages: list[str]
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and ``score`` for each whole ``text``, in place of any columns of those names.
 
-    ``score`` is the best regression's output, cut to lie between 0 and 1; it is low for a text that is very short, mixed
-    or unlike all the training texts. A tie goes to the language that sorts first. A text that is null or has no letter
-    gets ``und`` and 0, as does every text if the model knows no language. Every row stays, and nothing is shuffled.
+    ``score`` is the best regression's output, cut to lie between 0 and 1; it is low for a text that is very short,
+    mixed or unlike all the training texts. A tie goes to the language that sorts first. A text that is null or has no
+    letter gets ``und`` and 0, as does every text if the model knows no language. Every row stays, and nothing is
+    shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 

@@ -75,8 +75,8 @@ def _generalise(variants: DataFrame, rules: TemplateRules) -> DataFrame:
     rank = F.struct("n_lines", "variant")
     values = variants.select("leaf", rank.alias("rank"), F.posexplode("fields"))
     values = values.select(F.xxhash64("leaf", "pos", "col").alias("value"), "rank")
-    leaders = values.groupBy("value").agg(F.max("rank").alias("leader"), F.count("*").alias("n_variants"))
-    leaders = materialise(leaders.where(F.col("n_variants") > 1).select("value", F.col("leader.variant").alias("leader")))
+    leaders = values.groupBy("value").agg(F.max("rank")["variant"].alias("leader"), F.count("*").alias("n_variants"))
+    leaders = materialise(leaders.where(F.col("n_variants") > 1).select("value", "leader"))
     pairs = values.select("value", "rank.variant").join(leaders, "value").where(F.col("variant") != F.col("leader"))
     led = variants.select(F.col("variant").alias("leader"), F.col("fields").alias("leader_fields"), "n_lines")
     pairs = pairs.select("variant", "leader").distinct().join(variants.select("variant", "fields"), "variant")
@@ -118,9 +118,9 @@ def drop_recurring_lines(
     With ``keep_first``, the first document that has a template keeps it, so no passage leaves the corpus altogether.
     ``count_column`` names a column, new or replaced, for the number of lines dropped.
 
-    Lines end at line feeds. Blank lines stay, and so do lines that repeat within one text alone. A null text stays null,
-    and a text that loses all its lines becomes empty. Repeated rows and exact copies stay equal to each other; removing
-    those is the work of ``simhash``. A null id ranks last, and the text's hash breaks a tie of ids.
+    Lines end at line feeds. Blank lines stay, and so do lines that repeat within one text alone. A null text stays
+    null, and a text that loses all its lines becomes empty. Repeated rows and exact copies stay equal to each other;
+    removing those is the work of ``simhash``. A null id ranks last, and the text's hash breaks a tie of ids.
     """
     doomed = recurring_lines(docs, rules)
     doomed = doomed.where(~F.col("is_first")) if keep_first else doomed

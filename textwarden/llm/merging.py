@@ -127,7 +127,7 @@ class PairMerger:
 
 
 class PieceCache:
-    """Remembers what ``compute`` gives for short pieces. When it is full it starts again; frequent pieces soon return."""
+    """Remembers what ``compute`` gives for short pieces. When full it starts again; frequent pieces soon return."""
 
     def __init__(self, compute: Callable[[pa.Array], pa.Array]):
         self._compute, self._known = compute, {}

@@ -37,8 +37,9 @@ _GAP = re.compile(rb"\s|\Z")
 def add_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
     """Add ``fingerprint``, the 64 bits of each whole ``text`` as a signed number, in place of any column of that name.
 
-    A to Z are lower-cased and words are cut at ASCII white space. A bit is set if more than half of the shingles, repeats
-    included, have it set in their XXH64 hash. A text of fewer words is one shingle; a null or blank one gives 0.
+    A to Z are lower-cased and words are cut at ASCII white space. A bit is set if more than half of the shingles,
+    repeats included, have it set in their XXH64 hash. A text of fewer words is one shingle; a null or blank one gives
+    0.
     """
 
     def simhash(texts: pa.Array) -> list[tuple[int]]:

@@ -116,13 +116,13 @@ class TokenCounter:
 def _split_pattern(settings: dict) -> str:
     """The pattern whose matches are the pre-tokens. Refuses a tokenizer that would be counted wrongly."""
     model, added = settings["model"], settings["added_tokens"]
-    normalisers = _steps(settings["normalizer"], "normalizers")
+    normalisers, any_spaces = _steps(settings["normalizer"], "normalizers"), {"Regex": r"\s+"}
     plain = (
         model["type"] == "BPE"
         and not any(map(model.get, ("dropout", "continuing_subword_prefix", "ignore_merges")))
         and not any(token[option] for token in added for option in ("single_word", "lstrip", "rstrip"))
         and not any((token["normalized"] and normalisers) or re.search(r"\s", token["content"]) for token in added)
-        and all(step["type"] in ("NFC", "Lowercase") or step.get("pattern") == {"Regex": r"\s+"} for step in normalisers)
+        and all(step["type"] in ("NFC", "Lowercase") or step.get("pattern") == any_spaces for step in normalisers)
     )
     match _steps(settings["pre_tokenizer"], "pretokenizers"):
         case [{"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}] if plain:
@@ -142,8 +142,8 @@ def _steps(setting: dict | None, sequence_key: str) -> list[dict]:
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` under the tokenizer in a ``.json`` file.
 
-    No begin or end token is added and nothing is truncated. A null or empty text has 0 tokens. Every row stays, repeated
-    ones too, with its other columns; one called ``n_tokens`` is replaced. Nothing is shuffled.
+    No begin or end token is added and nothing is truncated. A null or empty text has 0 tokens. Every row stays,
+    repeated ones too, with its other columns; one called ``n_tokens`` is replaced. Nothing is shuffled.
     """
     spark = docs.sparkSession
     counter = spark.sparkContext.broadcast(TokenCounter(read_vocabulary_file(spark, tokenizer_path).decode()))

@@ -48,8 +48,8 @@ def validity_intervals(changes: DataFrame) -> DataFrame:
     action ``block`` or ``allow`` holds until the next change of that pattern in that list, and ``remove`` just ends it.
     Returns ``list_name``, ``entry``, ``action``, ``valid_from`` and ``valid_to``, which is excluded and null if open.
 
-    Of changes at the same time ``remove`` wins, then ``block``. Repeated changes count once. A null list name is the empty
-    name. A change without a host, a date or one of the three actions is ignored.
+    Of changes at the same time ``remove`` wins, then ``block``. Repeated changes count once. A null list name is the
+    empty name. A change without a host, a date or one of the three actions is ignored.
     """
     labels, segments = _labels_and_segments(F.col("pattern"))
     dated = changes.where(F.size(labels) > 0).select(
@@ -81,7 +81,8 @@ def _lookups(captures: DataFrame, intervals: DataFrame) -> DataFrame:
     parsed = parsed.where(F.size("labels") >= max(fewest_labels, 1))
     label_counts = F.sequence(F.lit(max(fewest_labels, 1)), F.least(F.size("labels"), F.lit(max(most_labels, 1))))
     segment_counts = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments)))
-    expanded = parsed.withColumn("n_labels", F.explode(label_counts)).withColumn("n_segments", F.explode(segment_counts))
+    expanded = parsed.withColumn("n_labels", F.explode(label_counts))
+    expanded = expanded.withColumn("n_segments", F.explode(segment_counts))
     n_labels, n_segments = F.col("n_labels"), F.col("n_segments")
     return expanded.select(
         "key",
@@ -101,9 +102,9 @@ def _capture_key() -> Column:
 def judge_captures(captures: DataFrame, changes: DataFrame) -> DataFrame:
     """Add to each capture (``url``, ``fetched_at``) the verdict of the entries that were in force at that time.
 
-    The columns are ``blocked`` and the deciding ``list_name``, ``entry``, ``action`` and ``listed_since``, which are null
-    if no entry applies; they replace any of the same names. The longest domain decides, then the longest path, then
-    ``allow`` over ``block``, then the last list by name. ``changes`` is described under ``validity_intervals``.
+    The columns are ``blocked`` and the deciding ``list_name``, ``entry``, ``action`` and ``listed_since``, which are
+    null if no entry applies; they replace any of the same names. The longest domain decides, then the longest path,
+    then ``allow`` over ``block``, then the last list by name. ``changes`` is described under ``validity_intervals``.
 
     Every row stays, repeated ones too. A URL that is null or has no host matches nothing. A capture without a time is
     judged by the lists after their last change. With empty lists nothing is blocked.

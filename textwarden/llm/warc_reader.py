@@ -127,7 +127,7 @@ def _find_candidates(ranges: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """Each candidate with its ``successor`` and its ``exit``, where its chain leaves the range or breaks off."""
     for path, start, end in _rows(ranges):
         with _open(path, start, end) as archive:
-            found = {offset: after for offset in archive.magic_offsets(start, end) if (after := archive.successor(offset))}
+            found = {at: after for at in archive.magic_offsets(start, end) if (after := archive.successor(at))}
             # A file that does not open with a record gets a chain of no length, so that its damage is reported.
             found = {0: archive.successor(0) or 0} | found if start == 0 else found
         if found:
@@ -148,8 +148,8 @@ def _reachable_stretches(candidates: DataFrame, most_ranges: int) -> DataFrame:
     # After n passes every pointer spans 2^n ranges, and the first 2^n entries of each true chain are marked.
     for _ in range(math.ceil(math.log2(most_ranges))):
         entries = materialise(entries)
-        onward = entries.select("path", F.col("offset").alias("target"), F.col("target").alias("beyond"))
-        arrivals = entries.where("reached").select("path", F.col("target").alias("offset"), F.lit(True).alias("arrived"))
+        onward = entries.selectExpr("path", "offset AS target", "target AS beyond")
+        arrivals = entries.where("reached").selectExpr("path", "target AS offset", "true AS arrived")
         entries = entries.join(onward, ["path", "target"], "left").join(arrivals, ["path", "offset"], "left")
         reached = F.col("reached") | F.col("arrived").isNotNull()
         entries = entries.select("path", "offset", "exit", F.col("beyond").alias("target"), reached.alias("reached"))

@@ -67,9 +67,9 @@ def write_warc(pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVIS
     A revisit keeps the HTTP header, and with it the payload's length. Only digests are shuffled to find them; the pages
     themselves move only if there are too many repeated payloads to broadcast.
 
-    A record's date is ``fetched_at`` if the table has it, or else the time of writing. A null ``html`` is an empty payload
-    and a null ``url`` is ``about:blank``. A page without an id is never referred to. Repeated rows give repeated
-    records, and other columns are ignored.
+    A record's date is ``fetched_at`` if the table has it, or else the time of writing. A null ``html`` is an empty
+    payload and a null ``url`` is ``about:blank``. A page without an id is never referred to. Repeated rows give
+    repeated records, and other columns are ignored.
     """
     payload = F.coalesce("html", F.lit(""))
     time = F.col("fetched_at").cast("timestamp") if "fetched_at" in pages.columns else F.lit(None)
