@@ -1,8 +1,8 @@
 """From raw documents to token ids: language filter, line dedup, near dedup, decontamination and encoding.
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all that the stage before it
-kept. All but the last return the columns of ``documents``. Null, empty and repeated rows pass through every stage as its
-operator defines, and an empty table gives an empty result.
+kept. All but the last return the columns of ``documents``. Null, empty and repeated rows pass through every stage as
+its operator defines, and an empty table gives an empty result.
 """
 
 from pyspark.sql import DataFrame, SparkSession
