@@ -2,9 +2,12 @@
 
 import csv
 import io
+import random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.errors import PySparkException
 from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, derive_data_dir, stored_table
@@ -97,3 +100,42 @@ def test_a_large_file_is_read_in_pieces_with_the_same_result(spark, data_dir, tm
     monkeypatch.setattr(corpus_files, "MAX_WHOLE_FILE_BYTES", 1000)
     monkeypatch.setattr(corpus_files, "BLOCK_LINES", 4)
     assert_same_rows(corpus_files.read_corpus_files(spark, str(tmp_path), schema), whole)
+
+
+@pytest.fixture(params=["whole", "in pieces"])
+def either_route(request, monkeypatch):
+    if request.param == "in pieces":
+        monkeypatch.setattr(corpus_files, "MAX_WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(corpus_files, "BLOCK_LINES", 2)
+
+
+def test_stray_quotes_equal_file_names_and_a_plain_id(spark, tmp_path, either_route):
+    files = {
+        "day=1/part.csv": "text\nsame\n",
+        "day=2/part.csv": "text\nsame\n",
+        "more/{odd} name.csv": 'id,text\n7,a 5" disk\n8,"two\nlines"\n,no id\n9,"never closed\n10,b\n11,c\n12,d\n',
+    }
+    for name, content in files.items():
+        (tmp_path / "fake_articles.csv" / name).parent.mkdir(parents=True)
+        (tmp_path / "fake_articles.csv" / name).write_text(content)
+    rows = dict(read_table(spark, str(tmp_path), "fake_articles").select("article_id", "text").collect())
+    assert [rows.pop(key) for key in range(7, 13)] == ['a 5" disk', "two\nlines", '"never closed', "b", "c", "d"]
+    assert list(rows.values()) == ["same", "same"]
+
+
+def test_a_header_without_the_text_column_is_refused(spark, tmp_path, either_route):
+    (tmp_path / "email_corpus.csv").write_text("Subject,Body,label\nhello,text,0\n")
+    with pytest.raises(PySparkException, match="no column 'body' in the header of email_corpus.csv"):
+        read_table(spark, str(tmp_path), "email_corpus")
+
+
+@pytest.mark.parametrize("block_lines", [1, 3])
+def test_any_jumble_of_quotes_gives_the_same_records_by_either_route(spark, tmp_path, monkeypatch, block_lines):
+    draw = random.Random(block_lines)
+    for number in range(150):
+        jumble = draw.choices(['"', '"', ",", "a", "\n", "\r\n"], k=draw.randrange(60))
+        (tmp_path / f"{number}.csv").write_bytes("".join(jumble).encode())
+    whole = sorted(corpus_files.read_raw_records(spark, str(tmp_path)).collect())
+    monkeypatch.setattr(corpus_files, "MAX_WHOLE_FILE_BYTES", 10)
+    monkeypatch.setattr(corpus_files, "BLOCK_LINES", block_lines)
+    assert sorted(corpus_files.read_raw_records(spark, str(tmp_path)).collect()) == whole

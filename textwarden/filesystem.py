@@ -3,6 +3,7 @@
 Nothing here deletes or overwrites.
 """
 
+import re
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
@@ -19,6 +20,17 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def depth(spark: SparkSession, path: str) -> int:
+    """The number of names in the absolute form of ``path``."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).depth()
+
+
+def literal(path: str) -> str:
+    """A pattern that matches just ``path``."""
+    return re.sub(r"[\\{}\[\]*?]", r"\\\g<0>", path)
+
+
 def list_names(spark: SparkSession, folder: str, pattern: str = "*") -> Iterator[str]:
     """The matching names in a folder, from last to first. Each is fetched only when it is asked for."""
     system, location = _locate(spark, f"{folder}/{pattern}")

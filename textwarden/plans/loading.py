@@ -4,13 +4,13 @@ from functools import reduce
 from itertools import chain
 from operator import add
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textwarden.cluster import fresh_folder
 from textwarden.registry import job
-from textwarden.sources.csv import parse_records, publish_records, raw_records
+from textwarden.sources.csv import field_values, parse_records, publish_records, raw_records, read_fields, split_records
 from textwarden.sources.tables import read_texts
 
 # The fields of a record, by the ``corpus`` of its file.
@@ -57,18 +57,25 @@ def grid_csv_load(spark: SparkSession, data_dir: str, output_dir: str | None = N
 def csv_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's records, how many of them would load, and the missing values in those."""
     files = read_texts(spark, data_dir, "csv_files").where(F.col("corpus").isin(*chain(*LAYOUTS)))
-    # Every file gives a row that is no record, so that one with only a header is reported too.
-    findings = files.select("file_id", "corpus")
-    for corpora, layout in LAYOUTS.items():
-        nulls = reduce(add, (F.isnull(name).cast("int") for name in StructType.fromDDL(layout).names))
-        records = delivered_records(files, *corpora).select(
-            "file_id", "corpus", F.isnull("reason").alias("accepted"), nulls.alias("nulls")
-        )
-        findings = findings.unionByName(records, allowMissingColumns=True)
-    accepted = F.col("accepted")
-    return findings.groupBy("file_id", "corpus").agg(
-        F.count(accepted).alias("n_records"),
-        F.count_if(~accepted).alias("n_rejected"),
-        F.count_if(accepted).alias("n_accepted"),
-        F.sum(F.when(accepted, F.col("nulls")).otherwise(0)).alias("n_null_fields"),
+    records = F.filter(split_records("content"), lambda record, place: place > 0)
+    audited = files.withColumn("nulls", F.transform(F.transform(records, field_values), _nulls_if_sound))
+    n_records, n_accepted = (F.size(counts).cast("bigint") for counts in ("nulls", F.array_compact("nulls")))
+    return audited.select(
+        "file_id",
+        "corpus",
+        n_records.alias("n_records"),
+        (n_records - n_accepted).alias("n_rejected"),
+        n_accepted.alias("n_accepted"),
+        F.aggregate(F.array_compact("nulls"), F.expr("0L"), lambda total, nulls: total + nulls).alias("n_null_fields"),
     )
+
+
+def _nulls_if_sound(fields: Column) -> Column:
+    """How many values of a record are missing, by the layout of its file's ``corpus``; null if it is rejected."""
+    counts = []
+    for corpora, layout in LAYOUTS.items():
+        schema = StructType.fromDDL(layout)
+        values, reason = read_fields(fields, F.lit(schema.names), schema)
+        nulls = reduce(add, (value.isNull().cast("int") for value in values.values()))
+        counts.append(F.when(F.col("corpus").isin(*corpora) & reason.isNull(), nulls))
+    return F.coalesce(*counts)

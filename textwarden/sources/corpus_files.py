@@ -1,14 +1,19 @@
-"""A corpus from CSV files of any size.
+"""Records from CSV files of any size.
 
-Fields span lines, so a task that starts in the middle of a file cannot tell where a record begins. Counting quotes
-settles that: a line starts inside a field exactly if an odd number of quotes come before it (Ge et al. 2019,
-"Speculative Distributed CSV Data Parsing for Big Data Analytics", the two-pass method). Quotes must be well formed.
+A small file is parsed by one task. In a large one, a task that starts in the middle cannot tell where a record begins,
+because fields span lines. So each block of lines first says whether it would end inside a quoted field, both if it
+started inside one and if it did not, and chaining those answers gives every block's true start (Ge et al. 2019,
+"Speculative Distributed CSV Data Parsing for Big Data Analytics", the two-pass method). Both ways follow the quoting
+rule of ``csv`` and give the same records.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from collections.abc import Collection, Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from textwarden import filesystem
 from textwarden.cluster import materialise
 from textwarden.sources import csv
 
@@ -18,52 +23,101 @@ MAX_WHOLE_FILE_BYTES = 32 * 2**20
 # Larger ones are cut into pieces of about this many lines.
 BLOCK_LINES = 4096
 
+# What a header may call the key, besides its declared name.
+PLAIN_KEY = "id"
+
 
-def read_corpus_files(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """The parsed records of a CSV file or of a folder's CSV files, with the columns of ``schema`` found by header.
+def read_corpus_files(spark: SparkSession, path: str, schema: StructType, required: Collection[str] = ()) -> DataFrame:
+    """The parsed records of a CSV file or of all files below a folder, with the columns of ``schema`` found by header.
 
-    The first column of ``schema`` is the id. A record without one gets a hash of its file's name and its place there.
+    The first column of ``schema`` is the key, which a header may also call ``id``. Only in a file with neither name
+    does a record get a hash of the file's name and its place there. Reading fails if a header lacks a ``required``
+    column.
     """
-    oversized = spark.read.format("binaryFile").load(path).where(F.col("length") > MAX_WHOLE_FILE_BYTES)
-    if oversized.isEmpty():
-        records = csv.raw_records(csv.read_files(spark.read, path).drop("file_id"))
-    else:
-        records = _number_records(_whole_record_pieces(spark, path))
-    key = schema.names[0]
+    key, header = schema[0], F.col("header")
+    renamed = F.transform(header, lambda name: F.when(name == PLAIN_KEY, key.name).otherwise(name))
+    checked = F.when(F.array_contains(header, key.name), header).otherwise(renamed)
+    for name in required:
+        complaint = F.raise_error(F.concat(F.lit(f"there is no column '{name}' in the header of "), "file_name"))
+        checked = F.when(F.array_contains(header, name), checked).otherwise(complaint)
+    records = read_raw_records(spark, path).withColumn("header", checked)
+    records = records.withColumn("has_key", F.array_contains(header, key.name))
     parsed = csv.parse_records(records, schema.toNullable(), by_header=True)
-    return parsed.withColumn(key, F.coalesce(key, F.xxhash64("file_name", "record_no")))
+    lacks_key = F.when(F.col("has_key") & F.col(key.name).isNull(), f"missing {key.name}")
+    keys = F.when(F.col("has_key"), F.col(key.name)).otherwise(F.xxhash64("file_name", "record_no"))
+    return parsed.withColumns({key.name: keys, "reason": F.coalesce("reason", lacks_key)}).drop("has_key")
+
+
+def read_raw_records(spark: SparkSession, root: str, files: Sequence[str] | None = None) -> DataFrame:
+    """What ``csv.raw_records`` gives, for some ``files`` or all at ``root``. ``file_name`` is the path from there."""
+    paths = [root] if files is None else list(map(filesystem.literal, files))
+    reader = spark.read.option("recursiveFileLookup", True)
+    folders = f"^[^/]*(?://[^/]*)?/(?:[^/]*/){{0,{filesystem.depth(spark, root)}}}"
+    name = F.regexp_replace("_metadata.file_path", folders, "").alias("file_name")
+    is_large = F.col("_metadata.file_size") > MAX_WHOLE_FILE_BYTES
+    small = reader.text(paths, wholetext=True).where(~is_large)
+    records = csv.raw_records(small.select(name, F.col("value").alias("content")))
+    if reader.format("binaryFile").load(paths).where(is_large).isEmpty():
+        return records
+    lines = reader.text(paths, wholetext=False, lineSep="\n").where(is_large)
+    return records.unionByName(_number_records(_whole_record_pieces(lines, name)))
 
 
-def _whole_record_pieces(spark: SparkSession, path: str) -> DataFrame:
+def _whole_record_pieces(lines: DataFrame, file_name: Column) -> DataFrame:
     """The raw ``records`` of each ``piece`` of each file. Pieces sort in the order of the file."""
-    numbered = spark.read.text(path, lineSep="\n").withColumn("line", F.monotonically_increasing_id())
     lines = materialise(
-        numbered.select(
-            "_metadata.file_name",
+        lines.withColumn("line", F.monotonically_increasing_id()).select(
+            file_name,
             F.struct("_metadata.file_block_start", F.expr(f"line DIV {BLOCK_LINES}")).alias("block"),
             "line",
             "value",
-            (F.regexp_count("value", F.lit('"')) % 2 == 1).alias("odd"),
         )
     )
-    # A block that starts inside a field gives its lines, up to the one that ends the record, to the piece before it.
-    earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    starts_inside = F.sum("odd_lines").over(earlier) % 2 == 1
-    blocks = (
-        lines.groupBy("file_name", "block")
-        .agg(F.count_if("odd").alias("odd_lines"), F.min(F.when(F.col("odd"), F.col("line"))).alias("first_odd"))
-        .withColumn("owns_from", F.when(starts_inside, F.col("first_odd") + 1).otherwise(0))
-        .withColumn("piece_before", F.max(F.when(F.col("owns_from").isNotNull(), F.col("block"))).over(earlier))
-    )
     piece = F.when(F.col("line") >= F.col("owns_from"), F.col("block")).otherwise(F.col("piece_before"))
     in_order = F.sort_array(F.collect_list(F.struct("block", "line", "value")))
     return (
-        lines.join(blocks, ["file_name", "block"])
+        lines.join(_block_starts(lines), ["file_name", "block"])
         .groupBy("file_name", piece.alias("piece"))
         .agg(csv.split_records(F.concat(F.array_join(in_order["value"], "\n"), F.lit("\n"))).alias("records"))
     )
 
 
+def _block_starts(lines: DataFrame) -> DataFrame:
+    """Each block's first own line. One that starts inside a field gives the rest of that record to ``piece_before``."""
+    value = F.col("value")
+    from_outside, from_inside = csv.ends_inside_quotes(value), csv.ends_inside_quotes(F.concat(F.lit('"'), value))
+    step = F.struct("line", from_outside.alias("from_outside"), from_inside.alias("from_inside"))
+    blocks = lines.groupBy("file_name", "block").agg(
+        F.sort_array(F.collect_list(F.when(value.contains('"'), step))).alias("steps"),
+        F.bool_or(F.replace(value, F.lit('""')).contains('"')).alias("can_close"),
+    )
+
+    def ends_inside(starts_inside: bool) -> Column:
+        def after(inside: Column, line: Column) -> Column:
+            return F.when(inside, line["from_inside"]).otherwise(line["from_outside"])
+
+        return F.aggregate("steps", F.lit(starts_inside), after)
+
+    first_end = F.get(F.filter("steps", lambda line: ~line["from_inside"]), 0)["line"]
+    summary = {"from_outside": ends_inside(False), "from_inside": ends_inside(True), "first_end": first_end}
+    in_order = Window.partitionBy("file_name").orderBy("block")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    # A block keeps the state, flips it, or ends in the same state however it starts. So the state before a block is
+    # that after the last block of the third kind, flipped as often as it has been since.
+    flips = (F.col("from_outside") & ~F.col("from_inside")).cast("int")
+    anchor = F.when(F.col("from_outside") == F.col("from_inside"), F.col("from_inside").cast("int") + F.col("flips"))
+    is_open = (F.coalesce(F.last(anchor, ignorenulls=True).over(earlier), F.lit(0)) + F.col("flips")) % 2 == 1
+    is_closed_later = F.bool_or("can_close").over(Window.partitionBy("file_name").orderBy(F.desc("block")))
+    return (
+        blocks.withColumns(summary)
+        .drop("steps")
+        .withColumn("flips", F.coalesce(F.sum(flips).over(earlier), F.lit(0)))
+        .withColumn("owns_from", F.when(is_open & is_closed_later, F.col("first_end") + 1).otherwise(0))
+        .withColumn("piece_before", F.max(F.when(F.col("owns_from").isNotNull(), F.col("block"))).over(earlier))
+        .select("file_name", "block", "owns_from", "piece_before")
+    )
+
+
 def _number_records(pieces: DataFrame) -> DataFrame:
     """What ``csv.raw_records`` gives for whole files. Only the pieces' sizes meet in the window over a file."""
     pieces = materialise(pieces).where(F.size("records") > 0)

@@ -3,13 +3,14 @@
 Spark's CSV reader rewrites line ends inside quoted fields, which changes a body's length, and it cannot tell a short
 record from one with a surplus field. So records and fields are cut out with string functions instead. The work
 spreads over files and needs no shuffle; ``corpus_files`` deals with a file that is too large for one task.
+
+A quote opens a quoted field only at the start of a field, and only if it is closed later. Any other quote is text.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, DataFrameReader
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from textwarden.sources.store import publish_table
@@ -29,14 +30,9 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 
-def read_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """One row per file at ``path``, with ``file_id`` (a hash of its name), ``file_name`` and ``content``.
-
-    Pass ``spark.read`` for the files that are there now, or ``spark.readStream`` to watch a folder.
-    """
-    name = F.col("_metadata.file_name")
-    files = reader.text(path, wholetext=True)
-    return files.select(F.xxhash64(name).alias("file_id"), name.alias("file_name"), F.col("value").alias("content"))
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a quoted field is still open at the end of a line that starts a record."""
+    return line.rlike(rf'\A(?:(?:{_QUOTED}|(?!"))[^,]*+,)*+{_QUOTED[:-1]}\z')
 
 
 def split_records(content: Column | str) -> Column:
@@ -72,15 +68,25 @@ def parse_records(records: DataFrame, schema: StructType, by_header: bool = Fals
     case a file's other columns are ignored, and those that it lacks are null.
     """
     kept = [name for name in records.columns if name != "header"]
-    fields = F.transform(split_fields("record"), lambda field: F.when(~field.isin(*NULL_TOKENS), field))
-    records = records.withColumns({"fields": fields, "header": F.col("header") if by_header else F.lit(schema.names)})
-    texts = {name: F.get("fields", F.array_position("header", name).cast("int") - 1) for name in schema.names}
-    values = [_typed(texts[field.name], field).alias(field.name) for field in schema]
+    header = F.col("header") if by_header else F.lit(schema.names)
+    records = records.withColumns({"fields": field_values("record"), "header": header})
+    values, reason = read_fields(F.col("fields"), F.col("header"), schema)
+    return records.select(*kept, *(value.alias(name) for name, value in values.items()), reason.alias("reason"))
+
+
+def field_values(record: Column | str) -> Column:
+    """The fields of a raw record, with null for each spelling of a missing value."""
+    return F.transform(split_fields(record), lambda field: F.when(~field.isin(*NULL_TOKENS), field))
+
+
+def read_fields(fields: Column, header: Column, schema: StructType) -> tuple[dict[str, Column], Column]:
+    """A record's typed value for each column of ``schema``, and the reason for rejecting it, if there is one."""
+    texts = {name: F.get(fields, F.array_position(header, name).cast("int") - 1) for name in schema.names}
     reason = F.coalesce(
-        F.when(F.size("fields") > F.size("header"), "surplus fields"),
+        F.when(F.size(fields) > F.size(header), "surplus fields"),
         *(fault for field in schema for fault in _faults(texts[field.name], field)),
     )
-    return records.select(*kept, *values, reason.alias("reason"))
+    return {field.name: _typed(texts[field.name], field) for field in schema}, reason
 
 
 def with_status(records: DataFrame) -> DataFrame:

@@ -27,12 +27,18 @@ SCHEMAS = {
     "stop_words": "word string",
     "word_vectors": "token string, embedding array<float>",
     "encoder_vectors": "token string, embedding array<float>",
+    "encoder_units": "unit_name string, matrix string, unit int, weights array<double>",
     "served_features": "feature string, slot int, idf double, centre double, spread double",
     "served_units": "unit_name string, layer int, unit int, bias double, weights array<double>",
 }
 
-# The labelled corpora. Each may also be given as ``<name>.csv``, a file or a folder of files.
-CORPORA = ("fake_articles", "real_articles", "mixed_articles", "email_corpus")
+# The labelled corpora. Each may also be ``<name>.csv``, a file or a folder of files with at least these columns.
+CORPORA = {
+    "fake_articles": ("text",),
+    "real_articles": ("text",),
+    "mixed_articles": ("text", "label"),
+    "email_corpus": ("body", "label"),
+}
 
 MAX_STOP_WORDS = 20_000
 
@@ -47,7 +53,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         schema = StructType.fromDDL(SCHEMAS[name])
         folder = fresh_folder(spark, name)
         logger.warning("loading %s into %s, where any rejected records are kept too", csv_path, folder)
-        return publish_records(read_corpus_files(spark, csv_path, schema), folder, schema.names)
+        return publish_records(read_corpus_files(spark, csv_path, schema, CORPORA[name]), folder, schema.names)
     return spark.read.schema(SCHEMAS[name]).parquet(parquet_path)
 
 
