@@ -1,5 +1,6 @@
 """Streams give the result of one uninterrupted run, however their input arrives and wherever they are stopped."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import numpy as np
@@ -10,9 +11,12 @@ from pyspark.errors import StreamingQueryException
 
 from tests.support import assert_same_rows, derive_data_dir, run_sql, stored_table
 from textwarden import filesystem
+from textwarden.cluster import local_table
 from textwarden.plans.news_models import news_logistic_regression
 from textwarden.plans.serving_sql import CONFUSION_MATRIX
+from textwarden.sources import corpus_files
 from textwarden.streaming import jobs, jobs_sql
+from textwarden.streaming.sinks import KeyedTable
 
 # Each job, the table that it reads as a stream, and what it must hold in the end.
 STREAMS = {
@@ -92,6 +96,32 @@ def test_an_upsert_recovers_from_half_a_write_and_ignores_redelivered_files(spar
     assert_same_rows(jobs.email_verdict_upsert_stream(*arguments), expected)
 
 
+def test_a_batch_reads_no_more_stored_rows_as_the_table_grows(spark, tmp_path, monkeypatch):
+    schema, start = "post_id bigint, posted_at timestamp", datetime(2024, 3, 4, tzinfo=UTC)
+    table = KeyedTable(spark, str(tmp_path), schema, "post_id", "posted_at")
+    rows_of, rows_read, derived = KeyedTable._rows_of, [], []
+
+    def counted_rows_of(self, writes):
+        rows_read[-1] += sum(pq.read_table(tmp_path / write.path).num_rows for write in writes)
+        return rows_of(self, writes)
+
+    def derive(rows):
+        derived.extend(row.post_id for row in rows.collect())
+        return rows
+
+    monkeypatch.setattr(KeyedTable, "_rows_of", counted_rows_of)
+    delivered = set()
+    for number in range(20):
+        # Of each run of 20 posts, the first comes three batches late, and another comes again much later.
+        ids = [*range(20 * number + 1, 20 * number + 20), 20 * max(number - 3, 0), 20 * (number // 2) + 5]
+        rows_read.append(0)
+        arrivals = local_table(spark, ((key, start + timedelta(minutes=10 * key)) for key in ids), schema)
+        table.upsert(arrivals, derive, number)
+        delivered.update(ids)
+    assert sorted(row.post_id for row in table.read().collect()) == sorted(derived) == sorted(delivered)
+    assert max(rows_read[12:]) <= max(rows_read[:12]) < len(delivered) / 2
+
+
 def test_the_news_stream_resumes_with_the_model_that_it_saved(spark, tiny_dir, tmp_path, monkeypatch):
     arrivals = Arrivals(tmp_path / "data", tiny_dir, "news_inbox")
     arguments = spark, arrivals.data_dir, f"{tmp_path}/output"
@@ -102,9 +132,14 @@ def test_the_news_stream_resumes_with_the_model_that_it_saved(spark, tiny_dir, t
     assert_same_rows(jobs.news_score_stream(*arguments).drop("received_at"), news_logistic_regression(spark, tiny_dir))
 
 
-def test_csv_files_in_a_watched_folder_are_scored_once_and_bad_records_kept(spark, awkward_dir, tmp_path):
+@pytest.mark.parametrize("max_bytes", [2**20, 0], ids=["small files", "large files"])
+def test_csv_files_in_a_watched_folder_are_scored_once_and_bad_records_kept(
+    spark, awkward_dir, tmp_path, monkeypatch, max_bytes
+):
+    monkeypatch.setattr(corpus_files, "MAX_WHOLE_FILE_BYTES", max_bytes)
     watched = tmp_path / "incoming"
     watched.mkdir()
+    (watched / "only [a] {header} 100%.csv").write_text("id,sender,receiver,subject,body,label\n")
     files = stored_table(awkward_dir, "csv_files").filter(pc.field("corpus") == "email").to_pylist()
     for delivery in (files[:2], files[2:]):
         for file in delivery:

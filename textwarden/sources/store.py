@@ -23,10 +23,13 @@ _VERSION = "v" + "[0-9]" * _DIGITS
 
 
 @contextmanager
-def new_version(spark: SparkSession, folder: str) -> Iterator[str]:
-    """Yield an unused path in ``folder``, and make it the current version if the block ends without an error."""
-    newest = next(filesystem.list_names(spark, folder, _VERSION), "v0")
-    path = f"{folder}/v{int(newest[1:]) + 1:0{_DIGITS}}"
+def new_version(spark: SparkSession, folder: str, last_written: str | None = None) -> Iterator[str]:
+    """Yield an unused path in ``folder``, and make it the current version if the block ends without an error.
+
+    A writer that names the path that it has ``last_written`` there spares the listing of all versions.
+    """
+    newest = last_written or next(filesystem.list_names(spark, folder, _VERSION), "0")
+    path = f"{folder}/v{int(newest[-_DIGITS:]) + 1:0{_DIGITS}}"
     yield path
     filesystem.touch(spark, f"{path}/{_MARKER}")
 

@@ -5,30 +5,35 @@ same ``output_dir`` and it takes up only the new files; with ``follow`` it keeps
 the model in service unless ``model_dir`` names an export.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from textwarden.cluster import fresh_folder
+from textwarden.cluster import collect_bounded, fresh_folder
 from textwarden.detectors.news import NewsDetector, NewsFeaturiser
 from textwarden.detectors.phishing import PhishingDetector
 from textwarden.functions.cleaning import clean_post
 from textwarden.functions.verdicts import email_verdict, is_labelled, news_verdict
 from textwarden.operators.embeddings import TextEncoder
 from textwarden.operators.evaluation import OUTCOMES, confusion_matrix, count_outcomes
-from textwarden.plans.loading import delivered_records
+from textwarden.plans.loading import LAYOUTS, delivered_records
 from textwarden.plans.news_corpus import read_articles
 from textwarden.plans.news_models import fit_logistic_detector
 from textwarden.plans.posts import FORM_DECIMALS, accept, form_answers
 from textwarden.registry import job
 from textwarden.sources import csv
+from textwarden.sources.corpus_files import read_raw_records
 from textwarden.sources.store import is_published
 from textwarden.sources.tables import FILES_PER_BATCH, stream_table
-from textwarden.streaming.sinks import AppendTable, KeyedTable, SnapshotTable, period_of, run_stream, utc_day
+from textwarden.streaming.sinks import AppendTable, KeyedTable, RunningCounts, run_stream, utc_day
 
 _VERDICT = "prediction int, verdict string, confidence double, phishing_prob double, legit_prob double"
 _POST_VERDICT = f"post_id bigint, posted_at timestamp, {_VERDICT}"
 _FORM_ANSWER = f"{_POST_VERDICT}, url_count int, urgency_flag boolean, exclamation_count int, uppercase_ratio double"
 _RECORD_VERDICT = f"file_id bigint, id bigint, {_VERDICT}, status string"
+_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
 _NEWS_VERDICT = (
     "item_id bigint, received_at timestamp, verdict string, confidence double, prob_real double, prob_fake double"
 )
@@ -72,14 +77,15 @@ def email_files_score_stream(
     outcomes = AppendTable(spark, f"{output_dir}/verdicts", _RECORD_VERDICT, partition_by=["status"])
 
     def take_batch(files: DataFrame, batch_no: int) -> None:
-        scored = detector.score(csv.with_status(delivered_records(files, "email")))
+        records = _watched_records(files, watch_dir) if watch_dir else delivered_records(files, "email")
+        scored = detector.score(csv.with_status(records))
         verdict = F.when(F.col("status") == csv.ACCEPTED, F.struct(*email_verdict()))
         origin = ("file_id", "file_name", "record_no", "record", "reason", "status")
         outcomes.append(scored.withColumn("outcome", verdict).select("id", "outcome.*", *origin), batch_no)
 
     if watch_dir:
-        reader = spark.readStream.option("maxFilesPerTrigger", FILES_PER_BATCH)
-        arrivals = csv.read_files(reader, watch_dir).withColumn("corpus", F.lit("email"))
+        reader = spark.readStream.format("binaryFile").schema(_FILE_LISTING)
+        arrivals = reader.option("maxFilesPerTrigger", FILES_PER_BATCH).load(watch_dir).select("path")
     else:
         arrivals = stream_table(spark, data_dir, "csv_files").where(F.col("corpus") == "email")
     run_stream(arrivals, take_batch, output_dir, follow)
@@ -129,7 +135,7 @@ def email_verdict_upsert_stream(
     verdicts = _post_verdicts(spark, output_dir)
 
     def take_batch(deliveries: DataFrame, batch_no: int) -> None:
-        verdicts.upsert(_classify_posts(detector, deliveries))
+        verdicts.upsert(accept(deliveries), partial(_classify_posts, detector), batch_no)
 
     run_stream(stream_table(spark, data_dir, "form_posts"), take_batch, output_dir, follow)
     return verdicts.read()
@@ -145,18 +151,17 @@ def verdict_daily_counts_stream(
 ) -> DataFrame:
     """Keep the number of posts per UTC day and verdict, counting each post once and on its own day however late it is.
 
-    The days that a batch touches are counted anew from the stored verdicts, so no replay can add to a total.
+    A batch adds just the verdicts that it has stored, so neither a redelivery nor a replay changes a total.
     """
     output_dir = output_dir or fresh_folder(spark, "stream")
     detector = PhishingDetector.load(spark, data_dir, model_dir)
     verdicts = _post_verdicts(spark, output_dir)
-    totals = SnapshotTable(spark, f"{output_dir}/daily_counts", "day date, verdict string, n_posts bigint")
+    totals = RunningCounts(spark, f"{output_dir}/daily_counts", "day date, verdict string, n_posts bigint")
 
     def take_batch(deliveries: DataFrame, batch_no: int) -> None:
-        periods = verdicts.upsert(_classify_posts(detector, deliveries))
-        recounted = verdicts.read(periods).groupBy(utc_day("posted_at").alias("day"), "verdict")
-        untouched = totals.read().where(~period_of("day").isin(periods))
-        totals.replace(untouched.unionByName(recounted.agg(F.count("*").alias("n_posts"))))
+        added = verdicts.upsert(accept(deliveries), partial(_classify_posts, detector), batch_no)
+        by_day = added.groupBy(utc_day("posted_at").alias("day"), "verdict")
+        totals.add(by_day.agg(F.count("*").alias("n_posts")), batch_no)
 
     run_stream(stream_table(spark, data_dir, "form_posts"), take_batch, output_dir, follow)
     return totals.read()
@@ -170,34 +175,31 @@ def served_confusion_stream(
     model_dir: str | None = None,
     follow: bool = False,
 ) -> DataFrame:
-    """Keep the model's confusion matrix current while labelled mail arrives.
-
-    The stored counts name the last batch that they include, so a batch that is delivered again is skipped.
-    """
+    """Keep the model's confusion matrix current while labelled mail arrives."""
     output_dir = output_dir or fresh_folder(spark, "stream")
     detector = PhishingDetector.load(spark, data_dir, model_dir)
-    cells = SnapshotTable(
-        spark,
-        f"{output_dir}/confusion_matrix",
-        "label int, prediction int, n bigint, batch bigint",
-        initial_rows=[(*outcome, 0, None) for outcome in OUTCOMES.values()],
-    )
+    empty_cells = [(*outcome, 0) for outcome in OUTCOMES.values()]
+    cells = RunningCounts(spark, f"{output_dir}/confusion_matrix", "label int, prediction int, n bigint", empty_cells)
 
     def take_batch(emails: DataFrame, batch_no: int) -> None:
-        stored = cells.read()
-        if stored.where(F.col("batch") >= batch_no).isEmpty():
-            counts = stored.drop("batch").unionByName(confusion_matrix(count_outcomes(detector.score(emails))))
-            added = counts.groupBy("label", "prediction").agg(F.sum("n").alias("n"))
-            cells.replace(added.withColumn("batch", F.lit(batch_no).cast("bigint")))
+        cells.add(confusion_matrix(count_outcomes(detector.score(emails))), batch_no)
 
     arrivals = stream_table(spark, data_dir, "email_corpus").where(is_labelled()).select("subject", "body", "label")
     run_stream(arrivals, take_batch, output_dir, follow)
-    return cells.read().drop("batch")
+    return cells.read()
+
+
+def _watched_records(listing: DataFrame, watch_dir: str) -> DataFrame:
+    """The parsed records of a batch of email files, of which only the paths have been read. A large file is split."""
+    paths = collect_bounded(listing, FILES_PER_BATCH, "a batch of files")["path"].to_pylist()
+    records = read_raw_records(listing.sparkSession, watch_dir, paths)
+    parsed = csv.parse_records(records, StructType.fromDDL(LAYOUTS[("email",)]))
+    return parsed.withColumn("file_id", F.xxhash64("file_name"))
 
 
 def _post_verdicts(spark: SparkSession, output_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{output_dir}/verdicts", _POST_VERDICT, key="post_id", time="posted_at")
 
 
-def _classify_posts(detector: PhishingDetector, deliveries: DataFrame) -> DataFrame:
-    return detector.score(accept(deliveries), clean_post).select("post_id", "posted_at", *email_verdict(FORM_DECIMALS))
+def _classify_posts(detector: PhishingDetector, posts: DataFrame) -> DataFrame:
+    return detector.score(posts, clean_post).select("post_id", "posted_at", *email_verdict(FORM_DECIMALS))

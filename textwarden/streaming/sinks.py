@@ -6,18 +6,19 @@ write. Like Spark's own checkpoints, this needs a file system that renames atomi
 """
 
 import uuid
-from collections.abc import Callable, Collection, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden import filesystem
-from textwarden.cluster import collect_bounded, local_table, materialise, spread
-from textwarden.sources.store import current_version, is_published, publish_table
+from textwarden.cluster import collect_bounded, local_table, spread
+from textwarden.sources.store import current_version, is_published, new_version
 
-MAX_PERIODS = 1_000_000
+MAX_DAYS = 1_000_000
 
 
 def run_stream(
@@ -41,11 +42,6 @@ def utc_day(timestamp: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(timestamp) / 86_400).cast("int"))
 
 
-def period_of(day: Column | str) -> Column:
-    """The first day of the period by which a ``KeyedTable`` is partitioned."""
-    return F.trunc(day, "week")
-
-
 @dataclass(frozen=True)
 class AppendTable:
     """A Parquet table with one folder per batch. Unlike Spark's file sink, it lets a batch be joined and ranked."""
@@ -66,12 +62,26 @@ class AppendTable:
         return _read(self.spark, self.schema, self.folder, [self.folder])
 
 
+class _Write(NamedTuple):
+    """What one batch added to one day of a ``KeyedTable``."""
+
+    day: date
+    batch_no: int
+    low: int
+    high: int
+
+    @property
+    def path(self) -> str:
+        return f"day={self.day}/write={self.batch_no}_{self.low}_{self.high}"
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A Parquet table with one row per key, for rows that keep their ``time`` however often they are delivered.
+    """A Parquet table with one row per integer key, for rows that keep their ``time`` however often they are delivered.
 
     The table is its own memory of the keys, so a repeat is recognised however late it comes, and no watermark drops
-    anything. It is partitioned by the period of ``time``, and a batch looks only into the periods that it touches.
+    anything. It is partitioned by day, and each write's folder names its lowest and highest key. A batch opens only the
+    writes that could hold one of its keys, so if keys rise with time, its cost does not grow with the table.
     """
 
     spark: SparkSession
@@ -80,42 +90,83 @@ class KeyedTable:
     key: str
     time: str
 
-    def upsert(self, rows: DataFrame) -> list[date]:
-        """Insert the rows with a new key and keep the stored row of any other. Returns the periods of all of them."""
-        rows = materialise(rows.dropDuplicates([self.key]).withColumn("period", period_of(utc_day(self.time))))
-        periods = collect_bounded(rows.select("period").distinct(), MAX_PERIODS, "the list of periods")[0].to_pylist()
+    def upsert(self, arrivals: DataFrame, derive: Callable[[DataFrame], DataFrame], batch_no: int) -> DataFrame:
+        """Store the rows that ``derive`` makes of the arrivals with a new key. Known keys never reach ``derive``.
+
+        Returns all rows that this batch has added, also in an earlier attempt that was stopped.
+        """
+        arrivals = arrivals.dropDuplicates([self.key]).persist()
+        try:
+            keys = arrivals.select(utc_day(self.time).alias("day"), self.key)
+            days = collect_bounded(keys.select("day").distinct(), MAX_DAYS, "the list of days")[0].to_pylist()
+            writes = [write for day in days for write in self._writes_of(day)]
+            fresh = arrivals.join(self._known(keys, writes), self.key, "left_anti") if writes else arrivals
+            writes += self._commit(derive(fresh), batch_no)
+        finally:
+            arrivals.unpersist()
+        return self._rows_of([write for write in writes if write.batch_no == batch_no])
+
+    def read(self) -> DataFrame:
+        """All rows so far."""
+        return _read(self.spark, self.schema, self.folder, [self.folder])
+
+    def _writes_of(self, day: date) -> list[_Write]:
+        names = filesystem.list_names(self.spark, f"{self.folder}/day={day}", "write=*")
+        return [_Write(day, *map(int, name.removeprefix("write=").split("_"))) for name in names]
+
+    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
+        return _read(self.spark, self.schema, self.folder, [f"{self.folder}/{write.path}" for write in writes])
+
+    def _known(self, keys: DataFrame, writes: Sequence[_Write]) -> DataFrame:
+        listed = local_table(self.spark, writes, "day date, batch_no bigint, low bigint, high bigint")
+        could_hold = (listed["day"] == keys["day"]) & keys[self.key].between(listed["low"], listed["high"])
+        suspects = [_Write(*row) for row in listed.join(keys, could_hold).select(listed["*"]).distinct().collect()]
         # Narrowing the stored keys to the batch's first lets Spark scan them in place when the batch is small.
-        known = self.read(periods).select(self.key).join(rows, self.key, "left_semi")
-        fresh = rows.join(known, self.key, "left_anti").hint("rebalance", "period")
-        staged = _stage(fresh, self.folder, ["period"])
-        for name in filesystem.list_names(self.spark, staged, "period=*"):
-            filesystem.rename(self.spark, f"{staged}/{name}", f"{self.folder}/{name}/write=w{uuid.uuid4().hex}")
-        return periods
+        return self._rows_of(suspects).select(self.key).join(keys, self.key, "left_semi")
 
-    def read(self, periods: Collection[date] | None = None) -> DataFrame:
-        """The rows of the given periods, or all rows."""
-        paths = [self.folder] if periods is None else [f"{self.folder}/period={period}" for period in periods]
-        return _read(self.spark, self.schema, self.folder, paths)
+    def _commit(self, rows: DataFrame, batch_no: int) -> list[_Write]:
+        rows = rows.withColumn("day", utc_day(self.time)).hint("rebalance", "day").sortWithinPartitions("day", self.key)
+        staged = _stage(rows, self.folder, ["day"])
+        stored = self.spark.read.schema(rows.schema).parquet(staged)
+        ranges = stored.groupBy("day").agg(F.min(self.key), F.max(self.key))
+        writes = [_Write(day, batch_no, low, high) for day, low, high in ranges.collect()]
+        for write in writes:
+            filesystem.rename(self.spark, f"{staged}/day={write.day}", f"{self.folder}/{write.path}")
+        return writes
 
 
-@dataclass(frozen=True)
-class SnapshotTable:
-    """A small table that each batch replaces as a whole."""
+@dataclass
+class RunningCounts:
+    """A small table of counts to which each batch adds. ``schema`` has the keys and then the count.
+
+    The stored rows name the last batch that they include, so a batch that is delivered again is skipped.
+    """
 
     spark: SparkSession
     folder: str
     schema: str
     initial_rows: Sequence[Sequence[object]] = ()
-
-    def replace(self, rows: DataFrame) -> None:
-        """Publish ``rows``, which may derive from the current ones."""
-        publish_table(rows.repartition(1), self.folder)
+    _last_written: str | None = field(default=None, init=False)
+
+    def add(self, counts: DataFrame, batch_no: int) -> None:
+        """Publish the sums of the stored counts and a batch's."""
+        stored = self._stored()
+        if stored.where(F.col("batch") >= batch_no).isEmpty():
+            *keys, count, _ = stored.columns
+            sums = stored.drop("batch").unionByName(counts).groupBy(*keys).agg(F.sum(count).alias(count))
+            with new_version(self.spark, self.folder, self._last_written) as path:
+                sums.withColumn("batch", F.lit(batch_no).cast("bigint")).repartition(1).write.parquet(path)
+            self._last_written = path
 
     def read(self) -> DataFrame:
-        """The current rows, which before the first batch are the initial ones."""
-        if not is_published(self.spark, self.folder):
-            return local_table(self.spark, self.initial_rows, self.schema)
-        return self.spark.read.schema(self.schema).parquet(current_version(self.spark, self.folder))
+        """The current counts, which before the first batch are the initial ones."""
+        return self._stored().drop("batch")
+
+    def _stored(self) -> DataFrame:
+        schema = f"{self.schema}, batch bigint"
+        if not self._last_written and not is_published(self.spark, self.folder):
+            return local_table(self.spark, ((*row, None) for row in self.initial_rows), schema)
+        return self.spark.read.schema(schema).parquet(self._last_written or current_version(self.spark, self.folder))
 
 
 def _stage(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> str:
