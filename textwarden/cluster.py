@@ -121,6 +121,8 @@ def map_cogroups(
         # Timestamps arrive in the session's time zone but have to go back in UTC.
         return function(left_rows, right_rows).cast(declared)
 
+    # Spark confuses the columns of two sides that derive from one table, unless one side has aliases of its own.
+    right = right.select(*(F.col(name).alias(name) for name in right.columns))
     return left.groupBy(*key).cogroup(right.groupBy(*key)).applyInArrow(apply, schema)
 
 
@@ -144,5 +146,5 @@ def _modules(folder: Traversable, path: str) -> Iterator[tuple[str, Traversable]
     for entry in folder.iterdir():
         if entry.is_dir():
             yield from _modules(entry, f"{path}/{entry.name}")
-        elif entry.name.endswith(".py"):
+        elif entry.name.endswith(".py") and not entry.name.endswith("_sql.py"):
             yield f"{path}/{entry.name}", entry

@@ -1,9 +1,9 @@
 """One vector per text, as the mean of its word vectors."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Self
 
 import numpy as np
@@ -23,7 +23,8 @@ BYTES_PER_NUMBER = 4 + 8
 # A table above that size is joined to the texts in chunks of this many rows, a power of two.
 CHUNK_ROWS = 1024
 
-SentenceModel = Callable[[Sequence[str]], np.ndarray]
+# Turns a batch of texts into vectors, given the vectors of at least the tokens that they use.
+Pooling = Callable[["Lookup", pa.Array], SparseRows]
 
 
 class TextEncoder(ABC):
@@ -60,20 +61,17 @@ class WordVectors(TextEncoder):
         )
         size = table.agg(F.sum(F.octet_length("token") + BYTES_PER_NUMBER * width)).first()[0] or 0
         context = table.sparkSession.sparkContext
-        self._lookup = context.broadcast(_Lookup.of(self._table.toArrow(), width)) if size <= max_bytes else None
+        self._lookup = context.broadcast(Lookup.of(self._table.toArrow(), width)) if size <= max_bytes else None
 
     def block(self, rows: DataFrame, text: Column | str) -> tuple[DataFrame, Block]:
-        lookup, unit_length = self._lookup, self.unit_length
+        lookup, pooling = self._lookup, self.pooling()
         if lookup is None:
             return self._joined(rows, text), numbers_block("_embedding", self.width)
-        return rows, Block(text, lambda texts: lookup.value.means(texts, unit_length), dense=True)
+        return rows, Block(text, lambda texts: pooling(lookup.value, texts), dense=True)
 
-    def as_model(self) -> SentenceModel | None:
-        """The table as a sentence model that runs on any executor, or None if it is too large to broadcast."""
-        lookup, unit_length = self._lookup, self.unit_length
-        if lookup is None:
-            return None
-        return lambda texts: lookup.value.means(pa.array(texts, pa.string()), unit_length).to_dense()
+    def pooling(self) -> Pooling:
+        """The function that runs on the executors, whichever way the vectors get there."""
+        return partial(Lookup.means, unit_length=self.unit_length)
 
     def _joined(self, rows: DataFrame, text: Column | str) -> DataFrame:
         """Bring each chunk of rows together with the vectors of the tokens that it uses.
@@ -81,23 +79,22 @@ class WordVectors(TextEncoder):
         A vector travels once per chunk instead of once per occurrence, so the most frequent word is no heavier a join
         key than the thousands of others that every chunk holds.
         """
-        width, unit_length = self.width, self.unit_length
+        width, pooling = self.width, self.pooling()
 
         def pool(chunk: pa.Table, vectors: pa.Table) -> pa.Table:
-            means = _Lookup.of(vectors, width).means(chunk["_text"].combine_chunks(), unit_length)
+            means = pooling(Lookup.of(vectors, width), chunk["_text"].combine_chunks())
             return chunk.drop_columns(["_chunk", "_text"]).append_column("_embedding", means.value_lists())
 
         chunk_no = F.shiftright(F.monotonically_increasing_id(), CHUNK_ROWS.bit_length() - 1)
         chunks = materialise(rows.withColumns({"_chunk": chunk_no, "_text": F.coalesce(text, F.lit(""))}))
-        # The alias gives this side a key of its own, as the two sides of a cogroup must have.
-        used = chunks.select(F.col("_chunk").alias("_chunk"), F.explode(F.split("_text", " ")).alias("token"))
+        used = chunks.select("_chunk", F.explode(F.split("_text", " ")).alias("token"))
         vectors = used.distinct().join(self._table.hint("merge"), "token")
         schema = rows.withColumn("_embedding", F.lit(None).cast("array<double>")).schema
         return map_cogroups(chunks, vectors, ["_chunk"], pool, schema)
 
 
 @dataclass(frozen=True)
-class _Lookup:
+class Lookup:
     """Word vectors in memory, as they are stored, in token order."""
 
     tokens: pa.Array
@@ -113,6 +110,14 @@ class _Lookup:
     def vectors(self) -> np.ndarray:
         return self.stored.astype(float)
 
+    @cached_property
+    def _rows(self) -> dict[str, int]:
+        return {token: row for row, token in enumerate(self.tokens.to_pylist())}
+
+    def of_words(self, text: str) -> np.ndarray:
+        """The vectors of a text's known words, in their order."""
+        return self.vectors[[self._rows[word] for word in text.split() if word in self._rows]]
+
     def means(self, texts: pa.Array, unit_length: bool) -> SparseRows:
         counts = count_known(texts, self.tokens)
         sums = counts.dot(self.vectors)

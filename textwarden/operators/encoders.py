@@ -1,18 +1,31 @@
-"""Batch inference with a pretrained sentence encoder, loaded once per Python worker."""
+"""Batch inference with pretrained sentence encoders.
+
+Such a model reads only so many tokens, so a longer text is encoded in passages, which are averaged by their length.
+No part of it is lost. The result has length 1, or is zeros for an empty text.
+"""
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from textwarden.operators.embeddings import SentenceModel, TextEncoder
+from textwarden.operators.embeddings import Lookup, Pooling, TextEncoder, WordVectors
 from textwarden.operators.features import Block
 from textwarden.operators.sparse import SparseRows
 
+SentenceModel = Callable[[Sequence[str]], np.ndarray]
+
+BATCH_SIZE = 64
+
+# The matrices of an attention layer. They travel with every task, so together they may hold only so many numbers.
+ATTENTION_MATRICES = ("position", "query", "key", "value", "output")
+MAX_ATTENTION_WEIGHTS = 8_000_000
+
 # The model that this worker process loaded last, under the identity of its encoder.
 _loaded: dict[uuid.UUID, SentenceModel] = {}
 
@@ -21,15 +34,13 @@ _loaded: dict[uuid.UUID, SentenceModel] = {}
 class PretrainedEncoder(TextEncoder):
     """Unit-length vectors from any model that maps a list of texts to a matrix with ``width`` columns.
 
-    ``load`` runs on the executors and returns that model. Such models read only so many tokens, so a longer text is
-    encoded in passages of ``passage_words`` words, which are averaged by their length. No part of it is lost.
-    An empty text gives zeros.
+    ``load`` runs once in each Python worker and returns that model.
     """
 
     name: str
     load: Callable[[], SentenceModel]
     width: int
-    batch_size: int = 64
+    batch_size: int = BATCH_SIZE
     passage_words: int = 128
     _identity: uuid.UUID = field(default_factory=uuid.uuid4, init=False, repr=False)
 
@@ -37,23 +48,7 @@ class PretrainedEncoder(TextEncoder):
         return rows, Block(text, self._encode, dense=True)
 
     def _encode(self, texts: pa.Array) -> SparseRows:
-        passages = []
-        for row, text in enumerate(texts.fill_null("").to_pylist()):
-            words = text.split()
-            for start in range(0, len(words), self.passage_words):
-                passage = words[start : start + self.passage_words]
-                passages.append((len(passage), row, " ".join(passage)))
-        # A model pads a batch to its longest text, so passages of like length go together.
-        passages.sort(key=lambda passage: passage[0])
-        sums = np.zeros((len(texts), self.width))
-        for start in range(0, len(passages), self.batch_size):
-            lengths, rows, batch = zip(*passages[start : start + self.batch_size])
-            vectors = np.asarray(self._model()(list(batch)), float)
-            if vectors.shape != (len(batch), self.width):
-                raise ValueError(f"the encoder gave shape {vectors.shape}, not {(len(batch), self.width)}")
-            for row, length, vector in zip(rows, lengths, vectors):
-                sums[row] += length * vector
-        return SparseRows.from_dense(sums).unit_length()
+        return _by_passages(self._model(), texts, self.width, self.passage_words, self.batch_size)
 
     def _model(self) -> SentenceModel:
         if self._identity not in _loaded:
@@ -62,7 +57,66 @@ class PretrainedEncoder(TextEncoder):
         return _loaded[self._identity]
 
 
-def sentence_transformer(model: str, width: int, batch_size: int = 64) -> PretrainedEncoder:
+class AttentionEncoder(WordVectors):
+    """A sentence encoder given as tables: word vectors, and ``units`` with the rows of one self-attention layer.
+
+    A token's input is its word vector plus its position's. The layer's output is added to that, and a passage is the
+    mean of its tokens. Unknown words are skipped. Word vectors are broadcast or joined as for ``WordVectors``.
+    """
+
+    name = "attention over word vectors"
+
+    def __init__(self, table: DataFrame, units: DataFrame, width: int, **options: int):
+        super().__init__(table, width, unit_length=True, **options)
+        if (units.agg(F.sum(F.size("weights"))).first()[0] or 0) > MAX_ATTENTION_WEIGHTS:
+            raise ValueError(f"the encoder has more than {MAX_ATTENTION_WEIGHTS:,} weights")
+        rows = units.select("matrix", "unit", "weights").toArrow().sort_by("unit").to_pandas()
+        self._matrices = {name: np.stack(part["weights"]) for name, part in rows.groupby("matrix")}
+        if missing := set(ATTENTION_MATRICES).difference(self._matrices):
+            raise ValueError(f"the encoder lacks the matrices {sorted(missing)}")
+
+    def pooling(self) -> Pooling:
+        return partial(_pool_by_attention, self._matrices)
+
+
+def _pool_by_attention(matrices: Mapping[str, np.ndarray], lookup: Lookup, texts: pa.Array) -> SparseRows:
+    position, query, key, value, output = (matrices[name] for name in ATTENTION_MATRICES)
+
+    def attend(passage: str) -> np.ndarray:
+        words = lookup.of_words(passage)
+        if not len(words):
+            return np.zeros(position.shape[1])
+        inputs = words + position[: len(words)]
+        scores = (inputs @ query.T) @ (key @ inputs.T) / np.sqrt(len(key))
+        weights = np.exp(scores - scores.max(axis=1, keepdims=True))
+        # What follows the softmax is linear, so the mean over the tokens can be taken first.
+        attended = (weights / weights.sum(axis=1, keepdims=True)).mean(axis=0) @ inputs
+        return inputs.mean(axis=0) + output @ (value @ attended)
+
+    return _by_passages(lambda batch: list(map(attend, batch)), texts, position.shape[1], len(position), BATCH_SIZE)
+
+
+def _by_passages(model: SentenceModel, texts: pa.Array, width: int, passage_words: int, batch_size: int) -> SparseRows:
+    passages = []
+    for row, text in enumerate(texts.fill_null("").to_pylist()):
+        words = text.split()
+        for start in range(0, len(words), passage_words):
+            passage = words[start : start + passage_words]
+            passages.append((len(passage), row, " ".join(passage)))
+    # A model pads a batch to its longest text, so passages of like length go together.
+    passages.sort(key=lambda passage: passage[0])
+    sums = np.zeros((len(texts), width))
+    for start in range(0, len(passages), batch_size):
+        lengths, rows, batch = zip(*passages[start : start + batch_size])
+        vectors = np.asarray(model(list(batch)), float)
+        if vectors.shape != (len(batch), width):
+            raise ValueError(f"the encoder gave shape {vectors.shape}, not {(len(batch), width)}")
+        for row, length, vector in zip(rows, lengths, vectors):
+            sums[row] += length * vector
+    return SparseRows.from_dense(sums).unit_length()
+
+
+def sentence_transformer(model: str, width: int, batch_size: int = BATCH_SIZE) -> PretrainedEncoder:
     """An encoder from the ``sentence-transformers`` package, which must be installed on the executors.
 
     ``model`` is a name or a path that every executor can resolve.

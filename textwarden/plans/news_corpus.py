@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.cluster import fresh_folder, spread
-from textwarden.detectors.news import NewsFeaturiser, read_encoder
+from textwarden.detectors.news import SENTENCE_WIDTH, NewsFeaturiser
 from textwarden.functions.cleaning import clean_news
 from textwarden.functions.text import join_title, or_empty, strip_dateline
 from textwarden.operators.embeddings import TextEncoder
-from textwarden.operators.encoders import PretrainedEncoder
+from textwarden.operators.encoders import AttentionEncoder
 from textwarden.operators.features import dense_values
 from textwarden.operators.ordering import shuffle
 from textwarden.operators.sampling import split_side
@@ -99,10 +99,9 @@ def news_embeddings_pretrained(
 ) -> DataFrame:
     """Encode each article, passage by passage and in batches, with a pretrained sentence model of your own.
 
-    Without ``encoder``, the data folder's ``encoder_vectors`` stand in for that model.
+    Without ``encoder``, it is the one in the data folder's ``encoder_vectors`` and ``encoder_units``.
     """
     if encoder is None:
-        vectors = read_encoder(spark, data_dir)
-        model = vectors.as_model()
-        encoder = PretrainedEncoder("word vectors by passage", lambda: model, vectors.width) if model else vectors
+        vectors, units = (read_table(spark, data_dir, name) for name in ("encoder_vectors", "encoder_units"))
+        encoder = AttentionEncoder(vectors, units, SENTENCE_WIDTH)
     return news_embeddings(spark, data_dir, output_dir, encoder)
