@@ -7,6 +7,9 @@ from typing import Self
 import numpy as np
 import pyarrow as pa
 
+# A product gathers about this many numbers at a time, which then stay in the processor's cache.
+_NUMBERS_AT_ONCE = 1 << 16
+
 
 @dataclass(frozen=True)
 class SparseRows:
@@ -129,9 +132,14 @@ class SparseRows:
         """The product with a matrix, taken row by row so that equal rows give equal bits in any batch."""
         if len(self.values) == len(self) * self.width:
             return row_products(self.to_dense(), matrix)
-        product = np.empty((len(self), matrix.shape[1]))
-        for row, (start, stop) in enumerate(zip(self.offsets.tolist(), self.offsets[1:].tolist())):
-            product[row] = self.values[start:stop] @ matrix.take(self.slots[start:stop], axis=0)
+        product, lengths = np.zeros((len(self), matrix.shape[1])), np.diff(self.offsets)
+        # Rows with the same number of entries are stacked, and multiplied in one call.
+        for length in np.unique(lengths[lengths > 0]):
+            alike, step = np.flatnonzero(lengths == length), max(_NUMBERS_AT_ONCE // (length * matrix.shape[1]), 1)
+            for start in range(0, len(alike), step):
+                rows = alike[start : start + step]
+                entries = self.offsets[rows, None] + np.arange(length)
+                product[rows] = (self.values[entries][:, None, :] @ matrix.take(self.slots[entries], axis=0))[:, 0]
         return product
 
     def _lists(self, per_entry: np.ndarray) -> pa.ListArray:
