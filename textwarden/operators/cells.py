@@ -1,5 +1,6 @@
 """Cells of similar vectors, which tell a neighbour search where to look and where it need not."""
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from typing import Self
@@ -17,16 +18,19 @@ from textwarden.cluster import arrow_column, map_batches, materialise
 from textwarden.operators.ordering import SEED
 from textwarden.operators.sparse import SparseRows
 
-CELL_ROWS = 4096
 FIT_ROWS_PER_CELL = 128
 
-# With fewer cells, finding them costs more than they save. With more, the tables kept per pair of cells get large.
-MIN_CELLS, MAX_CELLS = 16, 2048
+# The centres and margins travel to every task. At width 384 this allows the cells of five billion rows.
+MAX_TABLE_BYTES = 512 * 2**20
 
-# Wider vectors are term counts or weights. Those form no tight clusters, so cells would rule out next to nothing.
-MAX_WIDTH = 2048
+# Lower bounds are taken along the lines from this many of the centres to all others.
+ANCHORS = 256
 
-_CHUNK_ROWS = 512
+# Wider vectors are term counts or weights, which form no tight clusters. They are placed by the lengths of a few groups
+# of their slots instead. Those are never further apart than the vectors are, so every lower bound still holds.
+MAX_CLUSTERED_WIDTH, SLOT_GROUPS = 2048, 16
+
+_DISTANCES_AT_ONCE = 1 << 20
 
 # Covers what floating point and the rounding of squares can do to a distance near zero.
 _SLACK = 1e-4
@@ -34,29 +38,39 @@ _SLACK = 1e-4
 
 @dataclass(frozen=True)
 class Cells:
-    """Each cell's centre and its number of members."""
+    """Each cell's centre and its number of members, for vectors of a ``width``. The first centres are anchors."""
 
     centres: np.ndarray
     sizes: np.ndarray
+    width: int
+    anchors: int
 
     @classmethod
-    def assign(cls, rows: DataFrame, width: int, cell_rows: int = CELL_ROWS) -> tuple[Self, DataFrame]:
-        """Cluster ``features`` by k-means, and store the rows with their ``_cell``. A small table is one cell."""
+    def assign(cls, rows: DataFrame, width: int, min_rows: int) -> tuple[Self, DataFrame]:
+        """Cluster ``features`` by k-means, and store the rows with their ``_cell``.
+
+        There are as many cells as the square root of the rows, or fewer if they would average under ``min_rows``.
+        """
         rows = materialise(rows)
-        size = rows.count()
-        count = min(size // cell_rows, MAX_CELLS)
-        if count < MIN_CELLS or not 0 < width <= MAX_WIDTH:
-            return cls(np.zeros((1, width)), np.array([size])), rows.withColumn("_cell", F.lit(0))
+        size, dimensions = rows.count(), width if width <= MAX_CLUSTERED_WIDTH else SLOT_GROUPS
+        count = min(math.isqrt(size), size // min_rows, MAX_TABLE_BYTES // (8 * (dimensions + 2 * ANCHORS)))
+        if count < 2 or not width:
+            return cls(np.zeros((1, dimensions)), np.array([size]), width, 1), rows.withColumn("_cell", F.lit(0))
+
+        def place(vectors: pa.Array) -> pa.Array:
+            return SparseRows.from_dense(_places(SparseRows.from_vectors(vectors, width))).to_vectors(dense=True)
 
         # The centres only steer the search, so a sample is enough to place them.
-        seeds = materialise(rows.select("features").sample(min(1.0, count * FIT_ROWS_PER_CELL / size), SEED))
+        seeds = rows.sample(min(1.0, count * FIT_ROWS_PER_CELL / size), SEED)
+        seeds = materialise(seeds.select(arrow_column(place, VectorUDT(), "features").alias("features")))
         centres = np.array(KMeans(k=count, maxIter=8, initMode="random", seed=SEED).fit(seeds).clusterCenters())
 
         def cell(vectors: pa.Array) -> pa.Array:
-            return pa.array(np.concatenate([part.argmin(axis=1) for part in _to_centres(vectors, centres)]), pa.int32())
+            nearest = [squares.argmin(axis=1) for _, squares in _to_centres(vectors, width, centres)]
+            return pa.array(np.concatenate(nearest), pa.int32())
 
         members = materialise(rows.withColumn("_cell", arrow_column(cell, "int", "features")))
-        return cls(centres, rows_per_cell(members, len(centres))), members
+        return cls(centres, rows_per_cell(members, len(centres)), width, min(len(centres), ANCHORS)), members
 
     def __len__(self) -> int:
         return len(self.centres)
@@ -70,16 +84,17 @@ class Cells:
     def others_within(self, reach: Column, members: DataFrame, probes: int, k: int) -> Column:
         """The cells beyond ``nearest`` in which one of ``members`` could lie within ``reach`` of a row.
 
-        Take the line from the row's nearest centre to another cell's centre. No member of that cell is closer to the
+        Take the line from the row's nearest anchor to another cell's centre. No member of that cell is closer to the
         row than the gap, along this line, between the row and the cell's first member.
         """
         margins = self._margins(members)
-        spans = 2 * np.sqrt(_squared_distances(self.centres, self.centres))
+        spans = 2 * np.sqrt(_squared_distances(self.centres, self.centres[: self.anchors]))
 
         def could_hold(order: np.ndarray, squares: np.ndarray, reach: np.ndarray) -> np.ndarray:
-            home = order[:, :1]
-            scaled_gaps = margins[order, home] + squares - squares[:, :1]
-            within_reach = scaled_gaps <= spans[order, home] * (reach[:, None] + _SLACK) + _SLACK
+            first_anchor = (order < self.anchors).argmax(axis=1, keepdims=True)
+            anchor, to_anchor = (np.take_along_axis(values, first_anchor, axis=1) for values in (order, squares))
+            scaled_gaps = margins[order, anchor] + squares - to_anchor
+            within_reach = scaled_gaps <= spans[order, anchor] * (reach[:, None] + _SLACK) + _SLACK
             return within_reach & ~self._is_probed(order, probes, k)
 
         return self._route(could_hold, reach)
@@ -93,29 +108,31 @@ class Cells:
 
         def cells(vectors: pa.Array, reaches: pa.Array) -> pa.Array:
             lists = []
-            for number, squares in enumerate(_to_centres(vectors, self.centres)):
+            for rows, squares in _to_centres(vectors, self.width, self.centres):
                 order = squares.argsort(axis=1, kind="stable").astype(np.int32)
-                chosen = choose(order, np.sort(squares), reaches.slice(number * _CHUNK_ROWS, _CHUNK_ROWS).to_numpy())
+                chosen = choose(order, np.sort(squares), reaches[rows].to_numpy())
                 lists.append(pa.ListArray.from_arrays(np.append(0, chosen.sum(axis=1).cumsum()), order[chosen]))
             return pa.concat_arrays(lists)
 
         return arrow_column(cells, "array<int>", "features", reach)
 
     def _margins(self, members: DataFrame) -> np.ndarray:
-        """At ``[j, i]``, the least that the squared distance of a member of cell j grows from centre j to centre i."""
+        """At ``[j, i]``, the least that the squared distance of a member of cell j grows from centre j to anchor i."""
+        shape = len(self), self.anchors
 
         def lowest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            found = np.full((len(self), len(self)), np.inf)
+            found = np.full(shape, np.inf)
             for batch in batches:
-                for number, squares in enumerate(_to_centres(batch["features"], self.centres)):
-                    own = batch["_cell"].slice(number * _CHUNK_ROWS, _CHUNK_ROWS).to_numpy()
-                    np.minimum.at(found, own, squares - np.take_along_axis(squares, own[:, None], axis=1))
+                for rows, squares in _to_centres(batch["features"], self.width, self.centres):
+                    own = batch["_cell"][rows].to_numpy()
+                    to_own = np.take_along_axis(squares, own[:, None], axis=1)
+                    np.minimum.at(found, own, squares[:, : self.anchors] - to_own)
             seen = np.flatnonzero(np.isfinite(found[:, 0]))
             yield pa.record_batch({"cell": seen, "margins": SparseRows.from_dense(found[seen]).to_vectors(dense=True)})
 
         schema = StructType().add("cell", "long").add("margins", VectorUDT())
         per_task = map_batches(members.select("_cell", "features"), lowest, schema)
-        margins = np.full((len(self), len(self)), np.inf)
+        margins = np.full(shape, np.inf)
         for cell, vector in per_task.groupBy("cell").agg(Summarizer.min(F.col("margins"))).collect():
             margins[cell] = vector.toArray()
         return margins
@@ -127,10 +144,19 @@ def rows_per_cell(rows: DataFrame, cells: int) -> np.ndarray:
     return np.array([counts.get(cell, 0) for cell in range(cells)])
 
 
-def _to_centres(vectors: pa.Array, centres: np.ndarray) -> Iterator[np.ndarray]:
-    """The squared distances from the vectors to the centres, a chunk of rows at a time."""
-    for chunk in SparseRows.from_vectors(vectors, centres.shape[1]).chunks(_CHUNK_ROWS):
-        yield _squared_distances(chunk.to_dense(), centres)
+def _places(rows: SparseRows) -> np.ndarray:
+    """Where some vectors lie in the space of the centres."""
+    if rows.width <= MAX_CLUSTERED_WIDTH:
+        return rows.to_dense()
+    groups = rows.rows() * SLOT_GROUPS + rows.slots % SLOT_GROUPS
+    return np.sqrt(np.bincount(groups, rows.values**2, len(rows) * SLOT_GROUPS)).reshape(-1, SLOT_GROUPS)
+
+
+def _to_centres(vectors: pa.Array, width: int, centres: np.ndarray) -> Iterator[tuple[slice, np.ndarray]]:
+    """Chunks of the rows, each with the squared distances from its vectors to the centres."""
+    height = max(_DISTANCES_AT_ONCE // max(centres.shape), 1)
+    for number, chunk in enumerate(SparseRows.from_vectors(vectors, width).chunks(height)):
+        yield slice(number * height, (number + 1) * height), _squared_distances(_places(chunk), centres)
 
 
 def _squared_distances(left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -2,7 +2,7 @@
 
 The candidates are grouped into cells. A query first visits the cells with the nearest centres, and the approximate
 search stops there. The exact search goes on to every cell that could still hold something nearer. How much that
-saves depends on the data: on vectors without clusters, such as term counts, it has to measure every distance.
+saves depends on the data: on vectors of one length without clusters it has to measure every distance.
 
 Neither table is broadcast or collected, and pairs never become rows. The members and the visitors of a cell are
 salted into tiles of bounded size, so a crowded cell spreads over many tasks, and a tile hands on only k rows a query.
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from textwarden.cluster import map_cogroups, materialise
-from textwarden.operators.cells import CELL_ROWS, Cells, rows_per_cell
+from textwarden.operators.cells import Cells, rows_per_cell
 from textwarden.operators.ordering import random_key
 from textwarden.operators.sampling import sample
 from textwarden.operators.sparse import SparseRows
@@ -28,6 +28,9 @@ from textwarden.operators.sparse import SparseRows
 # Squared distances are compared to this many decimals, so that copies of a vector tie exactly.
 DECIMALS = 9
 
+# The exact search sends a query to many cells. With fewer rows in a cell, that costs more than the distances it saves.
+CELL_ROWS = 4096
+
 # The exact search visits this many cells to get a first bound on each query's distances.
 FIRST_PROBES = 2
 
@@ -104,11 +107,13 @@ class NeighbourIndex:
     def build(
         cls, candidates: DataFrame, identity: Sequence[str], width: int, k: int, cell_rows: int = CELL_ROWS
     ) -> Self:
-        """Index ``candidates``, whose ``identity`` columns are unique together."""
+        """Index ``candidates``, whose ``identity`` columns are unique together.
+
+        Cells average at least ``cell_rows`` rows. The approximate search visits few cells, and does best with 1.
+        """
         # Only the first k copies of a vector can ever be among the k nearest. Spark drops the others before it
         # shuffles, so a text that was copied a billion times makes neither a hot key nor a crowded cell.
-        fingerprint = [random_key(["features"], half) for half in ("high 64 bits", "low 64 bits")]
-        copies = Window.partitionBy(*fingerprint).orderBy(*identity)
+        copies = Window.partitionBy(_fingerprint()).orderBy(*identity)
         reachable = candidates.withColumn("_copy", F.row_number().over(copies)).where(F.col("_copy") <= k).drop("_copy")
         cells, members = Cells.assign(reachable, width, cell_rows)
         return cls(members, identity, cells, k)
@@ -116,7 +121,7 @@ class NeighbourIndex:
     @property
     def width(self) -> int:
         """The number of slots in a vector."""
-        return self.cells.centres.shape[1]
+        return self.cells.width
 
     @property
     def candidates(self) -> DataFrame:
@@ -124,11 +129,16 @@ class NeighbourIndex:
         return self.members.drop("_cell")
 
     def search(self, queries: DataFrame, key: str) -> DataFrame:
-        """The exact nearest candidates of each query."""
+        """The exact nearest candidates of each query. Queries with equal vectors are searched once."""
+        queries = materialise(queries.select(key, "features", _fingerprint().alias("_vector")))
+        found = self._search_exactly(queries.dropDuplicates(["_vector"]), "_vector")
+        return queries.select(key, "_vector").join(materialise(found), "_vector").drop("_vector")
+
+    def _search_exactly(self, queries: DataFrame, key: str) -> DataFrame:
         first_cells = self.cells.nearest(FIRST_PROBES, self.k)
         routed = materialise(queries.select(key, "features", first_cells.alias("_cells")))
         found = self._ranked(self._visit(routed, key), key)
-        if len(self.cells) > 1:
+        if len(self.cells) > FIRST_PROBES:
             found = materialise(found)
             reaches = found.groupBy(key).agg(F.max("distance").alias("_reach"))
             other_cells = self.cells.others_within(F.col("_reach"), self.members, FIRST_PROBES, self.k)
@@ -177,6 +187,10 @@ class NeighbourIndex:
         return found.select(key, rank.alias("rank"), *others).where(F.col("rank") <= self.k)
 
 
+def _fingerprint() -> Column:
+    return F.struct(*(random_key(["features"], half) for half in ("high 64 bits", "low 64 bits")))
+
+
 def _search_tile(queries: pa.Table, members: pa.Table, identity: Sequence[str], width: int, k: int) -> pa.Table:
     members = members.sort_by([(name, "ascending") for name in identity])
     k = min(k, members.num_rows)
