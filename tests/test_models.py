@@ -103,6 +103,36 @@ def test_a_network_learns_what_no_line_separates(spark):
     assert holdout.trial(NetworkLearner(hidden=(32, 16), max_epochs=60)).result.accuracy > 0.95
 
 
+def test_a_network_trains_on_every_row(spark):
+    # Each row has a slot of its own, so without a penalty that slot's weights move only if the row is trained on.
+    rows = vector_table(spark, np.eye(300), np.arange(300) % 2, sparse=True)
+    network = NetworkLearner(hidden=(32,), max_epochs=1, l2_penalty=0).fit(TrainingSet.of(rows, ["id"], 300))
+    sizes = (300, 32, 1)
+    initial = network_training._layers(network_training._initial_parameters(sizes, 42), sizes)
+    assert (network.layers[0].weights != initial[0].weights).any(axis=1).all()
+
+
+def test_a_forest_has_its_trees_and_seed_and_only_its_depth_limits_it(spark):
+    random = np.random.default_rng(6)
+    train = TrainingSet.of(vector_table(spark, random.random((8000, 4)), random.integers(2, size=8000)), ["id"], 4)
+    shallow, deep = (ForestLearner(trees=3, max_depth=depth).fit(train).model for depth in (4, 30))
+    assert [tree.depth for tree in shallow.trees] == [4, 4, 4]
+    assert (deep.getNumTrees, deep.getSeed(), deep.getMaxBins()) == (3, 42, 32)
+    assert all(tree.numNodes > 2 * 1024 for tree in deep.trees)
+
+
+def test_a_bound_on_the_fit_keeps_the_class_shares_and_every_row_of_both_sides(spark):
+    matrix, labels = blobs()
+    holdout = Holdout.of(vector_table(spark, matrix, labels), ["id"], every_fourth_row(), 4, max_train_rows=90)
+    fitted = holdout.train.rows.select("id", "label").toPandas()
+    assert len(fitted) == 90 and (fitted["id"] % 4 != 0).all()
+    assert fitted["label"].sum() == round(labels[np.arange(600) % 4 != 0].sum() / 5)
+    trial = holdout.trial(LEARNERS["forest"])
+    assert (trial.result.n_train, trial.result.n_test) == (450, 150)
+    predictions = holdout.predictions(trial.classifier).toPandas()
+    assert (len(predictions), predictions["probability"].count()) == (600, 150)
+
+
 def test_backpropagation_matches_finite_differences():
     (matrix, labels), sizes, penalty = blobs(20), (4, 5, 3, 1), 0.1
     settings, scaler = NetworkLearner(sizes[1:-1], max_epochs=1, l2_penalty=penalty), Scaler.identity(4)
@@ -114,7 +144,7 @@ def test_backpropagation_matches_finite_differences():
         return ((np.logaddexp(0, log_odds) - labels * log_odds).sum() + penalty * squares / 2) / len(labels)
 
     point = network_training._initial_parameters(sizes, seed=0).astype(float)
-    gradient = network_training._LocalTraining(settings, sizes, scaler, 1, False)._gradient(point, matrix, labels)
+    gradient = network_training._LocalTraining(settings, sizes, scaler, 1)._gradient(point, matrix, labels)
     slopes = [(loss(point + step) - loss(point - step)) / 2e-6 for step in 1e-6 * np.eye(len(point))]
     np.testing.assert_allclose(gradient, slopes, atol=1e-7)
 

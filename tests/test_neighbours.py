@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, vector_table
+from tests.support import vector_table
+from textwarden.operators import cells
 from textwarden.operators.neighbours import MAX_TILE_ROWS, NeighbourIndex, Tiles
 from textwarden.plans.news_models import news_nearest_neighbours, news_nearest_neighbours_approx
 
@@ -55,6 +56,15 @@ def test_the_exact_search_finds_the_nearest_with_ties_to_the_lower_id(spark, poi
     np.testing.assert_allclose(distances, np.sort(expected)[:, :5], atol=1e-8)
 
 
+def test_wide_vectors_and_more_cells_than_anchors_keep_the_search_exact(spark, monkeypatch):
+    monkeypatch.setattr(cells, "ANCHORS", 4)
+    candidates, queries = (np.pad(counts(*size), [(0, 0), (0, 2000)]) for size in ((900, 1), (100, 2)))
+    index, rows = index_and_queries(spark, candidates, queries, cell_rows=1)
+    assert (*index.cells.centres.shape, index.cells.anchors) == (30, cells.SLOT_GROUPS, 4)
+    ids, _ = as_matrices(index.search(rows, "query"), 5)
+    np.testing.assert_array_equal(ids, all_distances(queries, candidates).argsort(kind="stable")[:, :5])
+
+
 def test_only_the_first_k_copies_of_a_vector_are_indexed(spark):
     index, _ = index_and_queries(spark, np.array([[1.0], [2.0]] * 50), np.ones((1, 1)), k=2)
     assert sorted(row.id for row in index.candidates.collect()) == [0, 1, 2, 3]
@@ -98,5 +108,12 @@ def test_a_crowded_cell_is_cut_into_bounded_tiles():
     assert len(tiles) == tiles.rows[0] * tiles.columns[0] + 1
 
 
-def test_the_approximate_job_is_exact_on_a_small_corpus(spark, tiny_dir):
-    assert_same_rows(news_nearest_neighbours_approx(spark, tiny_dir), news_nearest_neighbours(spark, tiny_dir))
+def test_the_approximate_job_visits_a_part_of_the_cells_and_finds_nine_in_ten(spark, data_dir, monkeypatch):
+    exact = news_nearest_neighbours(spark, data_dir).toPandas()
+    routes, nearest = [], cells.Cells.nearest
+    monkeypatch.setattr(cells.Cells, "nearest", lambda *asked: routes.append(asked) or nearest(*asked))
+    found = news_nearest_neighbours_approx(spark, data_dir).toPandas()
+    all_cells, probes, _ = routes[-1]
+    assert len(all_cells) > 15 and probes <= len(all_cells) / 2
+    fifth = found["item_id"].map(exact.groupby("item_id")["distance"].max())
+    assert len(found) == len(exact) and (found["distance"] <= fifth + 1e-6).mean() >= 0.9

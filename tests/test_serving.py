@@ -1,6 +1,7 @@
 """Loading, checking and explaining a saved phishing model."""
 
 import math
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -17,7 +18,7 @@ from textwarden.operators.embeddings import WordVectors
 from textwarden.plans import serving
 from textwarden.plans.email_corpus_sql import MESSAGES, listed_slots
 from textwarden.plans.posts_sql import SERVED_VOCABULARY
-from textwarden.sources.store import current_version, new_version
+from textwarden.sources.store import current_version, new_version, read_published
 from textwarden.streaming.jobs import email_serve_stream
 
 # Each of these takes rows out of the served model.
@@ -37,6 +38,19 @@ def test_a_model_whose_widths_disagree_is_reported_and_scores_nothing(spark, tin
     assert not (tmp_path / "output").exists()
 
 
+def test_the_served_model_is_saved_with_its_manifest_beside_it(spark, tiny_dir, tmp_path):
+    manifest = serving.served_model_manifest(spark, tiny_dir, str(tmp_path))
+    assert_same_rows(read_published(spark, f"{tmp_path}/model/manifest"), manifest)
+    reloaded = serving.served_metrics(spark, tiny_dir, f"{tmp_path}/model")
+    assert_same_rows(reloaded, serving.served_metrics(spark, tiny_dir))
+
+
+def test_a_catalog_is_refused_if_the_vectors_have_another_width(spark, tiny_dir):
+    narrow = WordVectors(local_table(spark, [("word", [1.0])], "token string, embedding array<float>"), 1)
+    with pytest.raises(ValueError, match="3102 feature names for 3007 slots"):
+        replace(PhishingDetector.load(spark, tiny_dir).featuriser, word_vectors=narrow).catalog(spark)
+
+
 def test_an_export_scores_as_the_model_did_and_needs_all_its_parts(spark, tiny_dir, tmp_path):
     folder = str(tmp_path)
     PhishingDetector.load(spark, tiny_dir).export(spark, folder)

@@ -4,7 +4,7 @@ import argparse
 import importlib
 import inspect
 import pkgutil
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import SparkSession
 
@@ -18,6 +18,13 @@ _OPTIONS = {
     "output_dir": {"help": "folder for the job's tables and model (default: a new one in spark.checkpoint.dir)"},
     "model_dir": {"help": "an exported model to use"},
     "models": {"nargs": "+", "metavar": "NAME", "help": "compare only these models, such as 'Random Forest'"},
+    "max_train_rows": {"type": int, "metavar": "N", "help": "fit on at most N labelled rows (default: %(default)s)"},
+    "opening_characters": {
+        "type": int,
+        "metavar": "N",
+        "help": "average word vectors over a body's first N characters, or with 0 over all (default: %(default)s)",
+    },
+    "tokenizer_dir": {"help": "folder with the vocabulary files (default: the one in TOKENIZER_DIR)"},
     "watch_dir": {"help": "folder in which CSV files arrive"},
     "follow": {"action": "store_true", "help": "keep waiting for new files"},
     "encoder": {"nargs": 2, "metavar": ("MODEL", "WIDTH"), "help": "a sentence-transformers model and its width"},
@@ -28,13 +35,17 @@ def all_jobs() -> dict[str, Job]:
     """Every batch and streaming job, by name."""
     for package in (plans, streaming):
         for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}."):
-            importlib.import_module(module.name)
+            if not module.name.endswith("_sql"):
+                importlib.import_module(module.name)
     return dict(sorted(JOBS.items()))
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show the first rows of its result. The session comes from Spark's own configuration."""
-    options = vars(_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] | None = None) -> None:
+    """Run one of ``jobs``, by default ``all_jobs()``, and show the first rows of its result.
+
+    The session comes from Spark's own configuration.
+    """
+    options = vars(_parser(jobs or all_jobs()).parse_args(arguments))
     run, result_dir = options.pop("run"), options.pop("result_dir")
     if options.get("encoder"):
         model, width = options["encoder"]
@@ -46,16 +57,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
     result.show(truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="textwarden", description="Fake-news and phishing detection on Spark.")
+def _parser(jobs: Mapping[str, Job]) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="textwarden", description="Run a text-processing job on Spark.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, run in all_jobs().items():
+    for name, run in jobs.items():
         description = inspect.getdoc(run)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.set_defaults(run=run)
         command.add_argument("data_dir", help="folder with the input tables")
         command.add_argument("--result-dir", help="also publish the whole result as a table in this folder")
-        for parameter in inspect.signature(run).parameters:
-            if parameter in _OPTIONS:
-                command.add_argument(f"--{parameter.replace('_', '-')}", **_OPTIONS[parameter])
+        for option, parameter in inspect.signature(run).parameters.items():
+            if option in _OPTIONS:
+                command.add_argument(f"--{option.replace('_', '-')}", default=parameter.default, **_OPTIONS[option])
     return parser

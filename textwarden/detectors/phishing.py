@@ -21,10 +21,13 @@ from textwarden.sources.tables import read_stop_words, read_table
 
 WORD_VECTOR_WIDTH = 96
 
-# The word vector describes a message's opening, this many characters of its cleaned body. The model in service was
-# trained on that definition. Signals and term weights cover the whole body.
+# By default the word vector describes a message's opening, this many characters of its cleaned body, because the model
+# in service was trained on that definition. Signals and term weights always cover the whole body.
 OPENING_CHARACTERS = 1000
 
+# In place of a number of characters: the word vector covers the whole body.
+WHOLE_BODY = 0
+
 TERM_PREFIX, EMBEDDING_PREFIX = "tfidf_", "embed_dim_"
 
 SERVED_MODEL_NAME = "Neural Network (MLP)"
@@ -117,7 +120,6 @@ class FeatureLayout:
 
     def catalog(self, spark: SparkSession) -> DataFrame:
         """One row of ``slot``, ``feature`` and ``feature_type`` per slot."""
-        self.check_width(self.width)
         rows = ((slot, *described) for slot, described in enumerate(self.types.items()))
         return local_table(spark, rows, "slot int, feature string, feature_type string")
 
@@ -129,6 +131,13 @@ class EmailFeaturiser:
     stop_words: Collection[str]
     word_vectors: TextEncoder
     layout: FeatureLayout
+    opening_characters: int = OPENING_CHARACTERS
+
+    def catalog(self, spark: SparkSession) -> DataFrame:
+        """The layout's catalog, after a check that it has one name for each slot of an assembled vector."""
+        blank = local_table(spark, [("", "")], "subject string, body string")
+        self.layout.check_width(self.transform(blank).first().features.size)
+        return self.layout.catalog(spark)
 
     def transform(self, messages: DataFrame, cleaner: Cleaner = clean_email) -> DataFrame:
         """Add ``features`` to rows with ``subject`` and ``body``."""
@@ -137,8 +146,9 @@ class EmailFeaturiser:
 
     def vectorise(self, inputs: DataFrame, text: str = "cleaned_text") -> DataFrame:
         """Add ``features`` to rows that already have ``signals`` and a cleaned text."""
-        ready, opening = self.word_vectors.block(inputs, F.substring(text, 1, OPENING_CHARACTERS))
-        features = assemble(numbers_block("signals", len(SIGNAL_NAMES)), self.layout.vocabulary.tfidf(text), opening)
+        embedded = text if self.opening_characters == WHOLE_BODY else F.substring(text, 1, self.opening_characters)
+        ready, embedding = self.word_vectors.block(inputs, embedded)
+        features = assemble(numbers_block("signals", len(SIGNAL_NAMES)), self.layout.vocabulary.tfidf(text), embedding)
         return ready.select(*inputs.columns, features.alias("features"))
 
 
@@ -163,23 +173,27 @@ class PhishingDetector:
         widths that disagree fails here, before anything is scored.
         """
 
-        def fitted_parts() -> tuple[str, FeatureLayout, Scaler, Classifier]:
+        def fitted_parts() -> tuple[str, FeatureLayout, int | None, Scaler, Classifier]:
             if model_dir is None:
                 layout, scaler = FeatureLayout.from_table(read_table(spark, data_dir, "served_features"))
                 network = Network.from_units(read_table(spark, data_dir, "served_units"), scaler)
-                return SERVED_MODEL_NAME, layout, scaler, network
+                return SERVED_MODEL_NAME, layout, None, scaler, network
             exported = ExportedModel.open(spark, model_dir, ["features"])
             layout, scaler = FeatureLayout.from_table(exported.table("features"))
-            return exported.manifest.best_model, layout, scaler, exported.classifier(scaler)
+            manifest = exported.manifest
+            return manifest.best_model, layout, manifest.opening_characters, scaler, exported.classifier(scaler)
 
         loads = [fitted_parts, lambda: read_stop_words(spark, data_dir), lambda: read_word_vectors(spark, data_dir)]
-        (name, layout, scaler, classifier), stop_words, word_vectors = concurrently(spark, loads)
-        return cls(name, EmailFeaturiser(stop_words, word_vectors, layout), scaler, classifier)
+        (name, layout, opening, scaler, classifier), stop_words, word_vectors = concurrently(spark, loads)
+        opening = OPENING_CHARACTERS if opening is None else opening
+        return cls(name, EmailFeaturiser(stop_words, word_vectors, layout, opening), scaler, classifier)
 
     def export(self, spark: SparkSession, folder: str) -> None:
         """Publish classifier, vocabulary, idf, scaling and a manifest in ``folder``, in place of any earlier export."""
         features = self.featuriser.layout.to_table(spark, self.scaler)
-        export_model(folder, self.classifier, feature_counts(features, self.name), {"features": features})
+        opening = F.lit(self.featuriser.opening_characters)
+        manifest = feature_counts(features, self.name).withColumn("opening_characters", opening)
+        export_model(folder, self.classifier, manifest, {"features": features})
 
     def score(self, messages: DataFrame, cleaner: Cleaner = clean_email) -> DataFrame:
         """Add ``probability``, that of the message being phishing."""

@@ -1,6 +1,6 @@
 """The folder of an exported model: a classifier, a manifest that describes it, and any tables that it needs."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -14,7 +14,7 @@ from textwarden.models.base import Classifier
 from textwarden.models.bayes import GaussianBayes
 from textwarden.models.forest import Forest
 from textwarden.models.neighbour_vote import NeighbourVote
-from textwarden.models.network import Network
+from textwarden.models.network import Network, NetworkShape
 from textwarden.operators.scaling import Scaler
 from textwarden.sources.store import current_version, new_version
 
@@ -26,7 +26,7 @@ CLASSIFIER_KINDS: dict[str, type[Classifier]] = {
 }
 
 # The part of a manifest that loading relies on.
-_MANIFEST_SCHEMA = "best_model string, total_features int, kind string, encoder string"
+_MANIFEST_SCHEMA = "best_model string, total_features int, kind string, encoder string, opening_characters int"
 
 
 def export_model(
@@ -36,11 +36,22 @@ def export_model(
 
     ``manifest`` is one row with at least ``best_model`` and ``total_features``; ``tables`` are small.
     """
-    spark = manifest.sparkSession
     kind = next(name for name, kind in CLASSIFIER_KINDS.items() if isinstance(classifier, kind))
+    _publish(folder, kind, partial(classifier.save, manifest.sparkSession), manifest, tables)
+
+
+def export_network_units(folder: str, units: DataFrame, manifest: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+    """Like ``export_model``, for a network that is given as a table of units. It is stored as it is, unchecked."""
+    _publish(folder, "network", units.write.parquet, manifest, tables)
+
+
+def _publish(
+    folder: str, kind: str, save: Callable[[str], None], manifest: DataFrame, tables: Mapping[str, DataFrame] | None
+) -> None:
+    spark = manifest.sparkSession
     with new_version(spark, folder) as path:
         writes = [
-            partial(classifier.save, spark, f"{path}/classifier"),
+            partial(save, f"{path}/classifier"),
             partial(manifest.withColumn("kind", F.lit(kind)).write.json, f"{path}/manifest"),
             *(partial(table.coalesce(1).write.parquet, f"{path}/{name}") for name, table in (tables or {}).items()),
         ]
@@ -67,10 +78,19 @@ class ExportedModel:
         """One of the tables that were exported with the classifier."""
         return self.spark.read.parquet(f"{self.path}/{name}")
 
+    def classifier_takes(self, width: int) -> bool:
+        """Whether the stored classifier reads ``width`` slots and, if it is a network, its layers fit each other."""
+        if self.manifest.kind == "network":
+            return NetworkShape.of(self.table("classifier")).fits(width)
+        return self._load(Scaler.identity(width)).width == width
+
     def classifier(self, scaler: Scaler) -> Classifier:
         """Load the classifier, and fail unless it, the manifest and the scaler are of one width."""
-        classifier = CLASSIFIER_KINDS[self.manifest.kind].load(self.spark, f"{self.path}/classifier", scaler)
+        classifier = self._load(scaler)
         widths = {"manifest": self.manifest.total_features, "features": scaler.width, "classifier": classifier.width}
         if len(set(widths.values())) > 1:
             raise ValueError(f"the model's widths disagree: {widths}")
         return classifier
+
+    def _load(self, scaler: Scaler) -> Classifier:
+        return CLASSIFIER_KINDS[self.manifest.kind].load(self.spark, f"{self.path}/classifier", scaler)

@@ -8,7 +8,7 @@ from typing import Protocol, Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.cluster import arrow_column, materialise
@@ -43,19 +43,15 @@ class TrainingSet:
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], width: int, standardise: bool = False) -> Self:
         """Take the rows labelled 0 or 1. With ``standardise``, learners see each slot scaled over these rows."""
-        # With the classes and the width declared, Spark ML runs no jobs to find them and accepts a missing class.
-        labelled = rows.where(is_labelled()).select(
-            *(name for name in key if name != "label"),
-            F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
-            F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": width}}),
-            random_key(key, "training").alias("draw"),
-        )
+        labelled = rows.where(is_labelled())
         size = labelled.count()
-        if not size:
-            raise ValueError("there is no row labelled 0 or 1 to train on")
-        shards = max(FEWEST_SHARDS, min(size // MIN_SHARD_ROWS, SMALL_SHARDS), math.ceil(size / MAX_SHARD_ROWS))
-        stored = materialise(labelled.repartition(shards, "draw").sortWithinPartitions("draw"))
-        return cls(stored, key, size, shards, Scaler.fit(stored) if standardise else Scaler.identity(width))
+        return cls.from_stored(store_in_shards(labelled, key, width, size), key, size, width, standardise)
+
+    @classmethod
+    def from_stored(cls, stored: DataFrame, key: Sequence[str], size: int, width: int, standardise: bool) -> Self:
+        """Take ``size`` rows that ``store_in_shards`` has stored for a training set of that size."""
+        scaler = Scaler.fit(stored) if standardise else Scaler.identity(width)
+        return cls(stored, key, size, _shards_for(size), scaler)
 
     @property
     def width(self) -> int:
@@ -63,6 +59,25 @@ class TrainingSet:
         return self.scaler.width
 
 
+def store_in_shards(rows: DataFrame, key: Sequence[str], width: int, training_rows: int, *more: Column) -> DataFrame:
+    """Store key, ``label``, ``features`` and ``more``, shuffled into the shards that ``training_rows`` call for."""
+    if not training_rows:
+        raise ValueError("there is no row labelled 0 or 1 to train on")
+    # With the classes and the width declared, Spark ML runs no jobs to find them and accepts a missing class.
+    declared = rows.select(
+        *(name for name in key if name != "label"),
+        F.col("label").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+        F.col("features").alias("features", metadata={"ml_attr": {"num_attrs": width}}),
+        random_key(key, "training").alias("draw"),
+        *more,
+    )
+    return materialise(declared.repartition(_shards_for(training_rows), "draw").sortWithinPartitions("draw"))
+
+
+def _shards_for(size: int) -> int:
+    return max(FEWEST_SHARDS, min(size // MIN_SHARD_ROWS, SMALL_SHARDS), math.ceil(size / MAX_SHARD_ROWS))
+
+
 class Classifier(ABC):
     """A fitted model. It reads unscaled ``features`` and applies the scaling that it was trained with."""
 

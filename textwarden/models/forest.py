@@ -1,17 +1,14 @@
 """A random forest, grown and applied by Spark ML."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Self
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
-from textwarden import filesystem
-from textwarden.cluster import concurrently, shared_folder
-from textwarden.models.base import SMALL_SHARDS, Classifier, TrainingSet
+from textwarden.cluster import shared_folder
+from textwarden.models.base import Classifier, TrainingSet
 from textwarden.operators.ordering import SEED
 from textwarden.operators.scaling import Scaler
 
@@ -21,71 +18,46 @@ FULL_DEPTH = 30
 
 @dataclass(frozen=True)
 class Forest(Classifier):
-    """The trees of one or more Spark ML forests, with equal votes.
+    """Trees with equal votes. They need no scaler, since scaling keeps the order of a slot's values."""
 
-    Trees split on the order of a slot's values, which scaling keeps, so a forest needs no scaler.
-    """
-
-    parts: Sequence[RandomForestClassificationModel]
+    model: RandomForestClassificationModel
 
     @property
     def width(self) -> int:
-        return self.parts[0].numFeatures
+        return self.model.numFeatures
 
     def score(self, rows: DataFrame) -> DataFrame:
-        votes = [f"_votes_{number}" for number in range(len(self.parts))]
-        for part, name in zip(self.parts, votes):
-            rows = part.transform(rows, {part.rawPredictionCol: name, part.probabilityCol: "", part.predictionCol: ""})
-        for_class_1 = sum(vector_to_array(rows[name])[1] for name in votes)
-        return rows.withColumn("probability", for_class_1 / sum(part.getNumTrees for part in self.parts)).drop(*votes)
+        model = self.model
+        rows = model.transform(rows, {model.rawPredictionCol: "", model.predictionCol: ""})
+        return rows.withColumn("probability", vector_to_array(rows["probability"])[1])
 
     def save(self, spark: SparkSession, path: str) -> None:
-        paths = _part_paths(path, len(self.parts))
-        concurrently(spark, (partial(part.save, part_path) for part, part_path in zip(self.parts, paths)))
+        self.model.save(path)
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, scaler: Scaler) -> Self:
-        paths = sorted(f"{path}/{name}" for name in filesystem.list_names(spark, path))
-        if not paths or paths != _part_paths(path, len(paths)):
-            raise FileNotFoundError(f"the forest in {path} lacks a part")
-        return cls(concurrently(spark, (partial(RandomForestClassificationModel.load, part) for part in paths)))
+        return cls(RandomForestClassificationModel.load(path))
 
 
 @dataclass(frozen=True)
 class ForestLearner:
-    """Grows each tree on a bootstrap sample of all rows, trying the square root of the slots at every split.
+    """Grows each tree on a bootstrap sample of the rows, trying the square root of the slots at every split.
 
-    A leaf holds at least ``1 / max_leaves`` of the rows. That bounds the forest, which is sent to every task that
-    scores with it and would otherwise grow with the data.
+    Only its depth limits a tree, so a forest grows with its training rows. ``Holdout`` can bound those.
     """
 
     trees: int
     max_depth: int = FULL_DEPTH
-    max_leaves: int = 1024
-    bins: int = 16
     seed: int = SEED
 
     def fit(self, train: TrainingSet) -> Forest:
-        spark = train.rows.sparkSession
         # Deep trees keep each row's current node between levels, and cut that lineage in the shared folder.
-        shared_folder(spark)
-        # On a small training set the cores idle between levels, so two halves are grown side by side. A large one is
-        # grown in one piece, because each half keeps its own binned copy of the rows.
-        half = self.trees // 2 if train.shards <= SMALL_SHARDS else 0
-        sizes = [size for size in (self.trees - half, half) if size]
-        return Forest(concurrently(spark, (partial(self._grow, train, *part) for part in enumerate(sizes))))
-
-    def _grow(self, train: TrainingSet, number: int, trees: int) -> RandomForestClassificationModel:
-        return RandomForestClassifier(
-            numTrees=trees,
+        shared_folder(train.rows.sparkSession)
+        learner = RandomForestClassifier(
+            numTrees=self.trees,
             maxDepth=self.max_depth,
-            maxBins=self.bins,
-            minWeightFractionPerNode=1 / self.max_leaves,
             featureSubsetStrategy="sqrt",
             cacheNodeIds=True,
-            seed=self.seed + number,
-        ).fit(train.rows)
-
-
-def _part_paths(path: str, parts: int) -> list[str]:
-    return [f"{path}/{number + 1}-of-{parts}" for number in range(parts)]
+            seed=self.seed,
+        )
+        return Forest(learner.fit(train.rows))

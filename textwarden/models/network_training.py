@@ -26,16 +26,10 @@ from textwarden.operators.sparse import SparseRows
 # A small shard goes over its rows several times in a pass, until it has taken about this many steps.
 MIN_STEPS_PER_PASS = 20
 
-# One training row in this many measures the averaged weights instead of moving them.
-VALIDATION_EVERY = 10
-
-# Fewer rows than this cannot spare any; all of them then do both.
-MIN_ROWS_TO_HOLD_BACK = 200
-
 
 @dataclass(frozen=True)
 class NetworkLearner:
-    """Trains for at most ``max_epochs`` sweeps over the rows and returns the weights with the best validation loss.
+    """Trains for at most ``max_epochs`` sweeps over all rows and returns the weights with the lowest loss on them.
 
     It stops earlier once ``patience`` passes in a row have lowered that loss by less than ``tolerance``.
     """
@@ -53,13 +47,13 @@ class NetworkLearner:
         sizes = (train.width, *self.hidden, 1)
         steps_per_epoch = math.ceil(train.size / train.shards / self.batch_rows)
         epochs = min(math.ceil(MIN_STEPS_PER_PASS / steps_per_epoch), self.max_epochs)
-        local = _LocalTraining(self, sizes, train.scaler, epochs, hold_back=train.size >= MIN_ROWS_TO_HOLD_BACK)
+        local = _LocalTraining(self, sizes, train.scaler, epochs)
         shards = train.rows.select("draw", "label", "features")
 
         current, _ = local.run_pass(shards, _initial_parameters(sizes, self.seed), 0)
         best, best_loss, stalled = current, math.inf, 0
         for number in range(1, self.max_epochs // epochs):
-            # A pass validates the weights that it starts from, which spares a separate job for that.
+            # A pass measures the weights that it starts from, which spares a separate job for that.
             following, loss = local.run_pass(shards, current, number)
             stalled = 0 if loss < best_loss - self.tolerance else stalled + 1
             if loss < best_loss:
@@ -78,39 +72,31 @@ class _LocalTraining:
     sizes: Sequence[int]
     scaler: Scaler
     epochs: int
-    hold_back: bool
 
     def run_pass(self, shards: DataFrame, parameters: np.ndarray, number: int) -> tuple[np.ndarray, float]:
-        """The averaged new parameters, and the validation loss of the given ones."""
+        """The averaged new parameters, and the mean log loss of the given ones."""
         totals = sum_partitions(shards, partial(self._train_shard, parameters, number))
-        training_rows, validation_rows, loss = totals[:3]
-        return parameters + totals[3:] / training_rows, float(loss / max(validation_rows, 1))
+        rows, loss = totals[:2]
+        return parameters + totals[2:] / rows, float(loss / rows)
 
     def _train_shard(self, start: np.ndarray, number: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The shard's training rows, validation rows and validation loss, then its change weighted by its rows."""
+        """The shard's number of rows and their loss at the start, then its change weighted by its rows."""
         incoming = Network(_layers(start, self.sizes), self.scaler)
         optimiser = _Adam(start.copy(), self.settings.learning_rate)
         random = np.random.default_rng([self.settings.seed, number])
-        tally = np.zeros(3, np.float32)
+        tally = np.zeros(2, np.float32)
         for batch in batches:
             rows = SparseRows.from_vectors(batch["features"], self.sizes[0])
-            labels = batch["label"].to_numpy()
-            training = validation = np.arange(batch.num_rows)
-            if self.hold_back:
-                held_back = batch["draw"].to_numpy() % VALIDATION_EVERY == 0
-                training, validation = training[~held_back], validation[held_back]
-            log_odds = incoming.log_odds(rows.take(validation))
-            losses = np.logaddexp(0, log_odds) - labels[validation] * log_odds
-            tally += len(training), len(validation), losses.sum()
-            for chosen in self._mini_batches(training, random):
+            labels, log_odds = batch["label"].to_numpy(), incoming.log_odds(rows)
+            tally += len(rows), (np.logaddexp(0, log_odds) - labels * log_odds).sum()
+            for chosen in self._mini_batches(len(rows), random):
                 inputs = self.scaler.scale(rows.take(chosen), np.float32)
                 optimiser.step(self._gradient(optimiser.parameters, inputs, labels[chosen].astype(np.float32)))
         return np.concatenate([tally, (optimiser.parameters - start) * tally[0]])
 
-    def _mini_batches(self, rows: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
-        if len(rows):
-            for _ in range(self.epochs):
-                yield from np.array_split(random.permutation(rows), math.ceil(len(rows) / self.settings.batch_rows))
+    def _mini_batches(self, rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
+        for _ in range(self.epochs):
+            yield from np.array_split(random.permutation(rows), math.ceil(rows / self.settings.batch_rows))
 
     def _gradient(self, parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the batch's mean log loss and its share of the penalty, by backpropagation."""

@@ -22,6 +22,9 @@ MAX_STRATA = 100
 # Half the width of the band that is searched for the highest chosen draw, in standard deviations of its rank.
 BAND_DEVIATIONS = 5.0
 
+# The band of a table of a trillion rows is smaller than this.
+MAX_BAND_ROWS = 10_000_000
+
 _LOWEST_DRAW, _HIGHEST_DRAW = -(2**63), 2**63 - 1
 
 
@@ -42,13 +45,19 @@ def split_side(
     return F.when(chosen, TEST).otherwise(TRAIN).alias("side")
 
 
-def sample(rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED) -> DataFrame:
-    """Exactly ``size`` different rows, or all if there are fewer, each as likely as any other."""
+def sample(
+    rows: DataFrame, key: Sequence[str], size: int, seed: int = SEED, stratify_by: str | None = None
+) -> DataFrame:
+    """Exactly ``size`` different rows, or all if there are fewer, each as likely as any other.
+
+    With ``stratify_by``, an integer column without nulls, every class keeps its share.
+    """
 
     def quotas(sizes: Mapping[int, int]) -> dict[int, int]:
-        return {stratum: min(size, count) for stratum, count in sizes.items()}
+        return apportion(min(size, sum(sizes.values())), sizes)
 
-    return rows.where(_lowest_draws(rows, random_key(key, "sample", seed), F.lit(0), quotas))
+    stratum = F.col(stratify_by) if stratify_by else F.lit(0)
+    return rows.where(_lowest_draws(rows, random_key(key, "sample", seed), stratum, quotas))
 
 
 def apportion(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
@@ -91,13 +100,8 @@ def _search_bands(
         margin = deviations * (math.sqrt(quota * (1 - quota / size)) + 1)
         lows[stratum], highs[stratum] = _draw_at((quota - margin) / size), _draw_at((quota + margin) / size)
     low, high = _by_stratum(F.col("stratum"), lows), _by_stratum(F.col("stratum"), highs)
-    bands = (
-        draws.where(F.col("draw") <= high)
-        .groupBy("stratum", F.greatest("draw", low).alias("draw"))
-        .count()
-        .toArrow()
-        .to_pandas()
-    )
+    counted = draws.where(F.col("draw") <= high).groupBy("stratum", F.greatest("draw", low).alias("draw")).count()
+    bands = collect_bounded(counted, MAX_BAND_ROWS, "the band around the highest chosen draw").to_pandas()
     thresholds = {}
     for stratum, band in bands.sort_values("draw").groupby("stratum"):
         place = np.searchsorted(band["count"].cumsum(), quotas[stratum])

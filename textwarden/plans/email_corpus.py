@@ -8,9 +8,10 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textwarden.cluster import concurrently, fresh_folder, materialise, spread
+from textwarden.cluster import concurrently, fresh_folder, local_table, materialise, spread
 from textwarden.detectors.phishing import (
     OPENING_CHARACTERS,
+    WORD_VECTOR_WIDTH,
     EmailFeaturiser,
     FeatureLayout,
     read_word_vectors,
@@ -19,13 +20,14 @@ from textwarden.detectors.phishing import (
 from textwarden.functions.cleaning import clean_email
 from textwarden.functions.signals import model_signals
 from textwarden.functions.verdicts import is_labelled
+from textwarden.operators.embeddings import WordVectors
 from textwarden.operators.features import assemble, dense_values, sparse_columns
 from textwarden.operators.sampling import sample, split_side
 from textwarden.operators.scaling import Scaler
 from textwarden.operators.vocabulary import FittedVocabulary, fit_vocabulary
 from textwarden.registry import job
 from textwarden.sources.store import publish_table
-from textwarden.sources.tables import read_stop_words, read_table, read_texts
+from textwarden.sources.tables import SCHEMAS, read_stop_words, read_table, read_texts
 
 EMAIL_KEY = ("email_id",)
 
@@ -55,13 +57,14 @@ class EmailCorpus:
     featuriser: EmailFeaturiser
 
     @classmethod
-    def read(cls, spark: SparkSession, data_dir: str) -> Self:
+    def read(cls, spark: SparkSession, data_dir: str, opening_characters: int = OPENING_CHARACTERS) -> Self:
         """Clean the corpus of a data folder and fit its vocabulary."""
         raw = read_table(spark, data_dir, "email_corpus")
         stop_words = read_stop_words(spark, data_dir)
         steps = [lambda: _clean_and_count(raw, stop_words), lambda: read_word_vectors(spark, data_dir)]
         (inputs, vocabulary), word_vectors = concurrently(spark, steps)
-        return cls(raw, inputs, EmailFeaturiser(stop_words, word_vectors, FeatureLayout(vocabulary)))
+        featuriser = EmailFeaturiser(stop_words, word_vectors, FeatureLayout(vocabulary), opening_characters)
+        return cls(raw, inputs, featuriser)
 
     @property
     def layout(self) -> FeatureLayout:
@@ -135,16 +138,22 @@ def email_body_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 @job
-def email_feature_matrix(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def email_feature_matrix(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, opening_characters: int = OPENING_CHARACTERS
+) -> DataFrame:
     """Store each email's signals, TF-IDF weights and mean word vector as one sparse, unscaled row."""
-    matrix = EmailCorpus.read(spark, data_dir).features().select("email_id", "label", *sparse_columns())
+    features = EmailCorpus.read(spark, data_dir, opening_characters).features()
+    matrix = features.select("email_id", "label", *sparse_columns())
     return publish_table(matrix, f"{output_dir or fresh_folder(spark, 'email')}/features")
 
 
 @job
 def email_feature_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name every slot of the feature matrix and say which kind of feature it holds."""
-    return FeatureLayout(_fit_vocabulary(email_clean_text(spark, data_dir))).catalog(spark)
+    layout = FeatureLayout(_fit_vocabulary(email_clean_text(spark, data_dir)))
+    # A vector's width does not depend on which words have a word vector, so none are read.
+    no_vectors = WordVectors(local_table(spark, [], SCHEMAS["word_vectors"]), WORD_VECTOR_WIDTH)
+    return EmailFeaturiser(read_stop_words(spark, data_dir), no_vectors, layout).catalog(spark)
 
 
 @job

@@ -11,8 +11,8 @@ from textwarden.detectors.phishing import SERVED_MODEL_NAME, PhishingDetector, f
 from textwarden.functions.cleaning import case_order_may_matter, clean_email, clean_post
 from textwarden.functions.signals import shown_signals
 from textwarden.functions.verdicts import EMAIL_CLASSES, email_verdict, is_labelled, prediction
+from textwarden.models.artifacts import ExportedModel, export_network_units
 from textwarden.models.importance import permutation_importance, top_features
-from textwarden.models.network import NetworkShape
 from textwarden.operators import evaluation
 from textwarden.plans.email_corpus import EMAIL_KEY, explanation_sample
 from textwarden.plans.posts import form_answers, once_per_post, read_accepted
@@ -79,16 +79,26 @@ def cleaner_mismatch(spark: SparkSession, data_dir: str, model_dir: str | None =
 
 
 @job
-def served_model_manifest(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Count the served model's features by kind, say whether its widths agree, and store that as its ``manifest``.
+def served_model_manifest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+) -> DataFrame:
+    """Name a model, count its features by kind and say whether its widths agree. Stores that as its ``manifest``.
 
-    Give the model's own folder as ``output_dir`` to keep the manifest beside the model.
+    The manifest goes into the model's folder, in place of an earlier one. Without ``model_dir``, the model in service
+    is first saved from its tables to ``model`` in ``output_dir``.
     """
-    counts = feature_counts(read_table(spark, data_dir, "served_features"), SERVED_MODEL_NAME)
+    if model_dir is None:
+        model_dir = f"{output_dir or fresh_folder(spark, 'serving')}/model"
+        features, units = (read_table(spark, data_dir, name) for name in ("served_features", "served_units"))
+        export_network_units(model_dir, units, feature_counts(features, SERVED_MODEL_NAME), {"features": features})
+    exported = ExportedModel.open(spark, model_dir, ["features"])
+    features = exported.table("features")
+    counts = feature_counts(features, exported.manifest.best_model)
     counted = counts.first()
-    agree = NetworkShape.of(read_table(spark, data_dir, "served_units")).fits(counted.total_features)
+    scaled = features.dropna(subset=["centre", "spread"]).count()
+    agree = scaled == counted.total_features and exported.classifier_takes(counted.total_features)
     manifest = local_table(spark, [counted], counts.schema).withColumn("widths_agree", F.lit(agree))
-    return publish_table(manifest, f"{output_dir or fresh_folder(spark, 'serving')}/manifest")
+    return publish_table(manifest, f"{model_dir}/manifest")
 
 
 @job
