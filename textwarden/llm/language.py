@@ -8,13 +8,14 @@ The outputs of a batch are ``presence × landmarks × coefficients``. The last t
 so scoring takes one narrow matrix product per batch.
 """
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textwarden.cluster import arrow_column, map_batches, materialise
@@ -32,6 +33,9 @@ SLOT_BITS = 20
 _PRESENCE_CELLS = 1 << 22
 _PRODUCT_COLUMNS = 1 << 14
 
+# So many standard deviations more rows are drawn than a sample needs, so that it hardly ever falls short.
+_DEVIATIONS = 5
+
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _ASCII_LETTERS_ONLY = np.array([code if code > 127 or chr(code).islower() else 32 for code in range(256)], np.uint8)
 
@@ -141,24 +145,21 @@ def fit_language_model(
 
 
 def _training_sample(labelled: DataFrame, rows_per_language: int) -> DataFrame:
-    """``lang``, ``grams`` and ``turn``, a row's place within its language. Ids are drawn before any text is moved."""
+    """``lang``, ``grams`` and ``turn``, a row's place in the random order of its language.
 
-    def first_rows(rows: DataFrame, *ties: Column) -> DataFrame:
-        turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", *ties))
-        return rows.withColumn("turn", turn).where(F.col("turn") <= rows_per_language)
+    Draws are uniform, so a language's size tells how low its first draws lie. Only rows below that mark are ranked.
+    """
 
     def n_grams(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([spectra(texts[rows]) for rows in slices(texts)])
 
-    rows = labelled.where(F.col("lang").isNotNull())
-    rows = rows.select("lang", F.xxhash64("doc_id").alias("draw"), whole_text().alias("text"))
-    # Each input partition puts forward its own first ids, so that no task sees all the ids of a frequent language.
-    local_turn = F.row_number().over(Window.partitionBy("lang", "partition").orderBy("draw"))
-    ids = rows.select("lang", "draw", F.spark_partition_id().alias("partition")).withColumn("local_turn", local_turn)
-    drawn = materialise(first_rows(ids.where(F.col("local_turn") <= rows_per_language)).select("lang", "draw"))
-    texts = rows.join(broadcast_if_small(drawn), ["lang", "draw"], "semi").where(F.col("text").rlike(r"\p{L}"))
+    rows = labelled.select("lang", (F.xxhash64("doc_id") / 2.0**64 + 0.5).alias("draw"), whole_text().alias("text"))
+    sizes = broadcast_if_small(materialise(rows.groupBy("lang").count()))
+    is_early = F.col("draw") * F.col("count") <= rows_per_language + _DEVIATIONS * (math.sqrt(rows_per_language) + 1)
+    texts = rows.join(sizes, "lang").where(is_early & F.col("text").rlike(r"\p{L}"))
     grams = texts.select("lang", "draw", arrow_column(n_grams, "array<int>", "text").alias("grams"))
-    return first_rows(grams, F.xxhash64("grams")).drop("draw")
+    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw", F.xxhash64("grams")))
+    return grams.withColumn("turn", turn).where(F.col("turn") <= rows_per_language).drop("draw")
 
 
 def _normal_equations(sample: DataFrame, basis: _Landmarks, languages: list[str]) -> np.ndarray:
