@@ -86,7 +86,7 @@ class Codec:
         return pc.coalesce(singles.take(pc.index_in(pieces, self._unreachable)), cut_bytes(ids, offsets * ids.itemsize))
 
 
-def _load(spark: SparkSession, ranks_path: str) -> "Broadcast[Codec]":
+def _load(spark: SparkSession, ranks_path: str) -> Broadcast[Codec]:
     return spark.sparkContext.broadcast(Codec(read_vocabulary_file(spark, ranks_path)))
 
 
