@@ -29,9 +29,11 @@ MIN_STEPS_PER_PASS = 20
 
 @dataclass(frozen=True)
 class NetworkLearner:
-    """Trains for at most ``max_epochs`` sweeps over all rows and returns the weights with the lowest loss on them.
+    """Trains on all rows, for as many passes as a rehearsal finds best and at most ``max_epochs`` sweeps.
 
-    It stops earlier once ``patience`` passes in a row have lowered that loss by less than ``tolerance``.
+    The rehearsal holds back about ``validation_share`` of the rows, at any size. It ends once ``patience`` passes in a
+    row have lowered the loss on them by less than ``tolerance``. Going on until the training loss settles would
+    overfit.
     """
 
     hidden: Sequence[int]
@@ -41,6 +43,7 @@ class NetworkLearner:
     l2_penalty: float = 1e-4
     tolerance: float = 1e-3
     patience: int = 2
+    validation_share: float = 0.1
     seed: int = SEED
 
     def fit(self, train: TrainingSet) -> Network:
@@ -50,18 +53,23 @@ class NetworkLearner:
         local = _LocalTraining(self, sizes, train.scaler, epochs)
         shards = train.rows.select("draw", "label", "features")
 
-        current, _ = local.run_pass(shards, _initial_parameters(sizes, self.seed), 0)
-        best, best_loss, stalled = current, math.inf, 0
-        for number in range(1, self.max_epochs // epochs):
-            # A pass measures the weights that it starts from, which spares a separate job for that.
-            following, loss = local.run_pass(shards, current, number)
+        parameters = _initial_parameters(sizes, self.seed)
+        for number in range(self._best_passes(local, shards, parameters)):
+            parameters, _ = local.run_pass(shards, parameters, number, held_back=0)
+        return Network(_layers(parameters.astype(float), sizes), train.scaler)
+
+    def _best_passes(self, local: "_LocalTraining", shards: DataFrame, parameters: np.ndarray) -> int:
+        parameters, _ = local.run_pass(shards, parameters, 0, self.validation_share)
+        best, best_loss, stalled = 1, math.inf, 0
+        for number in range(1, self.max_epochs // local.epochs + 1):
+            # A pass validates the weights that it starts from, which spares a separate job for that.
+            parameters, loss = local.run_pass(shards, parameters, number, self.validation_share)
             stalled = 0 if loss < best_loss - self.tolerance else stalled + 1
-            if loss < best_loss:
-                best, best_loss = current, loss
+            if loss <= best_loss:
+                best, best_loss = number, loss
             if stalled == self.patience:
                 break
-            current = following
-        return Network(_layers(best.astype(float), sizes), train.scaler)
+        return best
 
 
 @dataclass(frozen=True)
@@ -73,30 +81,38 @@ class _LocalTraining:
     scaler: Scaler
     epochs: int
 
-    def run_pass(self, shards: DataFrame, parameters: np.ndarray, number: int) -> tuple[np.ndarray, float]:
-        """The averaged new parameters, and the mean log loss of the given ones."""
-        totals = sum_partitions(shards, partial(self._train_shard, parameters, number))
-        rows, loss = totals[:2]
-        return parameters + totals[2:] / rows, float(loss / rows)
-
-    def _train_shard(self, start: np.ndarray, number: int, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        """The shard's number of rows and their loss at the start, then its change weighted by its rows."""
+    def run_pass(
+        self, shards: DataFrame, parameters: np.ndarray, number: int, held_back: float
+    ) -> tuple[np.ndarray, float]:
+        """The averaged new parameters, and the loss of the given ones on the share of the rows that is held back."""
+        totals = sum_partitions(shards, partial(self._train_shard, parameters, number, held_back))
+        training_rows, validation_rows, loss = totals[:3]
+        return parameters + totals[3:] / max(training_rows, 1), float(loss / max(validation_rows, 1))
+
+    def _train_shard(
+        self, start: np.ndarray, number: int, held_back: float, batches: Iterator[pa.RecordBatch]
+    ) -> np.ndarray:
+        """The shard's training rows, validation rows and validation loss, then its change weighted by its rows."""
         incoming = Network(_layers(start, self.sizes), self.scaler)
         optimiser = _Adam(start.copy(), self.settings.learning_rate)
         random = np.random.default_rng([self.settings.seed, number])
-        tally = np.zeros(2, np.float32)
+        tally = np.zeros(3, np.float32)
         for batch in batches:
             rows = SparseRows.from_vectors(batch["features"], self.sizes[0])
-            labels, log_odds = batch["label"].to_numpy(), incoming.log_odds(rows)
-            tally += len(rows), (np.logaddexp(0, log_odds) - labels * log_odds).sum()
-            for chosen in self._mini_batches(len(rows), random):
+            labels, is_held = batch["label"].to_numpy(), batch["draw"].to_numpy() / 2.0**64 + 0.5 < held_back
+            training, validation = np.flatnonzero(~is_held), np.flatnonzero(is_held)
+            log_odds = incoming.log_odds(rows.take(validation))
+            losses = np.logaddexp(0, log_odds) - labels[validation] * log_odds
+            tally += len(training), len(validation), losses.sum()
+            for chosen in self._mini_batches(training, random):
                 inputs = self.scaler.scale(rows.take(chosen), np.float32)
                 optimiser.step(self._gradient(optimiser.parameters, inputs, labels[chosen].astype(np.float32)))
         return np.concatenate([tally, (optimiser.parameters - start) * tally[0]])
 
-    def _mini_batches(self, rows: int, random: np.random.Generator) -> Iterator[np.ndarray]:
-        for _ in range(self.epochs):
-            yield from np.array_split(random.permutation(rows), math.ceil(rows / self.settings.batch_rows))
+    def _mini_batches(self, rows: np.ndarray, random: np.random.Generator) -> Iterator[np.ndarray]:
+        if len(rows):
+            for _ in range(self.epochs):
+                yield from np.array_split(random.permutation(rows), math.ceil(len(rows) / self.settings.batch_rows))
 
     def _gradient(self, parameters: np.ndarray, inputs: np.ndarray, labels: np.ndarray) -> np.ndarray:
         """The gradient of the batch's mean log loss and its share of the penalty, by backpropagation."""
