@@ -3,9 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textwarden.cluster import materialise
+
 # A table of this many rows of a few short values takes some tens of megabytes in a hash join.
 MAX_BROADCAST_ROWS = 200_000
 
+_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def whole_text(column: str = "text") -> Column:
     """A text column with null as the empty text, and with U+FFFD for bytes that are not UTF-8."""
@@ -38,3 +42,14 @@ def attach(rows: DataFrame, key: Column, found: DataFrame) -> tuple[DataFrame, s
 def broadcast_if_small(stored: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a materialised table of short rows for a broadcast join if it has few rows. Otherwise a join shuffles it."""
     return F.broadcast(stored) if stored.count() <= max_rows else stored
+
+
+def finish_step(rows: DataFrame) -> DataFrame:
+    """Materialise one step of many. Spark drops the step's shuffle files at once, or they would pile up on disk."""
+    settings = rows.sparkSession.conf
+    before = settings.get(_CLEAN_SHUFFLES)
+    settings.set(_CLEAN_SHUFFLES, "true")
+    try:
+        return materialise(rows)
+    finally:
+        settings.set(_CLEAN_SHUFFLES, before)

@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 
 from textwarden.cluster import map_batches, materialise
 from textwarden.llm.batches import offsets_of
+from textwarden.llm.frames import finish_step
 from textwarden.llm.scored_lists import (
     LIST_FIELDS,
     as_matrix,
     best_lists,
     block_of,
-    finish_step,
     floor_of,
     merge_offers,
     row_of_each,

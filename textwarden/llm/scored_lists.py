@@ -12,16 +12,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textwarden.cluster import map_batches, materialise
+from textwarden.cluster import map_batches
 from textwarden.llm.batches import offsets_of
+from textwarden.llm.frames import finish_step
 
 LIST_FIELDS = "owner bigint, nodes array<bigint>, scores array<double>"
 
 # The modulus and a multiplier of a Lehmer generator. Products stay within 63 bits, in Spark as in NumPy.
 _MODULUS, _MULTIPLIER = 2**31 - 1, 742_938_285
 
-_CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
 
 def block_of(ids: Column | np.ndarray, blocks: int) -> Column | np.ndarray:
     """The block of each id, the same for a column and for an array."""
@@ -33,17 +32,6 @@ def deal(rows: DataFrame, id_column: str, blocks: int) -> DataFrame:
     return rows.repartitionById(blocks, block_of(F.col(id_column), blocks).cast("int"))
 
 
-def finish_step(rows: DataFrame) -> DataFrame:
-    """Materialise one step of a loop. Spark drops the step's shuffle files at once, or they would pile up on disk."""
-    settings = rows.sparkSession.conf
-    before = settings.get(_CLEAN_SHUFFLES)
-    settings.set(_CLEAN_SHUFFLES, "true")
-    try:
-        return materialise(rows)
-    finally:
-        settings.set(_CLEAN_SHUFFLES, before)
-
-
 def floor_of(size: int) -> Column:
     """The score that a node needs to get into a list of at most ``size``."""
     return F.coalesce(F.get("scores", size - 1), F.lit(float("-inf")))
