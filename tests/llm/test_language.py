@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, write_tables
 from textwarden.cluster import local_table
 from textwarden.llm import jobs
-from textwarden.llm.language import drop_unidentified, fit_language_model, identify_languages
+from textwarden.llm.language import drop_unidentified, fit_language_model, identify_languages, spectra
 
 ALPHABETS = {"aa": "abcdefgh", "bb": "efghijkl", "el": "αβγδεζηθ"}
 LABELLED = [(seed, prose(seed, 12, ALPHABETS[lang]), lang) for seed, lang in enumerate(list(ALPHABETS) * 8)]
@@ -43,6 +43,11 @@ def test_with_every_row_a_landmark_the_model_is_exact_kernel_ridge_regression(mo
     np.testing.assert_allclose(scores, outputs.max(axis=1).clip(0, 1), atol=0.005)
 
 
+def test_a_very_long_text_has_all_its_n_grams():
+    long, short = (spectra(pa.array(["a" * run + "xyz" + "b" * run + "end"])) for run in (2**20 - 2, 4))
+    assert long.equals(short)
+
+
 def test_odd_texts_get_a_language_or_none(spark, model):
     texts = [*ODD_TEXTS, "12 345 !!!", "ΑΒΓΔ ΕΖΗΘ"]
     result = identify_languages(documents(spark, texts).withColumn("score", F.lit("x")), model).cache()

@@ -15,6 +15,9 @@ from textwarden.llm.frames import whole_text
 SLICE_BYTES = 1 << 20
 SLICE_ROWS = 2048
 
+# In UTF-8, the last byte but one of every white-space character outside ASCII is one of these.
+_INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
+
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:
     """Where each of some consecutive runs starts, followed by the end of the last."""
@@ -29,6 +32,12 @@ def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def word_ends(data: np.ndarray) -> np.ndarray:
+    """Offsets in UTF-8 bytes at which a blank or a line feed follows a character that is surely no white space."""
+    gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
+    return gaps[(data[gaps - 1] > ord(" ")) & ~np.isin(data.take(gaps - 2, mode="clip"), _INSIDE_WIDE_SPACE)]
+
+
 def cut_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.LargeBinaryArray:
     """The values between consecutive byte offsets of an array, which is not copied."""
     buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from textwarden.cluster import arrow_column, map_batches
-from textwarden.llm.batches import code_points, cut_bytes, offsets_of, raw_bytes, slices
+from textwarden.llm.batches import SLICE_BYTES, code_points, cut_bytes, offsets_of, raw_bytes, slices, word_ends
 from textwarden.llm.frames import unused_name, whole_text
 from textwarden.llm.merging import PairMerger, PieceCache, read_vocabulary_file
 from textwarden.llm.pretokens import PreTokeniser
@@ -45,6 +45,16 @@ class Codec:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The token ids of each text, none of which may be null."""
+        # No pre-token crosses the end of a word, so a very long text is cut there and encoded run by run.
+        data, text_offsets = raw_bytes(texts)
+        ends = word_ends(data) if len(data) > SLICE_BYTES else text_offsets
+        cuts = np.union1d(text_offsets, ends[np.diff(ends // SLICE_BYTES, prepend=0) > 0])
+        runs = cut_bytes(data, cuts)
+        encoded = pa.chunked_array([self._encode_slice(runs[rows]) for rows in slices(runs)], pa.list_(pa.int32()))
+        encoded = encoded.combine_chunks()
+        return pa.ListArray.from_arrays(encoded.offsets.take(np.searchsorted(cuts, text_offsets)), encoded.values)
+
+    def _encode_slice(self, texts: pa.Array) -> pa.ListArray:
         data, text_offsets = raw_bytes(texts)
         characters = np.flatnonzero((data & 0xC0) != 0x80)
         opens = self._pre_tokeniser.boundaries(code_points(data), np.searchsorted(characters, text_offsets))

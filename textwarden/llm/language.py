@@ -11,6 +11,7 @@ so scoring takes one narrow matrix product per batch.
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from textwarden.cluster import arrow_column, map_batches, materialise
-from textwarden.llm.batches import code_points, offsets_of, raw_bytes, slices, with_text_results
+from textwarden.llm.batches import SLICE_BYTES, code_points, offsets_of, raw_bytes, slices, with_text_results
 from textwarden.llm.frames import broadcast_if_small, whole_text
 
 UNDETERMINED = "und"
@@ -46,17 +47,26 @@ def spectra(texts: pa.Array) -> pa.ListArray:
     codes = code_points(_ASCII_LETTERS_ONLY[raw_bytes(padded)[0]])
     row_keys = np.arange(len(texts) + 1, dtype=np.uint32) << SLOT_BITS
     owners = row_keys[:-1].repeat(pc.utf8_length(padded).to_numpy())
+    # A very long text is taken in overlapping runs, each of which leaves only its distinct n-grams.
+    runs = (slice(start, start + SLICE_BYTES + LONGEST_GRAM) for start in range(0, len(codes), SLICE_BYTES))
+    keys = reduce(np.union1d, (_distinct_grams(codes[run], owners[run]) for run in runs))
+    return pa.ListArray.from_arrays(np.searchsorted(keys, row_keys), (keys & ((1 << SLOT_BITS) - 1)).view(np.int32))
+
+
+def _distinct_grams(codes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """Sorted keys with a text's number in the high bits and the hash of one of its n-grams in the low bits."""
     hashes, keys = np.zeros(len(codes), np.uint32), []
     for shift in range(LONGEST_GRAM):
         last, last_owners = codes[shift:], owners[shift:]
         hashes = (hashes[: len(last)] + last) * _MULTIPLIER
         keys.append((last_owners | hashes >> (32 - SLOT_BITS))[owners[: len(last)] == last_owners])
     keys = np.sort(np.concatenate(keys))
-    keys = keys[np.append(True, keys[1:] != keys[:-1])]
-    return pa.ListArray.from_arrays(np.searchsorted(keys, row_keys), (keys & ((1 << SLOT_BITS) - 1)).view(np.int32))
+    return keys[np.append(True, keys[1:] != keys[:-1])]
 
 
-def _presence_times(grams: pa.ListArray, columns: np.ndarray, width: int, matrix: Callable[[slice], np.ndarray]):
+def _presence_times(
+    grams: pa.ListArray, columns: np.ndarray, width: int, matrix: Callable[[slice], np.ndarray]
+) -> np.ndarray:
     """The presence matrix of some texts, each row of unit length, times the matrix whose rows ``matrix`` gives.
 
     ``columns`` maps a slot to one of ``width`` columns, or to ``width`` if no landmark has it.

@@ -16,7 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from textwarden.llm.batches import cut_bytes, offsets_of, raw_bytes, with_text_results
+from textwarden.llm.batches import cut_bytes, offsets_of, raw_bytes, with_text_results, word_ends
 from textwarden.llm.merging import PairMerger, PieceCache, read_vocabulary_file
 
 # The split pattern that the byte-level pre-tokeniser has built in.
@@ -30,9 +30,6 @@ _BYTE_OF = {0x100 + place: value for place, value in enumerate(sorted(set(range(
 _LATIN_END = 0x250
 _LATIN_WORD = re.compile(f"[ \n]?[!-~\xa1-{chr(_LATIN_END - 1)}]+")
 
-# In UTF-8, the last byte but one of every white-space character outside ASCII is one of these.
-_INSIDE_WIDE_SPACE = (0x80, 0x81, 0x9A, 0xC2)
-
 
 class TokenCounter:
     """Counts the tokens that a byte-level BPE file of the ``tokenizers`` library gives a text.
@@ -63,10 +60,8 @@ class TokenCounter:
     def count(self, texts: pa.Array) -> np.ndarray:
         """The number of tokens of each text. A special string, such as an end-of-text mark, is one token."""
         data, text_offsets = raw_bytes(texts)
-        gaps = np.flatnonzero((data == ord(" ")) | (data == ord("\n")))
-        after_word = (data[gaps - 1] > ord(" ")) & ~np.isin(data.take(gaps - 2, mode="clip"), _INSIDE_WIDE_SPACE)
         cuts = np.zeros(len(data) + 1, bool)
-        cuts[gaps[after_word]] = cuts[text_offsets] = True
+        cuts[word_ends(data)] = cuts[text_offsets] = True
         offsets = np.flatnonzero(cuts)
         totals = offsets_of(self._cache.results(cut_bytes(data, offsets)).to_numpy())
         return np.diff(totals[np.searchsorted(offsets, text_offsets)])
