@@ -206,7 +206,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_text_results(docs, language, "lang_pred string, score double")
 
 
-def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 0.1) -> DataFrame:
+def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = 1 / 3) -> DataFrame:
     """The rows of ``docs``, unchanged, that get a language with at least ``min_score``."""
     judged = identify_languages(docs.select(F.struct("*").alias("row"), "text"), model)
     return judged.where((F.col("lang_pred") != UNDETERMINED) & (F.col("score") >= min_score)).select("row.*")
