@@ -99,7 +99,7 @@ def test_an_upsert_recovers_from_half_a_write_and_ignores_redelivered_files(spar
 def test_a_batch_reads_no_more_stored_rows_as_the_table_grows(spark, tmp_path, monkeypatch):
     schema, start = "post_id bigint, posted_at timestamp", datetime(2024, 3, 4, tzinfo=UTC)
     table = KeyedTable(spark, str(tmp_path), schema, "post_id", "posted_at")
-    rows_of, rows_read, derived = KeyedTable._rows_of, [], []
+    rows_of, rows_read, derived = KeyedTable.read, [], []
 
     def counted_rows_of(self, writes):
         rows_read[-1] += sum(pq.read_table(tmp_path / write.path).num_rows for write in writes)
@@ -109,7 +109,7 @@ def test_a_batch_reads_no_more_stored_rows_as_the_table_grows(spark, tmp_path, m
         derived.extend(row.post_id for row in rows.collect())
         return rows
 
-    monkeypatch.setattr(KeyedTable, "_rows_of", counted_rows_of)
+    monkeypatch.setattr(KeyedTable, "read", counted_rows_of)
     delivered = set()
     for number in range(20):
         # Of each run of 20 posts, the first comes three batches late, and another comes again much later.
@@ -118,7 +118,7 @@ def test_a_batch_reads_no_more_stored_rows_as_the_table_grows(spark, tmp_path, m
         arrivals = local_table(spark, ((key, start + timedelta(minutes=10 * key)) for key in ids), schema)
         table.upsert(arrivals, derive, number)
         delivered.update(ids)
-    assert sorted(row.post_id for row in table.read().collect()) == sorted(derived) == sorted(delivered)
+    assert sorted(row.post_id for row in rows_of(table).collect()) == sorted(derived) == sorted(delivered)
     assert max(rows_read[12:]) <= max(rows_read[:12]) < len(delivered) / 2
 
 
@@ -139,6 +139,8 @@ def test_csv_files_in_a_watched_folder_are_scored_once_and_bad_records_kept(
     monkeypatch.setattr(corpus_files, "MAX_WHOLE_FILE_BYTES", max_bytes)
     watched = tmp_path / "incoming"
     watched.mkdir()
+    (watched / "empty.csv").touch()
+    assert jobs.email_files_score_stream(spark, awkward_dir, f"{tmp_path}/output", watch_dir=str(watched)).isEmpty()
     (watched / "only [a] {header} 100%.csv").write_text("id,sender,receiver,subject,body,label\n")
     files = stored_table(awkward_dir, "csv_files").filter(pc.field("corpus") == "email").to_pylist()
     for delivery in (files[:2], files[2:]):

@@ -160,7 +160,7 @@ def verdict_daily_counts_stream(
 
     def take_batch(deliveries: DataFrame, batch_no: int) -> None:
         added = verdicts.upsert(accept(deliveries), partial(_classify_posts, detector), batch_no)
-        by_day = added.groupBy(utc_day("posted_at").alias("day"), "verdict")
+        by_day = verdicts.read(added).groupBy(utc_day("posted_at").alias("day"), "verdict")
         totals.add(by_day.agg(F.count("*").alias("n_posts")), batch_no)
 
     run_stream(stream_table(spark, data_dir, "form_posts"), take_batch, output_dir, follow)

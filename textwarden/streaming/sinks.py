@@ -62,7 +62,7 @@ class AppendTable:
         return _read(self.spark, self.schema, self.folder, [self.folder])
 
 
-class _Write(NamedTuple):
+class Write(NamedTuple):
     """What one batch added to one day of a ``KeyedTable``."""
 
     day: date
@@ -90,10 +90,10 @@ class KeyedTable:
     key: str
     time: str
 
-    def upsert(self, arrivals: DataFrame, derive: Callable[[DataFrame], DataFrame], batch_no: int) -> DataFrame:
+    def upsert(self, arrivals: DataFrame, derive: Callable[[DataFrame], DataFrame], batch_no: int) -> list[Write]:
         """Store the rows that ``derive`` makes of the arrivals with a new key. Known keys never reach ``derive``.
 
-        Returns all rows that this batch has added, also in an earlier attempt that was stopped.
+        Returns all writes of this batch, also those of an earlier attempt that was stopped.
         """
         arrivals = arrivals.dropDuplicates([self.key]).persist()
         try:
@@ -104,32 +104,30 @@ class KeyedTable:
             writes += self._commit(derive(fresh), batch_no)
         finally:
             arrivals.unpersist()
-        return self._rows_of([write for write in writes if write.batch_no == batch_no])
+        return [write for write in writes if write.batch_no == batch_no]
 
-    def read(self) -> DataFrame:
-        """All rows so far."""
-        return _read(self.spark, self.schema, self.folder, [self.folder])
+    def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
+        """The rows of the given writes, or all rows."""
+        paths = [self.folder] if writes is None else [f"{self.folder}/{write.path}" for write in writes]
+        return _read(self.spark, self.schema, self.folder, paths)
 
-    def _writes_of(self, day: date) -> list[_Write]:
+    def _writes_of(self, day: date) -> list[Write]:
         names = filesystem.list_names(self.spark, f"{self.folder}/day={day}", "write=*")
-        return [_Write(day, *map(int, name.removeprefix("write=").split("_"))) for name in names]
-
-    def _rows_of(self, writes: Sequence[_Write]) -> DataFrame:
-        return _read(self.spark, self.schema, self.folder, [f"{self.folder}/{write.path}" for write in writes])
+        return [Write(day, *map(int, name.removeprefix("write=").split("_"))) for name in names]
 
-    def _known(self, keys: DataFrame, writes: Sequence[_Write]) -> DataFrame:
+    def _known(self, keys: DataFrame, writes: Sequence[Write]) -> DataFrame:
         listed = local_table(self.spark, writes, "day date, batch_no bigint, low bigint, high bigint")
         could_hold = (listed["day"] == keys["day"]) & keys[self.key].between(listed["low"], listed["high"])
-        suspects = [_Write(*row) for row in listed.join(keys, could_hold).select(listed["*"]).distinct().collect()]
+        suspects = [Write(*row) for row in listed.join(keys, could_hold).select(listed["*"]).distinct().collect()]
         # Narrowing the stored keys to the batch's first lets Spark scan them in place when the batch is small.
-        return self._rows_of(suspects).select(self.key).join(keys, self.key, "left_semi")
+        return self.read(suspects).select(self.key).join(keys, self.key, "left_semi")
 
-    def _commit(self, rows: DataFrame, batch_no: int) -> list[_Write]:
+    def _commit(self, rows: DataFrame, batch_no: int) -> list[Write]:
         rows = rows.withColumn("day", utc_day(self.time)).hint("rebalance", "day").sortWithinPartitions("day", self.key)
         staged = _stage(rows, self.folder, ["day"])
         stored = self.spark.read.schema(rows.schema).parquet(staged)
         ranges = stored.groupBy("day").agg(F.min(self.key), F.max(self.key))
-        writes = [_Write(day, batch_no, low, high) for day, low, high in ranges.collect()]
+        writes = [Write(day, batch_no, low, high) for day, low, high in ranges.collect()]
         for write in writes:
             filesystem.rename(self.spark, f"{staged}/day={write.day}", f"{self.folder}/{write.path}")
         return writes
