@@ -8,15 +8,12 @@ The rolling hash is the exclusive or of the turns' hashes, each mixed with its p
 no window or group ever holds more than one part of a conversation, however long that is.
 """
 
-import operator
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textwarden.cluster import materialise
-from textwarden.llm.frames import broadcast_if_small
+from textwarden.llm.frames import broadcast_if_small, finish_step
 
 TURNS_PER_PART = 1024
 UNKNOWN_ROLE = "unknown"
@@ -26,7 +23,7 @@ _LANES = ("high", "low")
 
 # A conversation's id as a key that is never null.
 _CONVERSATION = "conversation"
-_PART = [_CONVERSATION, "part"]
+_RUN, _PART = [_CONVERSATION, "run"], [_CONVERSATION, "part"]
 
 
 @dataclass(frozen=True)
@@ -52,47 +49,69 @@ def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
     return turns.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
 
 
+def _crowded_runs(turns: DataFrame, turns_per_part: int) -> DataFrame:
+    """The runs with more distinct turns than fit a part, and into how many ``shares`` they have to be split."""
+
+    def crowded(rows: DataFrame) -> DataFrame:
+        runs = rows.groupBy(*_RUN).agg(F.ceil(F.count("*") / turns_per_part).alias("shares"))
+        return broadcast_if_small(finish_step(runs.where(F.col("shares") > 1)))
+
+    # Counting with repeats needs no text, and normally rules out every run.
+    return crowded(turns.join(crowded(turns), _RUN, "semi").drop("role", "text").distinct())
+
+
 def _in_parts(turns: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add ``part``, which sorts as the turns do. It is their run or, in a crowded run, a share of one turn number."""
     leading_bits = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint")
     share = F.coalesce(F.shiftright(leading_bits * F.col("shares"), 32), F.lit(0))
     turn = F.when(F.col("shares").isNotNull(), F.col("turn")).otherwise(0)
     part = F.struct("run", turn.alias("turn"), share.alias("share"))
-    return turns.join(crowded, [_CONVERSATION, "run"], "left").withColumn("part", part).drop("run", "shares")
+    return turns.join(crowded, _RUN, "left").withColumn("part", part).drop("run", "shares")
+
 
+def _rolling_hashes(turns: DataFrame) -> DataFrame:
+    """Each part's ``number``, whether it ``is_last``, and the ``hashes`` of its conversation up to each turn."""
+    in_order = Window.partitionBy(_CONVERSATION).orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
 
-def _before_part(rows: DataFrame, total: str, *columns: str) -> DataFrame:
-    """For each part, the aggregate called ``total`` of ``columns`` over the earlier parts of its conversation."""
-    earlier = Window.partitionBy(_CONVERSATION).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = rows.groupBy(*_PART).agg(*(F.call_function(total, F.col(name)).alias(name) for name in columns))
-    carried = {name: F.coalesce(F.call_function(total, F.col(name)).over(earlier), F.lit(0)) for name in columns}
-    return parts.select(*_PART, *(value.alias(f"{name}_before") for name, value in carried.items()))
+    def rolled(lane: str) -> Column:
+        def extended(hashes: Column, digest: Column) -> Column:
+            own = F.xxhash64(F.lit(lane), F.col("turns_before") + F.size(hashes), digest)
+            return F.array_append(hashes, F.element_at(hashes, -1).bitwiseXOR(own))
 
+        return F.aggregate("digests", F.expr("array(0L)"), extended)
 
-def _prefix_hashes(turns: DataFrame) -> DataFrame:
-    """Each turn's ``position``, from 1, and the hash of its conversation up to there."""
-    so_far = Window.partitionBy(*_PART).orderBy("turn", "digest").rowsBetween(Window.unboundedPreceding, 0)
-    counted = turns.withColumn("count", F.lit(1))
-    placed = counted.join(_before_part(counted, "sum", "count"), _PART)
-    placed = placed.withColumn("position", F.col("count_before") + F.sum("count").over(so_far))
-    mixed = materialise(placed.withColumns({lane: F.xxhash64(F.lit(lane), "position", "digest") for lane in _LANES}))
-    rolled = (F.bit_xor(lane).over(so_far).bitwiseXOR(F.col(f"{lane}_before")).alias(lane) for lane in _LANES)
-    return mixed.join(_before_part(mixed, "bit_xor", *_LANES), _PART).select(*_PART, "position", *rolled)
+    def from_the_start(within_part: Column) -> Column:
+        return F.struct(*(within_part[lane].bitwiseXOR(F.col(f"{lane}_before")).alias(lane) for lane in _LANES))
+
+    def over_earlier_parts(total: Column) -> Column:
+        return F.coalesce(total.over(earlier), F.lit(0))
+
+    digests = F.sort_array(F.collect_set(F.struct("turn", "digest")))["digest"]
+    parts = (
+        turns.groupBy(*_PART)
+        .agg(digests.alias("digests"))
+        .withColumn("turns_before", over_earlier_parts(F.sum(F.size("digests"))))
+        .withColumns({lane: rolled(lane) for lane in _LANES})
+        .withColumns({f"{lane}_before": over_earlier_parts(F.bit_xor(F.element_at(lane, -1))) for lane in _LANES})
+    )
+    return parts.select(
+        *_PART,
+        (F.row_number().over(in_order) - 1).alias("number"),
+        F.lead("part").over(in_order).isNull().alias("is_last"),
+        F.transform(F.slice(F.arrays_zip(*_LANES), 2, F.size("digests")), from_the_start).alias("hashes"),
+    )
 
 
 def _maximal_parts(turns: DataFrame) -> DataFrame:
     """The parts of the conversations that are no prefix of a longer one, and the first among those that are equal."""
-    prefixes = materialise(_prefix_hashes(turns))
-    last = F.max(F.struct("position", *_LANES)).alias("last")
-    ends = prefixes.groupBy(_CONVERSATION).agg(last).select(_CONVERSATION, "last.*")
+    parts = finish_step(_rolling_hashes(turns))
+    before_the_end = F.slice("hashes", 1, F.size("hashes") - F.col("is_last").cast("int"))
+    prefixes = parts.select(F.inline(before_the_end)).distinct()
+    ends = parts.where("is_last").select(_CONVERSATION, F.inline(F.slice("hashes", -1, 1)))
     first = F.min(F.struct(F.col(_CONVERSATION)["conv_id"].isNull(), _CONVERSATION))[_CONVERSATION]
-    wholes = materialise(ends.groupBy(*_LANES).agg(first.alias(_CONVERSATION), F.count("*").alias("n_ending")))
-    # A conversation goes on from a hash if more of them pass through it than end there.
-    passing = prefixes.groupBy(*(F.col(lane).alias(f"passed_{lane}") for lane in _LANES)).count()
-    same_hash = reduce(operator.and_, (F.col(lane) == F.col(f"passed_{lane}") for lane in _LANES))
-    maximal = wholes.join(passing.where(F.col("count") > 1), same_hash & (F.col("count") > F.col("n_ending")), "anti")
-    number = F.row_number().over(Window.partitionBy(_CONVERSATION).orderBy("part")) - 1
-    return prefixes.select(*_PART).distinct().join(maximal, _CONVERSATION, "semi").withColumn("number", number)
+    maximal = ends.groupBy(*_LANES).agg(first.alias(_CONVERSATION)).join(prefixes, list(_LANES), "anti")
+    return finish_step(parts.select(*_PART, "number").join(maximal, _CONVERSATION, "semi"))
 
 
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
@@ -133,9 +152,7 @@ def format_chats(
     conversation. Other columns are ignored, and an empty log gives no rows.
     """
     turns = _turns(conversations, turns_per_part)
-    digests = materialise(turns.drop("role", "text").distinct())
-    runs = digests.groupBy(_CONVERSATION, "run").agg(F.ceil(F.count("*") / turns_per_part).alias("shares"))
-    crowded = broadcast_if_small(materialise(runs.where(F.col("shares") > 1)))
+    turns = _in_parts(turns, _crowded_runs(turns, turns_per_part))
     in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = _in_parts(turns, crowded).groupBy(*_PART).agg(in_order.alias("turns"))
-    return _render(parts.join(_maximal_parts(_in_parts(digests, crowded)), _PART), template)
+    parts = turns.groupBy(*_PART).agg(in_order.alias("turns"))
+    return _render(parts.join(_maximal_parts(turns), _PART), template)
