@@ -36,6 +36,10 @@ class ChatTemplate:
     learned_role: str = "assistant"
 
 
+def _digest(role: Column, text: Column) -> Column:
+    return F.unhex(F.md5(F.concat_ws(":", F.length(role), role, text)))
+
+
 def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
     """The turns without nulls, each with a ``digest`` of its role and text and the ``run`` of numbers that it is in."""
     turn = F.coalesce(F.col("turn").cast("bigint"), F.lit(0))
@@ -46,7 +50,7 @@ def _turns(conversations: DataFrame, turns_per_part: int) -> DataFrame:
         F.coalesce("role", F.lit(UNKNOWN_ROLE)).alias("role"),
         F.coalesce("text", F.lit("")).alias("text"),
     )
-    return turns.withColumn("digest", F.unhex(F.md5(F.concat_ws(":", F.length("role"), "role", "text"))))
+    return turns.withColumn("digest", _digest(F.col("role"), F.col("text")))
 
 
 def _crowded_runs(turns: DataFrame, turns_per_part: int) -> DataFrame:
@@ -62,9 +66,10 @@ def _crowded_runs(turns: DataFrame, turns_per_part: int) -> DataFrame:
 
 def _in_parts(turns: DataFrame, crowded: DataFrame) -> DataFrame:
     """Add ``part``, which sorts as the turns do. It is their run or, in a crowded run, a share of one turn number."""
-    leading_bits = F.conv(F.hex(F.substring("digest", 1, 4)), 16, 10).cast("bigint")
-    share = F.coalesce(F.shiftright(leading_bits * F.col("shares"), 32), F.lit(0))
-    turn = F.when(F.col("shares").isNotNull(), F.col("turn")).otherwise(0)
+    is_crowded = F.col("shares").isNotNull()
+    leading_bits = F.conv(F.hex(F.substring(_digest(F.col("role"), F.col("text")), 1, 4)), 16, 10).cast("bigint")
+    share = F.when(is_crowded, F.shiftright(leading_bits * F.col("shares"), 32)).otherwise(0)
+    turn = F.when(is_crowded, F.col("turn")).otherwise(0)
     part = F.struct("run", turn.alias("turn"), share.alias("share"))
     return turns.join(crowded, _RUN, "left").withColumn("part", part).drop("run", "shares")
 
@@ -114,6 +119,16 @@ def _maximal_parts(turns: DataFrame) -> DataFrame:
     return finish_step(parts.select(*_PART, "number").join(maximal, _CONVERSATION, "semi"))
 
 
+def _in_order(turns: Column) -> Column:
+    """Sort a part's turns by number and digest. Digests do not compress, so they are made again after the shuffle."""
+
+    def sortable(turn: Column) -> Column:
+        role, text = turn["role"], turn["text"]
+        return F.struct(turn["turn"], _digest(role, text), role.alias("role"), text.alias("text"))
+
+    return F.sort_array(F.transform(turns, sortable))
+
+
 def _render(parts: DataFrame, template: ChatTemplate) -> DataFrame:
     def header(turn: Column) -> Column:
         return F.concat(F.lit(template.before_role), turn["role"], F.lit(template.after_role))
@@ -153,6 +168,6 @@ def format_chats(
     """
     turns = _turns(conversations, turns_per_part)
     turns = _in_parts(turns, _crowded_runs(turns, turns_per_part))
-    in_order = F.sort_array(F.collect_set(F.struct("turn", "digest", "role", "text")))
-    parts = turns.groupBy(*_PART).agg(in_order.alias("turns"))
-    return _render(parts.join(_maximal_parts(turns), _PART), template)
+    parts = turns.groupBy(*_PART).agg(F.collect_set(F.struct("turn", "role", "text")).alias("turns"))
+    maximal = parts.join(_maximal_parts(turns), _PART)
+    return _render(maximal.withColumn("turns", _in_order(F.col("turns"))), template)
