@@ -122,6 +122,47 @@ def test_a_batch_reads_no_more_stored_rows_as_the_table_grows(spark, tmp_path, m
     assert max(rows_read[12:]) <= max(rows_read[:12]) < len(delivered) / 2
 
 
+class MergingTable:
+    """A keyed table that merges every third write. Posts from 100 on belong to a second day."""
+
+    def __init__(self, spark, folder):
+        self.table = KeyedTable(spark, str(folder), "post_id bigint, posted_at timestamp", "post_id", "posted_at", 3)
+
+    def upsert(self, ids, batch_no):
+        rows = ((key, datetime(2024, 3, 4 + key // 100, tzinfo=UTC)) for key in ids)
+        arrivals = local_table(self.table.spark, rows, self.table.schema)
+        return post_ids(self.table.read(self.table.upsert(arrivals, lambda fresh: fresh, batch_no)))
+
+
+def post_ids(rows):
+    return sorted(row.post_id for row in rows.collect())
+
+
+def test_merged_writes_replace_the_small_ones_and_still_know_their_keys(spark, tmp_path):
+    posts = MergingTable(spark, tmp_path)
+    assert posts.upsert([0, 100], 0) == [0, 100]
+    for number in range(1, 7):
+        assert posts.upsert([number, number // 2], number) == [number]
+    assert post_ids(posts.table.read()) == post_ids(spark.read.parquet(str(tmp_path))) == [*range(7), 100]
+    opened = sorted(Path(file).parent.name for file in posts.table.read().inputFiles())
+    assert opened == ["write=0_100_100", "write=2_0_2", "write=5_3_5", "write=6_6_6"]
+
+
+def test_a_merge_survives_a_stop_and_leaves_a_replayed_batch_its_own_rows(spark, tmp_path, monkeypatch):
+    def die(*paths):
+        raise RuntimeError("stopped by the test")
+
+    posts = MergingTable(spark, tmp_path)
+    for number in (0, 1, 2, 2):
+        assert posts.upsert([number], number) == [number]
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="stopped by the test"):
+        patch.setattr(filesystem, "rename", die)
+        posts.upsert([1, 3], 3)
+    assert post_ids(posts.table.read()) == [0, 1, 2]
+    assert posts.upsert([1, 3], 3) == posts.upsert([1, 3], 3) == [3]
+    assert post_ids(posts.table.read()) == [0, 1, 2, 3]
+
+
 def test_the_news_stream_resumes_with_the_model_that_it_saved(spark, tiny_dir, tmp_path, monkeypatch):
     arrivals = Arrivals(tmp_path / "data", tiny_dir, "news_inbox")
     arguments = spark, arrivals.data_dir, f"{tmp_path}/output"

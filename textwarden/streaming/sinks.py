@@ -20,6 +20,11 @@ from textwarden.sources.store import current_version, is_published, new_version
 
 MAX_DAYS = 1_000_000
 
+# So many writes of one day are merged into one.
+MERGE_EVERY = 32
+
+_MERGED = "_merged"
+
 
 def run_stream(
     arrivals: DataFrame, take_batch: Callable[[DataFrame, int], None], output_dir: str, follow: bool = False
@@ -59,20 +64,22 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """All rows so far."""
-        return _read(self.spark, self.schema, self.folder, [self.folder])
+        return _read(self.spark, self.schema, [self.folder] if filesystem.exists(self.spark, self.folder) else [])
 
 
 class Write(NamedTuple):
-    """What one batch added to one day of a ``KeyedTable``."""
+    """What one batch added to one day of a ``KeyedTable`` or, if it ``is_merged``, a run of batches up to that one."""
 
     day: date
     batch_no: int
     low: int
     high: int
+    is_merged: bool = False
 
     @property
     def path(self) -> str:
-        return f"day={self.day}/write={self.batch_no}_{self.low}_{self.high}"
+        path = f"day={self.day}/write={self.batch_no}_{self.low}_{self.high}"
+        return f"{_MERGED}/{path}" if self.is_merged else path
 
 
 @dataclass(frozen=True)
@@ -82,6 +89,10 @@ class KeyedTable:
     The table is its own memory of the keys, so a repeat is recognised however late it comes, and no watermark drops
     anything. It is partitioned by day, and each write's folder names its lowest and highest key. A batch opens only the
     writes that could hold one of its keys, so if keys rise with time, its cost does not grow with the table.
+
+    Whenever a day has gained ``merge_every`` writes, they are copied into one, which is read in their place from then
+    on. A row is copied at most once. The copies lie in a hidden folder and the small writes stay, so any other Parquet
+    reader still sees each row once. With ``merge_every=None`` nothing is copied, which suits large batches.
     """
 
     spark: SparkSession
@@ -89,6 +100,7 @@ class KeyedTable:
     schema: str
     key: str
     time: str
+    merge_every: int | None = MERGE_EVERY
 
     def upsert(self, arrivals: DataFrame, derive: Callable[[DataFrame], DataFrame], batch_no: int) -> list[Write]:
         """Store the rows that ``derive`` makes of the arrivals with a new key. Known keys never reach ``derive``.
@@ -99,7 +111,7 @@ class KeyedTable:
         try:
             keys = arrivals.select(utc_day(self.time).alias("day"), self.key)
             days = collect_bounded(keys.select("day").distinct(), MAX_DAYS, "the list of days")[0].to_pylist()
-            writes = [write for day in days for write in self._writes_of(day)]
+            writes = [write for day in days for write in self._compact(self._writes_of(day), batch_no)]
             fresh = arrivals.join(self._known(keys, writes), self.key, "left_anti") if writes else arrivals
             writes += self._commit(derive(fresh), batch_no)
         finally:
@@ -108,19 +120,47 @@ class KeyedTable:
 
     def read(self, writes: Sequence[Write] | None = None) -> DataFrame:
         """The rows of the given writes, or all rows."""
-        paths = [self.folder] if writes is None else [f"{self.folder}/{write.path}" for write in writes]
-        return _read(self.spark, self.schema, self.folder, paths)
+        paths = self._all_paths() if writes is None else [write.path for write in writes]
+        return _read(self.spark, self.schema, [f"{self.folder}/{path}" for path in paths], recursiveFileLookup=True)
+
+    def _all_paths(self) -> list[str]:
+        merged = set(filesystem.list_names(self.spark, f"{self.folder}/{_MERGED}", "day=*"))
+        plain = [name for name in filesystem.list_names(self.spark, self.folder, "day=*") if name not in merged]
+        days = sorted(date.fromisoformat(name.removeprefix("day=")) for name in merged)
+        return plain + [write.path for day in days for write in self._writes_of(day)]
 
     def _writes_of(self, day: date) -> list[Write]:
-        names = filesystem.list_names(self.spark, f"{self.folder}/day={day}", "write=*")
-        return [Write(day, *map(int, name.removeprefix("write=").split("_"))) for name in names]
+        """The writes that hold each row of a day once: the merged ones, and those that came after them."""
+
+        def listed(folder: str, is_merged: bool) -> list[Write]:
+            names = filesystem.list_names(self.spark, f"{folder}/day={day}", "write=*")
+            return [Write(day, *map(int, name.removeprefix("write=").split("_")), is_merged) for name in names]
+
+        merged = listed(f"{self.folder}/{_MERGED}", is_merged=True)
+        last_merged = max((write.batch_no for write in merged), default=-1)
+        return merged + [write for write in listed(self.folder, is_merged=False) if write.batch_no > last_merged]
+
+    def _compact(self, writes: list[Write], batch_no: int) -> list[Write]:
+        """A day's writes after any merge that is due. Those of the running batch stay apart, as a replay needs them."""
+        due = [write for write in writes if not write.is_merged and write.batch_no < batch_no]
+        if not self.merge_every or len(due) < self.merge_every:
+            return writes
+        days, batch_nos, lows, highs, _ = zip(*due)
+        merged = Write(days[0], max(batch_nos), min(lows), max(highs), is_merged=True)
+        staged = _stage(self.read(due).orderBy(self.key), self.folder, [])
+        filesystem.rename(self.spark, staged, f"{self.folder}/{merged.path}")
+        return [merged, *(write for write in writes if write not in due)]
 
     def _known(self, keys: DataFrame, writes: Sequence[Write]) -> DataFrame:
-        listed = local_table(self.spark, writes, "day date, batch_no bigint, low bigint, high bigint")
+        listed = local_table(self.spark, writes, "day date, batch_no bigint, low bigint, high bigint, merged boolean")
         could_hold = (listed["day"] == keys["day"]) & keys[self.key].between(listed["low"], listed["high"])
-        suspects = [Write(*row) for row in listed.join(keys, could_hold).select(listed["*"]).distinct().collect()]
+        doubts = listed.join(keys, could_hold).select(F.struct(listed["*"]).alias("write"), keys[self.key].alias("key"))
+        suspects = doubts.groupBy("write").agg(F.min("key").alias("low"), F.max("key").alias("high")).collect()
+        # Files are sorted by key, so the range of the keys in doubt lets the scan skip most of a merged write.
+        in_doubt = min((row.low for row in suspects), default=0), max((row.high for row in suspects), default=0)
+        stored = self.read([Write(*row.write) for row in suspects]).where(F.col(self.key).between(*in_doubt))
         # Narrowing the stored keys to the batch's first lets Spark scan them in place when the batch is small.
-        return self.read(suspects).select(self.key).join(keys, self.key, "left_semi")
+        return stored.select(self.key).join(keys, self.key, "left_semi")
 
     def _commit(self, rows: DataFrame, batch_no: int) -> list[Write]:
         rows = rows.withColumn("day", utc_day(self.time)).hint("rebalance", "day").sortWithinPartitions("day", self.key)
@@ -174,9 +214,6 @@ def _stage(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> str:
     return staged
 
 
-def _read(spark: SparkSession, schema: str, folder: str, paths: Sequence[str]) -> DataFrame:
+def _read(spark: SparkSession, schema: str, paths: Sequence[str], **options: bool) -> DataFrame:
     empty = local_table(spark, [], schema)
-    paths = [path for path in paths if filesystem.exists(spark, path)]
-    if not paths:
-        return empty
-    return spark.read.schema(schema).option("basePath", folder).parquet(*paths).select(*empty.columns)
+    return spark.read.schema(schema).options(**options).parquet(*paths).select(*empty.columns) if paths else empty
