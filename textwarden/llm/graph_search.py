@@ -20,13 +20,15 @@ from textwarden.llm.batches import offsets_of
 from textwarden.llm.neighbour_graph import NeighbourGraph, distinct_vectors, random_group
 from textwarden.llm.scored_lists import LIST_FIELDS, as_matrix, block_of, deal, floor_of, merge_offers, row_of_each
 
+BEAM = 192
+
 # A task routes the links of as many queries as can have this many of them in one hop.
 LINKS_PER_TASK = 1 << 21
 
 _NUMBERS_AT_ONCE = 1 << 17
 
 
-def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = 192) -> DataFrame:
+def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int = BEAM) -> DataFrame:
     """The ``k`` rows found with the largest inner product for each query (``vec_id``, ``embedding``), all if fewer.
 
     Returns ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product in double precision. Ties
@@ -47,7 +49,12 @@ def search_graph(graph: NeighbourGraph, queries: DataFrame, k: int, beam: int =
         beams = beams.where(is_moving)
         frontier = beams.select("owner", floor_of(beam).alias("floor"), F.inline(F.arrays_zip("nodes", "fresh")))
         reached = frontier.where("fresh").withColumnRenamed("nodes", "node").join(graph.links, "node")
-    found = askers.join(materialise(_nearest_rows(graph, reduce(DataFrame.union, done), k + 1)), "owner")
+    return ranked_rows(graph, askers, reduce(DataFrame.union, done), k)
+
+
+def ranked_rows(graph: NeighbourGraph, askers: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+    """A search's result: for each of ``askers`` (``vec_id``, ``owner``), the best other rows in its owner's list."""
+    found = askers.join(materialise(_nearest_rows(graph, lists, k + 1)), "owner")
     others = F.slice(F.filter("nearest", lambda row: row["vec_id"] != F.col("vec_id")), 1, k)
     ranked = found.select(F.col("vec_id").alias("query_id"), F.posexplode(others))
     return ranked.select("query_id", (F.col("pos") + 1).alias("rank"), "col.vec_id", "col.score")

@@ -8,11 +8,12 @@ from textwarden.llm import byte_bpe
 from textwarden.llm.chat import format_chats
 from textwarden.llm.decontamination import find_contamination
 from textwarden.llm.frames import whole_text
-from textwarden.llm.graph_search import search_graph
+from textwarden.llm.graph_search import BEAM, search_graph
 from textwarden.llm.language import fit_language_model, identify_languages
 from textwarden.llm.line_templates import drop_recurring_lines
 from textwarden.llm.merging import vocabulary_path
 from textwarden.llm.neighbour_graph import build_graph
+from textwarden.llm.search_recall import beam_for_recall
 from textwarden.llm.simhash import near_duplicate_groups
 from textwarden.llm.tables import read_corpus_table
 from textwarden.llm.token_counts import count_tokens
@@ -36,10 +37,15 @@ def _joined_sha256(values: str) -> Column:
     return F.sha2(F.array_join(F.col(values).cast("array<string>"), ","), 256)
 
 
-def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the 20 rows with the largest inner product for every twentieth embedding, through a neighbour graph."""
+def embedding_neighbours(spark: SparkSession, data_dir: str, recall: float | None = None) -> DataFrame:
+    """Find the 20 rows with the largest inner product for every twentieth embedding, through a neighbour graph.
+
+    With ``recall``, the beam is first widened until it finds that share of the true neighbours of some trial queries.
+    """
     embeddings = read_corpus_table(spark, data_dir, "embeddings")
-    return search_graph(build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0), NEIGHBOURS)
+    graph, queries = build_graph(embeddings), embeddings.where(F.col("vec_id") % QUERY_EVERY == 0)
+    beam = BEAM if recall is None else beam_for_recall(graph, queries, NEIGHBOURS, recall)
+    return search_graph(graph, queries, NEIGHBOURS, beam)
 
 
 def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
