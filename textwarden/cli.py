@@ -24,6 +24,7 @@ _OPTIONS = {
         "metavar": "N",
         "help": "average word vectors over a body's first N characters, or with 0 over all (default: %(default)s)",
     },
+    "recall": {"type": float, "metavar": "SHARE", "help": "widen the search until it finds this share of neighbours"},
     "tokenizer_dir": {"help": "folder with the vocabulary files (default: the one in TOKENIZER_DIR)"},
     "watch_dir": {"help": "folder in which CSV files arrive"},
     "follow": {"action": "store_true", "help": "keep waiting for new files"},
