@@ -17,6 +17,13 @@ FOOTERS = [f"Posted by {name} on 2024-03-0{day} in the general forum" for day, n
 BODIES = [f"Posted by {prose(seed, 7)}\n\n{prose(seed + 50, 30)}" for seed in range(len(NAMES))]
 
 
+def reworded(line, places, seed):
+    words = line.split()
+    for place, word in zip(places, prose(seed, len(places)).upper().split()):
+        words[place] = word
+    return " ".join(words)
+
+
 @pytest.fixture(scope="module")
 def posts(spark):
     return documents(spark, (f"{body}\n{footer}" for body, footer in zip(BODIES, FOOTERS)))
@@ -46,6 +53,14 @@ def test_a_passage_recurs_at_once_but_chance_lines_figures_and_copies_stay(spark
     assert by_id(drop_recurring_lines(documents(spark, texts)), "text") == [texts[0], "Yes.\r\nend", "", *texts[3:]]
 
 
+def test_long_lines_are_compared_token_by_token(spark):
+    notice, other = prose(4, 200), prose(5, 200)
+    similar = [reworded(notice, range(10, 200, 33), 6), reworded(notice, range(2, 182, 3), 7)]
+    one_too_many = [reworded(other, range(2, 185, 3), 8), reworded(other, range(2, 63), 9)]
+    docs = documents(spark, [notice, *similar, other, *one_too_many])
+    assert by_id(drop_recurring_lines(docs, count_column="dropped"), "dropped") == [0, 1, 1, 0, 0, 0]
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     passage = prose(3, 30)
     rows = [*enumerate(ODD_TEXTS), (None, f"a\n{passage}"), (50, f"b\n{passage}"), *[(51, f"{passage}\nc")] * 2]

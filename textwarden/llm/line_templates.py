@@ -4,11 +4,9 @@ This follows the fixed-depth parse tree of He et al., "Drain" (2017), restated s
 
 1. A line is cut into tokens, and a token with a digit becomes a wildcard. Its token count and leading tokens lead
    to a leaf of the tree.
-2. The tokens after the leading ones are the line's fields. A long line has runs of tokens as fields, 16 at most.
-   From here on lines travel as hashes.
+2. Lines travel as hashes. Those that have others to be compared with get one field, a hash, for each of their tokens.
 3. Within a leaf, each value of a field is led by the most frequent line that has it. A line joins the most frequent of
    its leaders that it is similar to, and the fields in which the two differ are the variables of their template.
-   So a line is compared with at most 16 others, however full its leaf is.
 4. A template that recurs across documents is dropped from them.
 """
 
@@ -18,10 +16,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.cluster import materialise
-from textwarden.llm.frames import attach, document_key
+from textwarden.llm.frames import attach, document_key, finish_step
 
 WILDCARD = "<*>"
-MAX_FIELDS = 16
 
 _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 
@@ -30,7 +27,7 @@ _TOKEN_WITH_DIGIT = r"(?<!\S)[^\s0-9]*+[0-9]\S*+"
 class TemplateRules:
     """When lines share a template, and when a template recurs.
 
-    Lines are similar if they agree in at least ``similarity`` of their leading tokens and fields. A template recurs if
+    Lines are similar if they agree in at least ``similarity`` of their tokens, place by place. A template recurs if
     it is in at least ``min_documents`` different texts and its repeats add up to ``min_repeated_tokens``. So a
     paragraph recurs in its second document, while a line of two words, which may well be chance, takes eleven.
     """
@@ -55,19 +52,31 @@ def _tokenised_lines(docs: DataFrame) -> DataFrame:
 
 
 def _parse(docs: DataFrame, leading_tokens: int) -> DataFrame:
-    """Each line that is not blank, with its ``leaf``, its ``fields`` and ``variant``, the hash of both."""
+    """Each line that is not blank, with its ``leaf`` and ``variant``, the hash of all its tokens."""
     n_tokens = F.size("tokens")
-    rest = (n_tokens - leading_tokens).cast("bigint")
-    n_fields = F.least(rest, F.lit(MAX_FIELDS))
+    leaf = F.xxhash64(n_tokens, F.slice("tokens", 1, leading_tokens))
+    parsed = _tokenised_lines(docs).withColumns({"n_tokens": n_tokens, "leaf": leaf, "variant": F.xxhash64("tokens")})
+    return parsed.drop("tokens")
 
-    def field(number: Column) -> Column:
-        start, end = (F.floor(rest * edge / n_fields).cast("int") for edge in (number - 1, number))
-        return F.hash(F.slice("tokens", leading_tokens + start + 1, end - start))
 
-    fields = F.when(rest > 0, F.transform(F.sequence(F.lit(1), n_fields), field)).otherwise(F.array())
-    leaf = F.xxhash64(n_tokens, F.slice("tokens", 1, leading_tokens))
-    parsed = _tokenised_lines(docs).withColumns({"n_tokens": n_tokens, "leaf": leaf, "fields": fields})
-    return parsed.withColumn("variant", F.xxhash64("leaf", "fields")).drop("tokens")
+def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The distinct lines that are not alone in their leaf, with their ``fields``.
+
+    The fields of all lines would be as large as the corpus, so only these lines are read again, each from one document.
+    """
+    mixed = lines.groupBy("leaf").agg((F.min("variant") != F.max("variant")).alias("is_mixed"))
+    lines = lines.join(finish_step(mixed.where("is_mixed").select("leaf")), "leaf", "semi")
+    source = F.min(F.struct("key", "line_no")).alias("source")
+    variants = lines.groupBy("leaf", "variant").agg(source, F.count("*").alias("n_lines"))
+    wanted = F.collect_list(F.struct("leaf", "variant", "n_lines", "source.line_no")).alias("wanted")
+    texts = docs.select(document_key().alias("key"), "text").join(variants.groupBy("source.key").agg(wanted), "key")
+
+    def with_lines(text_lines: Column) -> Column:
+        return F.transform("wanted", lambda one: one.withField("line", F.get(text_lines, one["line_no"])))
+
+    found = texts.select(F.inline(F.transform(F.array(F.split("text", "\n")), with_lines)[0]))
+    fields = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
+    return found.select("leaf", "variant", "n_lines", fields.alias("fields")).distinct()
 
 
 def _generalise(variants: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -81,7 +90,7 @@ def _generalise(variants: DataFrame, rules: TemplateRules) -> DataFrame:
     led = variants.select(F.col("variant").alias("leader"), F.col("fields").alias("leader_fields"), "n_lines")
     pairs = pairs.select("variant", "leader").distinct().join(variants.select("variant", "fields"), "variant")
     agreeing = F.size(F.filter(F.zip_with("fields", "leader_fields", lambda a, b: a == b), lambda same: same))
-    is_similar = agreeing + rules.leading_tokens >= rules.similarity * (F.size("fields") + rules.leading_tokens)
+    is_similar = agreeing >= rules.similarity * F.size("fields")
     best = pairs.join(led, "leader").where(is_similar).groupBy("variant")
     return best.agg(F.max(F.struct("n_lines", "leader"))["leader"].alias("template"))
 
@@ -95,10 +104,10 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     lines = materialise(_parse(docs, rules.leading_tokens))
     # Most lines are alone in their leaf, or share it only with lines of the same text.
     spread = lines.groupBy("leaf").agg((F.min("content") != F.max("content")).alias("is_shared"))
-    lines = materialise(lines.join(materialise(spread.where("is_shared").select("leaf")), "leaf", "semi"))
-    variants = materialise(lines.groupBy("leaf", "variant", "fields").agg(F.count("*").alias("n_lines")))
-    lines = lines.drop("leaf", "fields").join(materialise(_generalise(variants, rules)), "variant", "left")
-    lines = materialise(lines.withColumn("template", F.coalesce("template", "variant")).drop("variant"))
+    lines = finish_step(lines.join(finish_step(spread.where("is_shared").select("leaf")), "leaf", "semi"))
+    variants = finish_step(_variants(docs, lines))
+    lines = lines.drop("leaf").join(finish_step(_generalise(variants, rules)), "variant", "left")
+    lines = finish_step(lines.withColumn("template", F.coalesce("template", "variant")).drop("variant"))
 
     texts = lines.groupBy("template", "n_tokens", "content").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content"))["content"]
