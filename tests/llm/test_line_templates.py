@@ -1,7 +1,9 @@
 """Recurring line templates, on hand-written documents and against exact repeats in the corpus."""
 
+import random
 import re
 from collections import defaultdict
+from itertools import combinations
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, stored_texts
 from textwarden.cluster import local_table
 from textwarden.llm import jobs
-from textwarden.llm.line_templates import TemplateRules, describe_templates, drop_recurring_lines
+from textwarden.llm.line_templates import TemplateRules, describe_templates, drop_recurring_lines, recurring_lines
 
 # The names and footers are made up for the test.
 NAMES = ["ada", "ada", "ada", "bo", "cy", "di"]
@@ -61,6 +63,39 @@ def test_long_lines_are_compared_token_by_token(spark):
     assert by_id(drop_recurring_lines(docs, count_column="dropped"), "dropped") == [0, 1, 1, 0, 0, 0]
 
 
+def test_frequent_unrelated_lines_do_not_hide_a_template(spark):
+    # The footers are made up for the test.
+    unrelated = [
+        "Posted by admin in the general news section of site",
+        "Posted by staff of our own forum about cooking today",
+    ]
+    footers = [f"Posted by {name} in the general forum about cooking today" for name in prose(10, 300).split()]
+    docs = documents(spark, (f"{prose(seed, 5)}\n{line}" for seed, line in enumerate(unrelated * 2 + footers)))
+    assert by_id(drop_recurring_lines(docs, count_column="dropped"), "dropped") == [0] * 5 + [1] * 299
+
+
+@pytest.mark.parametrize(("similarity", "words"), [(0.7, "cdefg"), (0.5, "cdefghijklmnopqrstuv")])
+def test_templates_are_those_of_comparing_all_pairs(spark, similarity, words):
+    draw = random.Random(11)
+    crowd = {"a b " + " ".join(draw.choices(words, k=8)) for _ in range(150)}
+    chain = [prose(12, 20)]
+    for step in range(20):
+        chain.append(reworded(chain[-1], range(2 + step % 3, 20, 3), 100 + step))
+    lines = [*sorted(crowd), *chain, "a b c d", "a b e f"]
+    tokens, groups = [line.split() for line in lines], [{number} for number in range(len(lines))]
+    for (i, one), (j, other) in combinations(enumerate(tokens), 2):
+        same_leaf = len(one) == len(other) and one[:2] == other[:2]
+        if same_leaf and sum(a == b for a, b in zip(one, other)) >= similarity * len(one):
+            for number in (united := groups[i] | groups[j]):
+                groups[number] = united
+
+    found = defaultdict(set)
+    rules = TemplateRules(similarity=similarity, min_repeated_tokens=1)
+    for row in recurring_lines(documents(spark, lines), rules).collect():
+        found[row.template].add(int(row.key.split(":")[0]))
+    assert set(map(frozenset, found.values())) == {frozenset(group) for group in groups if len(group) > 1}
+
+
 def test_odd_rows_and_clashing_columns_pass_through(spark):
     passage = prose(3, 30)
     rows = [*enumerate(ODD_TEXTS), (None, f"a\n{passage}"), (50, f"b\n{passage}"), *[(51, f"{passage}\nc")] * 2]

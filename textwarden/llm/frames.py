@@ -1,6 +1,9 @@
 """Small DataFrame helpers that several operators share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from textwarden.cluster import materialise
@@ -53,3 +56,14 @@ def finish_step(rows: DataFrame) -> DataFrame:
         return materialise(rows)
     finally:
         settings.set(_CLEAN_SHUFFLES, before)
+
+
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Tables built in this block drop their shuffle files after each action. Spark decides that as it builds them."""
+    before = spark.conf.get(_CLEAN_SHUFFLES)
+    spark.conf.set(_CLEAN_SHUFFLES, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEAN_SHUFFLES, before)

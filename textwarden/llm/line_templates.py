@@ -5,8 +5,8 @@ This follows the fixed-depth parse tree of He et al., "Drain" (2017), restated s
 1. A line is cut into tokens, and a token with a digit becomes a wildcard. Its token count and leading tokens lead
    to a leaf of the tree.
 2. Lines travel as hashes. Those that have others to be compared with get one field, a hash, for each of their tokens.
-3. Within a leaf, each value of a field is led by the most frequent line that has it. A line joins the most frequent of
-   its leaders that it is similar to, and the fields in which the two differ are the variables of their template.
+3. Within a leaf, any two similar lines share a template, and so do lines that a chain of similar ones connects; see
+   ``similar_lines``. The places in which its lines differ are the variables of the template.
 4. A template that recurs across documents is dropped from them.
 """
 
@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from textwarden.cluster import materialise
-from textwarden.llm.frames import attach, document_key, finish_step
+from textwarden.llm.frames import attach, document_key, short_lived_shuffles
+from textwarden.llm.similar_lines import group_similar
 
 WILDCARD = "<*>"
 
@@ -65,10 +66,9 @@ def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
     The fields of all lines would be as large as the corpus, so only these lines are read again, each from one document.
     """
     mixed = lines.groupBy("leaf").agg((F.min("variant") != F.max("variant")).alias("is_mixed"))
-    lines = lines.join(finish_step(mixed.where("is_mixed").select("leaf")), "leaf", "semi")
-    source = F.min(F.struct("key", "line_no")).alias("source")
-    variants = lines.groupBy("leaf", "variant").agg(source, F.count("*").alias("n_lines"))
-    wanted = F.collect_list(F.struct("leaf", "variant", "n_lines", "source.line_no")).alias("wanted")
+    variants = lines.groupBy("leaf", "variant").agg(F.min(F.struct("key", "line_no")).alias("source"))
+    variants = variants.join(materialise(mixed.where("is_mixed").select("leaf")), "leaf", "semi")
+    wanted = F.collect_list(F.struct("leaf", "variant", "source.line_no")).alias("wanted")
     texts = docs.select(document_key().alias("key"), "text").join(variants.groupBy("source.key").agg(wanted), "key")
 
     def with_lines(text_lines: Column) -> Column:
@@ -76,23 +76,7 @@ def _variants(docs: DataFrame, lines: DataFrame) -> DataFrame:
 
     found = texts.select(F.inline(F.transform(F.array(F.split("text", "\n")), with_lines)[0]))
     fields = F.transform(_tokens(F.col("line")), lambda token: F.hash(token))
-    return found.select("leaf", "variant", "n_lines", fields.alias("fields")).distinct()
-
-
-def _generalise(variants: DataFrame, rules: TemplateRules) -> DataFrame:
-    """``variant`` and ``template`` for the distinct lines that join a leader; the leader's hash names the template."""
-    rank = F.struct("n_lines", "variant")
-    values = variants.select("leaf", rank.alias("rank"), F.posexplode("fields"))
-    values = values.select(F.xxhash64("leaf", "pos", "col").alias("value"), "rank")
-    leaders = values.groupBy("value").agg(F.max("rank")["variant"].alias("leader"), F.count("*").alias("n_variants"))
-    leaders = materialise(leaders.where(F.col("n_variants") > 1).select("value", "leader"))
-    pairs = values.select("value", "rank.variant").join(leaders, "value").where(F.col("variant") != F.col("leader"))
-    led = variants.select(F.col("variant").alias("leader"), F.col("fields").alias("leader_fields"), "n_lines")
-    pairs = pairs.select("variant", "leader").distinct().join(variants.select("variant", "fields"), "variant")
-    agreeing = F.size(F.filter(F.zip_with("fields", "leader_fields", lambda a, b: a == b), lambda same: same))
-    is_similar = agreeing >= rules.similarity * F.size("fields")
-    best = pairs.join(led, "leader").where(is_similar).groupBy("variant")
-    return best.agg(F.max(F.struct("n_lines", "leader"))["leader"].alias("template"))
+    return found.select("leaf", "variant", fields.alias("fields")).distinct()
 
 
 def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -101,13 +85,14 @@ def recurring_lines(docs: DataFrame, rules: TemplateRules = TemplateRules()) ->
     Exact copies of a text count as one document and get the same result. ``is_first`` marks the text with the smallest
     ``doc_id``. Counts are pre-aggregated, and the counted side of each join is stored, so Spark can split a hot line.
     """
-    lines = materialise(_parse(docs, rules.leading_tokens))
-    # Most lines are alone in their leaf, or share it only with lines of the same text.
-    spread = lines.groupBy("leaf").agg((F.min("content") != F.max("content")).alias("is_shared"))
-    lines = finish_step(lines.join(finish_step(spread.where("is_shared").select("leaf")), "leaf", "semi"))
-    variants = finish_step(_variants(docs, lines))
-    lines = lines.drop("leaf").join(finish_step(_generalise(variants, rules)), "variant", "left")
-    lines = finish_step(lines.withColumn("template", F.coalesce("template", "variant")).drop("variant"))
+    with short_lived_shuffles(docs.sparkSession):
+        lines = materialise(_parse(docs, rules.leading_tokens))
+        # Most lines are alone in their leaf, or share it only with lines of the same text.
+        spread = lines.groupBy("leaf").agg((F.min("content") != F.max("content")).alias("is_shared"))
+        lines = materialise(lines.join(materialise(spread.where("is_shared").select("leaf")), "leaf", "semi"))
+        variants = materialise(_variants(docs, lines))
+        lines = lines.drop("leaf").join(materialise(group_similar(variants, rules.similarity)), "variant", "left")
+        lines = materialise(lines.withColumn("template", F.coalesce("template", "variant")).drop("variant"))
 
     texts = lines.groupBy("template", "n_tokens", "content").agg(F.min("doc_id").alias("doc_id"))
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "content"))["content"]
