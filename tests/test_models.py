@@ -1,5 +1,8 @@
 """The learners, their storage and their explanation, on small tables of numbers."""
 
+import time
+from types import SimpleNamespace
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -16,7 +19,7 @@ from textwarden.models.logistic import LogisticLearner
 from textwarden.models.neighbour_vote import NeighbourLearner
 from textwarden.models.network import Layer, Network
 from textwarden.models.network_training import NetworkLearner
-from textwarden.models.selection import Holdout, compare_learners
+from textwarden.models.selection import MAX_TRAIN_ROWS, Holdout, compare_grid, compare_learners
 from textwarden.operators.reduction import sum_partitions
 from textwarden.operators.scaling import Scaler
 from textwarden.operators.sparse import SparseRows
@@ -170,6 +173,23 @@ def test_a_tie_goes_to_the_learner_listed_first(spark):
     assert dict(comparison.table().select("model", "rank").collect()) == {"first": 1, "copy": 2, "weak": 3}
 
 
+def test_large_feature_sets_are_tried_in_turn(spark):
+    events = []
+
+    def holdout(name):
+        def trial(learner):
+            events.append(name)
+            time.sleep(0.2)
+            events.append(name)
+            return name, learner
+
+        return SimpleNamespace(train=SimpleNamespace(size=MAX_TRAIN_ROWS), test=spark.range(0), trial=trial)
+
+    comparison = compare_grid({name: holdout(name) for name in "ab"}, {model: model for model in "xy"})
+    assert events == list("aaaabbbb")
+    assert list(comparison.trials.items()) == [((name, model),) * 2 for name in "ab" for model in "xy"]
+
+
 def test_importance_estimates_the_loss_over_all_pairs_by_either_route(spark, monkeypatch):
     matrix, labels = blobs()
     weights = np.array([[1.0, -1.0], [0.3, -0.3], [0.8, -0.8], [1.0, -1.0]])
