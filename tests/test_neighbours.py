@@ -1,12 +1,15 @@
 """Neighbour search against measuring every distance."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests.support import vector_table
-from textwarden.operators import cells
+from textwarden.operators import cells, neighbours
+from textwarden.operators.blocks import BLOCK_ROWS, map_block_pairs
 from textwarden.operators.neighbours import MAX_TILE_ROWS, NeighbourIndex, Tiles
+from textwarden.operators.sparse import SparseRows
 from textwarden.plans.news_models import news_nearest_neighbours, news_nearest_neighbours_approx
 
 
@@ -65,6 +68,58 @@ def test_wide_vectors_and_more_cells_than_anchors_keep_the_search_exact(spark, m
     np.testing.assert_array_equal(ids, all_distances(queries, candidates).argsort(kind="stable")[:, :5])
 
 
+def test_queries_are_not_copied_to_every_cell_when_the_cells_rule_out_little(spark, monkeypatch):
+    candidates, queries = shapeless(1200, 1), shapeless(200, 2)
+    index, rows = index_and_queries(spark, candidates, queries, cell_rows=100)
+    shuffled, plan = [], Tiles.plan
+    monkeypatch.setattr(Tiles, "plan", lambda *asked: shuffled.append(asked[0].sum()) or plan(*asked))
+    monkeypatch.setattr(neighbours, "SWEEP_QUERIES", 70)
+    ids, _ = as_matrices(index.search(rows, "query"), 5)
+    np.testing.assert_array_equal(ids, all_distances(queries, candidates).argsort(kind="stable")[:, :5])
+    assert sum(shuffled) == neighbours.FIRST_PROBES * len(queries)
+
+
+def test_queries_that_need_few_more_cells_are_sent_only_there(spark, monkeypatch):
+    candidates, queries = shapeless(1600, 1)[:, :2], shapeless(300, 2)[:, :2]
+    index, rows = index_and_queries(spark, candidates, queries, cell_rows=40)
+    monkeypatch.delattr(neighbours, "map_block_pairs")
+    ids, _ = as_matrices(index.search(rows, "query"), 5)
+    np.testing.assert_array_equal(ids, all_distances(queries, candidates).argsort(kind="stable")[:, :5])
+
+
+@pytest.mark.parametrize(("cell", "expected"), [(7, [(0, 0, 0.0), (0, 1, 1.0)]), (9, [])])
+def test_a_block_hands_on_only_what_is_within_the_reach_of_its_visitors(cell, expected):
+    def points(*values):
+        return SparseRows.from_dense(np.array(values)[:, None]).to_vectors(dense=True)
+
+    routes = {"_reach": [1.0, 1.0, 9.0], "_cells": [[3, 7], [7], [3]]}
+    queries = pa.table({"query": [0, 1, 2], "features": points(0.0, 50.0, 0.0), **routes})
+    members = pa.table({"id": [0, 1, 2], "features": points(0.0, 1.0, 2.0), "_cell": [cell] * 3})
+    found = neighbours._search_blocks(queries, members, ["id"], 1, 3)
+    assert [tuple(row.values()) for row in found.to_pylist()] == expected
+
+
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e6, 1e25])
+@pytest.mark.parametrize("points", [clustered, counts, lambda *size: shapeless(*size) + 1000])
+def test_single_precision_rules_out_no_pair_that_is_just_within_reach(points, scale):
+    candidates, queries = points(600, 1) * scale, points(300, 2) * scale
+    distances = np.linalg.norm(queries[:, None] - candidates, axis=2)
+    sides = (SparseRows.from_entries(*side.nonzero(), side[side != 0], *side.shape) for side in (queries, candidates))
+    near, reached = neighbours._screen(*sides, distances.min(axis=1))
+    assert near.all() and reached[distances.argmin(axis=1)].all()
+
+
+def test_blocks_are_bounded_and_every_two_rows_meet_once(spark):
+    def meet(left, right):
+        product = left["id"].to_numpy().sum() * right["id"].to_numpy().sum()
+        return pa.table({"largest": [max(len(left), len(right))], "product": [product]})
+
+    schema = spark.range(0).selectExpr("id AS largest", "id AS product").schema
+    met = map_block_pairs(spark.range(1, 10_001, 1, 2), spark.range(1, 3, 1, 3), meet, schema).toPandas()
+    assert met["largest"].max() <= BLOCK_ROWS
+    assert met["product"].sum() == sum(range(10_001)) * 3
+
+
 def test_only_the_first_k_copies_of_a_vector_are_indexed(spark):
     index, _ = index_and_queries(spark, np.array([[1.0], [2.0]] * 50), np.ones((1, 1)), k=2)
     assert sorted(row.id for row in index.candidates.collect()) == [0, 1, 2, 3]
