@@ -6,9 +6,12 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from textwarden.cluster import SLICE_BYTES, SLICE_ROWS, slices
 from textwarden.operators import terms, vocabulary
+from textwarden.operators.features import Block, assemble, dense_values
+from textwarden.operators.sparse import SparseRows
 
 
 def test_slices_keep_every_row_in_order_within_both_bounds():
@@ -52,3 +55,13 @@ def test_fitting_a_vocabulary_takes_little_memory_for_a_full_batch(spark, monkey
     assert len(vocabulary.fit_vocabulary(spark.createDataFrame(pa.table(batch)), "words", 50, 3)) == 50
     assert len(peaks) == 2 and max(peaks) < 80 * ranks.size
     assert max(spelled) < ranks.size / 10
+
+
+def test_features_are_encoded_a_slice_at_a_time(spark):
+    def encode(texts):
+        return SparseRows.from_dense(np.array([[len(text), texts.nbytes] for text in texts.to_pylist()]))
+
+    rows = spark.range(0, 3000, 1, 1).withColumn("features", assemble(Block(F.expr("repeat('a', id)"), encode, True)))
+    found = rows.select("id", dense_values()[0], dense_values()[1]).collect()
+    assert len(found) == 3000
+    assert all(length == number and at_once <= SLICE_BYTES for number, length, at_once in found)
