@@ -6,11 +6,14 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from textwarden.cluster import SLICE_BYTES, SLICE_ROWS, slices
+from textwarden.models.network import Layer, Network
 from textwarden.operators import terms, vocabulary
 from textwarden.operators.features import Block, assemble, dense_values
+from textwarden.operators.scaling import Scaler
 from textwarden.operators.sparse import SparseRows
 
 
@@ -65,3 +68,14 @@ def test_features_are_encoded_a_slice_at_a_time(spark):
     found = rows.select("id", dense_values()[0], dense_values()[1]).collect()
     assert len(found) == 3000
     assert all(length == number and at_once <= SLICE_BYTES for number, length, at_once in found)
+
+
+def test_vectors_are_scored_a_slice_at_a_time(spark):
+    class Watched(Network):
+        def log_odds(self, rows):
+            return super().log_odds(rows) * (len(rows) <= SLICE_ROWS)
+
+    network = Watched([Layer(np.ones((1, 1)), np.zeros(1))], Scaler.identity(1))
+    rows = spark.range(0, 3000, 1, 1).withColumn("features", array_to_vector(F.array(F.col("id") / 1000)))
+    expected = 1 / (1 + np.exp(-np.arange(3000) / 1000))
+    np.testing.assert_allclose(network.score(rows).select("probability").toArrow()["probability"], expected)
