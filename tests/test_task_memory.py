@@ -79,3 +79,11 @@ def test_vectors_are_scored_a_slice_at_a_time(spark):
     rows = spark.range(0, 3000, 1, 1).withColumn("features", array_to_vector(F.array(F.col("id") / 1000)))
     expected = 1 / (1 + np.exp(-np.arange(3000) / 1000))
     np.testing.assert_allclose(network.score(rows).select("probability").toArrow()["probability"], expected)
+
+
+def test_runs_of_words_are_counted_in_as_many_tasks_as_their_text_calls_for(spark, monkeypatch, capsys):
+    monkeypatch.setattr(terms, "COUNTING_BYTES", 100)
+    counts = terms.term_counts(spark.range(0, 220, 1, 1), F.lit("aa bb"), 3)
+    counts.explain()
+    assert "RoundRobinPartitioning(11)" in capsys.readouterr().out
+    assert sorted(counts.collect()) == [("aa", 220, 220), ("aa bb", 220, 220), ("bb", 220, 220)]
