@@ -31,6 +31,12 @@ def shapeless(rows, seed):
     return np.random.default_rng(seed).normal(size=(rows, 24))
 
 
+def topical(rows, seed, noise=0.1):
+    """Wide vectors that differ mostly in six directions, as sentence vectors do by topic."""
+    topics, random = np.random.default_rng(0).normal(size=(6, 128)), np.random.default_rng(seed)
+    return random.normal(size=(rows, 6)) @ topics + noise * random.normal(size=(rows, 128))
+
+
 def all_distances(queries, candidates):
     return np.sqrt(np.round([((candidates - query) ** 2).sum(axis=1) for query in queries], 9))
 
@@ -48,7 +54,7 @@ def as_matrices(found, k):
 
 
 @pytest.mark.parametrize("cell_rows", [10_000, 40], ids=["one cell", "many cells"])
-@pytest.mark.parametrize("points", [clustered, counts])
+@pytest.mark.parametrize("points", [clustered, counts, topical])
 def test_the_exact_search_finds_the_nearest_with_ties_to_the_lower_id(spark, points, cell_rows):
     candidates, queries = points(1200, 1), points(300, 2)
     index, rows = index_and_queries(spark, candidates, queries, cell_rows=cell_rows)
@@ -109,6 +115,31 @@ def test_single_precision_rules_out_no_pair_that_is_just_within_reach(points, sc
     assert near.all() and reached[distances.argmin(axis=1)].all()
 
 
+@pytest.mark.parametrize("scale", [1e-30, 1, 1e6, 1e25])
+@pytest.mark.parametrize("noise", [0, 0.1, 10])
+def test_outlines_rule_out_no_pair_that_is_just_within_reach(noise, scale):
+    candidates, queries = topical(600, 1, noise) * scale, topical(100, 2, noise) * scale
+    axes = cells.Cells(candidates[:8], np.ones(8), 128, 8).main_axes()
+    distances = np.linalg.norm(queries[:, None] - candidates, axis=2)
+    sides = map(SparseRows.from_dense, (queries, candidates))
+    near, reached = neighbours._screen_outlines(axes, *sides, distances.min(axis=1))
+    assert near.all() and reached[distances.argmin(axis=1)].all()
+
+
+def test_pairs_that_their_outlines_rule_out_are_never_compared_at_full_width(monkeypatch):
+    candidates, queries = topical(2000, 1), topical(20, 2)
+    distances = all_distances(queries, candidates)
+    asked, held = (SparseRows.from_dense(side).to_vectors(dense=True) for side in (queries, candidates))
+    visitors = pa.table({"query": range(20), "features": asked, "_reach": distances.min(axis=1), "_cells": [[0]] * 20})
+    members = pa.table({"id": range(2000), "features": held, "_cell": [0] * 2000})
+    compared, screen = [], neighbours._screen
+    monkeypatch.setattr(neighbours, "_screen", lambda *sides: compared.append(sides[1]) or screen(*sides))
+    axes = cells.Cells(candidates[:40], np.ones(40), 128, 40).main_axes()
+    found = neighbours._search_blocks(visitors, members, ["id"], 128, 1, axes)
+    np.testing.assert_array_equal(found.sort_by("query")["id"], distances.argmin(axis=1))
+    assert sum(len(rows) for rows in compared if rows.width == 128) < 100
+
+
 def test_blocks_are_bounded_and_every_two_rows_meet_once(spark):
     def meet(left, right):
         product = left["id"].to_numpy().sum() * right["id"].to_numpy().sum()
