@@ -85,6 +85,23 @@ def test_queries_are_not_copied_to_every_cell_when_the_cells_rule_out_little(spa
     assert sum(shuffled) == neighbours.FIRST_PROBES * len(queries)
 
 
+@pytest.mark.parametrize("met", [3, 30], ids=["fewer than k", "more than k"])
+@pytest.mark.parametrize("shuffled_share", [0, 2], ids=["blocks", "tiles"])
+def test_the_first_visit_meets_a_part_of_a_crowded_cell_and_the_second_the_rest(
+    spark, monkeypatch, shuffled_share, met
+):
+    candidates, queries = shapeless(1200, 1)[:, :3], shapeless(100, 2)[:, :3]
+    index, rows = index_and_queries(spark, candidates, queries, cell_rows=200)
+    visited, visit = [], NeighbourIndex._visit
+    monkeypatch.setattr(NeighbourIndex, "_visit", lambda *asked: visited.append(asked[0].members) or visit(*asked))
+    monkeypatch.setattr(neighbours, "FIRST_VISIT_ROWS", met)
+    monkeypatch.setattr(neighbours, "MAX_SHUFFLED_SHARE", shuffled_share)
+    ids, _ = as_matrices(index.search(rows, "query"), 5)
+    np.testing.assert_array_equal(ids, all_distances(queries, candidates).argsort(kind="stable")[:, :5])
+    assert len(visited) == (2 if shuffled_share else 1)
+    assert visited[0].count() < 2 * met * len(index.cells)
+
+
 def test_queries_that_need_few_more_cells_are_sent_only_there(spark, monkeypatch):
     candidates, queries = shapeless(1600, 1)[:, :2], shapeless(300, 2)[:, :2]
     index, rows = index_and_queries(spark, candidates, queries, cell_rows=40)
