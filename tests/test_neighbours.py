@@ -204,6 +204,13 @@ def test_fewer_candidates_than_k_or_no_rows_at_all(spark):
     assert NeighbourIndex.build(index.candidates.limit(0), ["id"], index.width, 5).search(rows, "query").count() == 0
 
 
+@pytest.mark.parametrize(("cell_count", "reads_blocks"), [(100, False), (600, True)])
+def test_a_small_share_of_many_cells_is_not_shuffled_either(cell_count, reads_blocks):
+    queries = 1000 * cell_count
+    visitors, members = np.full(cell_count, queries // 50), np.full(cell_count, 4000)
+    assert neighbours._outgrows_tiles(visitors, members, queries) == reads_blocks
+
+
 def test_a_crowded_cell_is_cut_into_bounded_tiles():
     visitors, members = np.array([10**6, 5, 0]), np.array([10**8, 7, 9])
     tiles = Tiles.plan(visitors, members, cores=8)
