@@ -157,6 +157,61 @@ def test_pairs_that_their_outlines_rule_out_are_never_compared_at_full_width(mon
     assert sum(len(rows) for rows in compared if rows.width == 128) < 100
 
 
+def nearest_ids(candidates, queries, k):
+    sides = (SparseRows.from_entries(*side.nonzero(), side[side != 0], *side.shape) for side in (queries, candidates))
+    asked, held = (side.to_vectors() for side in sides)
+    visitors = pa.table({"query": range(len(queries)), "features": asked})
+    members = pa.table({"id": range(len(candidates)), "features": held})
+    found = neighbours._nearest(visitors, np.full(len(queries), np.inf), members, ["id"], queries.shape[1], k)
+    return found.sort_by("query")["id"].to_numpy().reshape(-1, k)
+
+
+def test_only_contenders_are_measured_in_double_precision_however_wide_the_reach(monkeypatch):
+    candidates, queries = shapeless(3000, 1), shapeless(40, 2)
+    measured, prepare = {}, neighbours._excess_over_length
+
+    def watched(members, dtype=float):
+        measured[dtype] = len(members)
+        return prepare(members, dtype)
+
+    monkeypatch.setattr(neighbours, "_excess_over_length", watched)
+    expected = all_distances(queries, candidates).argsort(kind="stable")[:, :5]
+    np.testing.assert_array_equal(nearest_ids(candidates, queries, 5), expected)
+    assert measured[float] <= 6 * len(queries)
+
+
+@pytest.mark.parametrize("scale", [2.0**-100, 1, 2.0**20, 2.0**80])
+@pytest.mark.parametrize("points", [counts, topical, lambda *size: shapeless(*size) + 1000])
+def test_the_contenders_include_the_nearest_and_their_ties_at_any_scale(points, scale):
+    candidates, queries = points(900, 1) * scale, points(300, 2) * scale
+    expected = all_distances(queries, candidates).argsort(kind="stable")[:, :5]
+    np.testing.assert_array_equal(nearest_ids(candidates, queries, 5), expected)
+
+
+def test_the_rows_that_a_query_hands_on_do_not_grow_with_the_candidates(spark, monkeypatch):
+    candidates, queries = counts(1200, 1), counts(16, 2)
+    index, rows = index_and_queries(spark, candidates, queries, k=2)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    monkeypatch.setattr(neighbours, "SWEEP_MEMBERS", 50)
+    routed = rows.select("query", "features", F.lit(np.inf).alias("_reach"), F.array(F.lit(0)).alias("_cells"))
+    found = index._sweep(routed, "query", len(queries))
+    tasks = found.select("query", F.spark_partition_id()).distinct().groupBy("query").count()
+    assert tasks.agg(F.max("count")).first()[0] <= 8
+    ids, _ = as_matrices(index._ranked(found, "query"), 2)
+    np.testing.assert_array_equal(ids, all_distances(queries, candidates).argsort(kind="stable")[:, :2])
+
+
+@pytest.mark.parametrize("holders", [0, 1, 31, 32, 33, 70])
+def test_postings_of_any_length_give_the_exact_products(holders):
+    candidates, queries = counts(1000, 1), counts(40, 2)
+    candidates[:, -1], queries[:, -1], queries[::7] = 3 * (np.arange(1000) < holders), 2, 0
+    held, asked = (
+        SparseRows.from_entries(*side.nonzero(), side[side != 0], *side.shape) for side in (candidates, queries)
+    )
+    expected = (candidates**2).sum(axis=1) - 2 * queries @ candidates.T
+    np.testing.assert_array_equal(neighbours._excess_over_length(held)(asked), expected)
+
+
 def test_blocks_are_bounded_and_every_two_rows_meet_once(spark):
     def meet(left, right):
         product = left["id"].to_numpy().sum() * right["id"].to_numpy().sum()
