@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import exact_logistic, logistic, vector_table
 from textwarden.cluster import local_table
-from textwarden.models import importance, network_training
+from textwarden.models import forest, importance, network_training
 from textwarden.models.artifacts import ExportedModel, export_model
 from textwarden.models.base import TrainingSet
 from textwarden.models.bayes import BayesLearner
@@ -124,6 +124,19 @@ def test_a_forest_has_its_trees_and_seed_and_only_its_depth_limits_it(spark):
     assert all(tree.numNodes > 2 * 1024 for tree in deep.trees)
 
 
+@pytest.mark.parametrize(("sparse", "classes"), [(False, 2), (True, 2), (False, 1)])
+def test_a_large_forest_gives_the_same_bits_without_being_sent_to_every_task(spark, monkeypatch, sparse, classes):
+    matrix, labels = blobs()
+    train = TrainingSet.of(vector_table(spark, matrix.round(), labels % classes, sparse=sparse), ["id"], 4)
+    fitted = ForestLearner(trees=20).fit(train)
+    # The thresholds lie halfway between whole numbers, where half of these values lie too.
+    rows = vector_table(spark, (2 * matrix).round() / 2, sparse=sparse)
+    expected = probabilities(fitted, rows)
+    monkeypatch.setattr(forest, "MAX_SHIPPED_NODES", 0)
+    monkeypatch.setattr(fitted.model, "transform", None)
+    np.testing.assert_array_equal(probabilities(fitted, rows), expected)
+
+
 def test_a_bound_on_the_fit_keeps_the_class_shares_and_every_row_of_both_sides(spark):
     matrix, labels = blobs()
     holdout = Holdout.of(vector_table(spark, matrix, labels), ["id"], every_fourth_row(), 4, max_train_rows=90)
