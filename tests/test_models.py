@@ -137,6 +137,22 @@ def test_a_large_forest_gives_the_same_bits_without_being_sent_to_every_task(spa
     np.testing.assert_array_equal(probabilities(fitted, rows), expected)
 
 
+def test_a_large_forest_is_packed_once_for_its_test_its_export_and_later_use(spark, tmp_path, monkeypatch):
+    rows = vector_table(spark, *blobs())
+    fitted = LEARNERS["forest"].fit(TrainingSet.of(rows, ["id"], 4))
+    expected = probabilities(fitted, rows)
+    packed, save = [], type(fitted.model).save
+    monkeypatch.setattr(forest, "MAX_SHIPPED_NODES", 0)
+    monkeypatch.setattr(type(fitted.model), "save", lambda *asked: packed.append(asked) or save(*asked))
+    np.testing.assert_array_equal(probabilities(fitted, rows), expected)
+    fitted.save(spark, f"{tmp_path}/forest")
+    reloaded = forest.Forest.load(spark, f"{tmp_path}/forest", Scaler.identity(4))
+    assert reloaded.model.toDebugString == fitted.model.toDebugString
+    for classifier in (fitted, reloaded):
+        np.testing.assert_array_equal(probabilities(classifier, rows), expected)
+    assert len(packed) == 1
+
+
 def test_a_bound_on_the_fit_keeps_the_class_shares_and_every_row_of_both_sides(spark):
     matrix, labels = blobs()
     holdout = Holdout.of(vector_table(spark, matrix, labels), ["id"], every_fourth_row(), 4, max_train_rows=90)
